@@ -18,7 +18,9 @@ PREFERRED_SETTINGS = {
     # Unlike the legacy default, this type has min/max statistics, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Streams and loops repeat the same stages, more of them than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

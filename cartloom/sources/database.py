@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
+from pathlib import Path
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,11 @@ class Database:
     rows_per_task: int = 1_000_000
     max_connections: int = 16
 
+    @classmethod
+    def from_file(cls, path: str) -> Database:
+        """Settings from a JSON object with this class's fields, which keeps the password off the command line."""
+        return cls(**json.loads(Path(path).read_text()))
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Insert rows into a table, creating it if needed. Each task commits its own transaction."""
         options = {"numPartitions": str(self.max_connections), "batchsize": "10000", **self.properties}

@@ -1,0 +1,86 @@
+"""Fixtures: the session, the sample data, and shops that a test builds itself."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Iterator
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+from cartloom.session import ROWS_PER_SLICE, build_session
+from cartloom.sources.shop import Shop, open_shop
+from tests.support.awkward import awkward_tables
+from tests.support.rows import write_tables
+
+
+@pytest.fixture(scope="session")
+def spark() -> SparkSession:
+    session = build_session(
+        "cartloom-tests",
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.shuffle.partitions": "8",
+            # Far from UTC, with daylight saving, so that any dependence on the session's zone shows.
+            "spark.sql.session.timeZone": "Australia/Adelaide",
+            # Less bookkeeping per query; the tests run thousands of tiny ones.
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.artifact.isolation.enabled": "false",
+        },
+    )
+    session.sparkContext.setLogLevel("FATAL")
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample_data() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Change session settings for one test."""
+    previous: dict[str, str | None] = {}
+
+    def change(name: str, value: object) -> None:
+        previous.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, str(value))
+
+    yield change
+    for name, value in previous.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def slices_of(configure: Callable[[str, object], None]) -> Callable[[int], None]:
+    """Treat groups of a few rows as hot, so that small inputs take the paths that large ones do."""
+    return lambda n_rows: configure(ROWS_PER_SLICE, n_rows)
+
+
+@pytest.fixture
+def make_source(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
+    """Write rows, given by table name, as a source folder. Other tables are empty."""
+    return lambda **tables: write_tables(tmp_path_factory.mktemp("source"), tables)
+
+
+@pytest.fixture
+def make_shop(spark: SparkSession, make_source: Callable[..., str]) -> Callable[..., Shop]:
+    return lambda **tables: open_shop(spark, make_source(**tables))
+
+
+@pytest.fixture(scope="session")
+def awkward() -> dict[str, list[tuple]]:
+    return awkward_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def awkward_source(awkward: dict[str, list[tuple]], tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward)
