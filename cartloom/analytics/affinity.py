@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.distributed.baskets import frequent_pairs, frequent_sets, neighbour_counts, page_rank
-from cartloom.distributed.graphs import propagate_labels
+from cartloom.distributed.communities import louvain
 from cartloom.distributed.joins import skew_join
 from cartloom.distributed.similarity import similar_items
 from cartloom.functions.rules import or_zero
@@ -74,7 +74,7 @@ def product_centrality(shop: Shop, iterations: int = 20, damping: float = 0.85)
     )
 
 
-def product_communities(shop: Shop, min_orders: int = 2, min_lift: float = 2.0, sweeps: int = 10) -> DataFrame:
+def product_communities(shop: Shop, min_orders: int = 2, min_lift: float = 2.0) -> DataFrame:
     """(product_id, name, community_id, community_size) for every product; one without ties is a community of one.
 
     Only pairs that are bought together well beyond chance are tied, and more firmly the more their orders coincide.
@@ -90,7 +90,7 @@ def product_communities(shop: Shop, min_orders: int = 2, min_lift: float = 2.0,
             F.ceil(coincidence * (F.col("n_orders") - 1) * _WEIGHT_UNITS).alias("weight"),
         )
     )
-    labels = propagate_labels(checkpoint(ties), sweeps).withColumnRenamed("node", "product_id")
+    labels = checkpoint(louvain(ties).withColumnRenamed("node", "product_id"))
     communities = labels.groupBy("label").agg(F.min("product_id").alias("first_id"), F.count("*").alias("size"))
     return shop.products.join(skew_join(labels, communities, "label"), "product_id", "left").select(
         "product_id",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from cartloom.functions.dates import month_label, utc_date, utc_month
 from cartloom.functions.rules import or_zero
 from cartloom.operators.reports import ordered_items
 from cartloom.operators.search import category_id_lists
+from cartloom.schemas import MONEY
 from cartloom.sources.shop import Shop
 from cartloom.terms import COMPLETE
 
@@ -20,7 +22,8 @@ from cartloom.terms import COMPLETE
 # estimate depends only on the set of values, not on repeats or on the order of the rows.
 _SKETCH_BITS = 14
 _SPANS_IN_DAYS = (1, 7, 30)
-_QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size errs by about 0.04 percent in rank.
+_QUANTILE_SKETCH_SIZE = 8192
 _PERCENTILES = (50, 90, 99)
 _TRACKED_TERMS = 10_000
 
@@ -63,17 +66,20 @@ def rolling_customers(sketches: DataFrame) -> DataFrame:
 
 
 def approx_order_value_quantiles(shop: Shop) -> DataFrame:
-    """The median and upper percentiles of order totals per month and status, each within 0.01 percent in rank."""
-    quantiles = F.percentile_approx("total", [percent / 100 for percent in _PERCENTILES], _QUANTILE_ACCURACY)
+    """The median and upper percentiles of order totals per month and status, each a stored total of nearly that rank.
+
+    The sketch holds whole cents, because ``percentile_approx`` would pass large totals through a double.
+    """
+    sketch = F.kll_sketch_agg_bigint((F.col("total") * 100).cast("bigint"), _QUANTILE_SKETCH_SIZE)
+
+    def percentile(percent: int) -> Column:
+        cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100))
+        return (cents * F.lit(Decimal("0.01"))).cast(MONEY).alias(f"p{percent}")
+
     return (
         shop.shop_orders.groupBy(utc_month("created_at").alias("month"), "status")
-        .agg(F.count("*").alias("n_orders"), quantiles.alias("quantiles"))
-        .select(
-            month_label("month").alias("month"),
-            "status",
-            "n_orders",
-            *[F.col("quantiles")[place].alias(f"p{percent}") for place, percent in enumerate(_PERCENTILES)],
-        )
+        .agg(F.count("*").alias("n_orders"), sketch.alias("sketch"))
+        .select(month_label("month").alias("month"), "status", "n_orders", *map(percentile, _PERCENTILES))
     )
 
 

@@ -12,7 +12,7 @@ from cartloom.distributed.text_joins import edit_distance_join, wildcard_join
 from cartloom.functions.dates import period_index, seconds_between
 from cartloom.functions.rules import or_zero, sum_where
 from cartloom.functions.wildcards import normal_term
-from cartloom.operators.intake import accepted_entries, decide_requests
+from cartloom.operators.intake import accepted_entries, decided_log
 from cartloom.operators.search import category_id_lists
 from cartloom.sources.scratch import checkpoint
 from cartloom.sources.shop import Shop
@@ -83,7 +83,7 @@ def search_conversion(shop: Shop, within: timedelta = timedelta(minutes=60)) ->
         return skew_join(placed, probes.select(*visit).distinct(), visit, "left_semi")
 
     stored = near_a_search(shop.shop_orders.withColumnRenamed("created_at", "ts")).join(shop.order_items, "order_id")
-    requested = near_a_search(accepted_entries(decide_requests(shop.order_requests, shop.products)))
+    requested = near_a_search(accepted_entries(decided_log(shop)))
     purchases = (
         union_all(rows.select(*visit, "ts", "product_id") for rows in (stored, requested))
         .groupBy(*visit, "product_id")

@@ -22,11 +22,12 @@ def tiled_pairs(rows: DataFrame, basket: Sequence[str] = ("basket",)) -> DataFra
 
     No basket is ever gathered whole: it is hashed into tiles, and each pair of tiles is a unit of work of its own.
     """
-    sizes = rows.groupBy(*basket).count().where(F.col("count") > 1)
+    n_tiles = F.coalesce(F.ceil(F.col("count") / TILE), F.lit(1)).alias("n_tiles")
     tiles = checkpoint(
-        skew_join(rows, sizes, basket)
-        .groupBy(*basket, F.pmod(F.xxhash64("item"), F.ceil(F.col("count") / TILE)).alias("tile"))
+        skew_join(rows, _large_baskets(rows, basket), basket, "left")
+        .groupBy(*basket, n_tiles, F.pmod(F.xxhash64("item"), n_tiles).alias("tile"))
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .where((F.size("items") > 1) | (F.col("n_tiles") > 1))
     )
     within_tiles = tiles.select(*basket, "items", F.posexplode("items").alias("place", "a")).select(
         *basket, "a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("b")
@@ -44,6 +45,11 @@ def tiled_pairs(rows: DataFrame, basket: Sequence[str] = ("basket",)) -> DataFra
     return within_tiles.unionByName(across_tiles)
 
 
+def _large_baskets(rows: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """The baskets of more than one tile, with their ``count``; written out, so that Spark sees how few they are."""
+    return scratch_table(rows.groupBy(*basket).count().where(F.col("count") > TILE))
+
+
 def frequent_pairs(rows: DataFrame, min_baskets: int) -> DataFrame:
     """(a, b, n_baskets) for the items a < b that share at least ``min_baskets`` baskets, counted exactly.
 
@@ -51,8 +57,7 @@ def frequent_pairs(rows: DataFrame, min_baskets: int) -> DataFrame:
     rank among those are not expanded into pairs for that item, only probed for the pairs found elsewhere. A huge
     basket thus costs no more than its rows, unless enough others repeat it for the answer itself to be huge.
     """
-    large_sizes = rows.groupBy("basket").count().where(F.col("count") > TILE)
-    in_large = checkpoint(skew_join(rows, large_sizes, "basket"))
+    in_large = checkpoint(skew_join(rows, _large_baskets(rows, ["basket"]), "basket"))
     largest_first = Window.partitionBy("item").orderBy(F.desc("count"), "basket")
     ranked = in_large.withColumn("rank", F.row_number().over(largest_first))
     held_back = scratch_table(ranked.where(F.col("rank") < min_baskets).select("basket", "item"))

@@ -1,4 +1,4 @@
-"""Components, distances and communities in undirected graphs given as (a, b) edge rows."""
+"""Components and distances in undirected graphs given as (a, b) edge rows."""
 
 from __future__ import annotations
 
@@ -122,28 +122,3 @@ def _search_by_frontier(edges: DataFrame, sources: DataFrame) -> DataFrame:
         )
         frontiers.append(scratch_table(arrivals.withColumn("distance", F.lit(len(frontiers)))))
     return union_all(frontiers)
-
-
-def propagate_labels(edges: DataFrame, sweeps: int) -> DataFrame:
-    """(node, label) by label propagation over (a, b, weight) edges (Raghavan et al., 2007).
-
-    In a sweep every node takes the label with the most weight among its neighbours. It also votes for its own label,
-    as strongly as its strongest neighbour could, and the lowest label wins ties; that keeps two nodes from swapping
-    labels for ever. Weights are whole numbers, so the outcome doesn't depend on the order of summing.
-    """
-    steps = both_directions(edges)
-    own_votes = steps.groupBy("node").agg(F.max("weight").alias("weight")).withColumn("neighbour", F.col("node"))
-    votes = scratch_table(steps.unionByName(own_votes))
-    labels = votes.where(F.col("node") == F.col("neighbour")).select("node", F.col("node").alias("label"))
-    for _ in range(sweeps):
-        labels = scratch_table(
-            skew_join(votes, labels.select(F.col("node").alias("neighbour"), "label"), "neighbour")
-            .groupBy("node", "label")
-            .agg(F.sum("weight").alias("support"), F.bool_or(F.col("node") == F.col("neighbour")).alias("is_kept"))
-            .groupBy("node")
-            .agg(F.min(F.struct(-F.col("support"), "label", "is_kept")).alias("best"))
-            .select("node", "best.label", "best.is_kept")
-        )
-        if labels.where(~F.col("is_kept")).isEmpty():
-            break
-    return labels.select("node", "label")

@@ -25,7 +25,8 @@ SLICE = "_slice"
 # Bounds the cut points kept in the plan, and the broadcast summary at twice as many rows.
 MAX_CUTS = 32_767
 _SAMPLES_PER_CUT = 16
-_GROUP_HASH = "_group_hash"
+_POSITION = "_position"
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
 
 Key = Column | str
 
@@ -36,21 +37,22 @@ def with_slice(rows: DataFrame, order_by: Sequence[Key], group_by: Sequence[str]
     If one was, the slice is null for the groups that stay whole. The rows are counted and sampled first, so they
     should be cheap to read again.
     """
-    hashed = rows.withColumn(_GROUP_HASH, F.xxhash64(F.lit(0), *group_by))
-    position = _position([_GROUP_HASH, *order_by])
-    positions = hashed.select(position.alias("position"))
-    cuts_json = _sample_cuts(positions)
-    cut_groups = [cut["key0"] for cut in json.loads(cuts_json)]
-    cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(positions.schema["position"].dataType)))
+    placed = rows.withColumn(_POSITION, _position([F.xxhash64(F.lit(0), *group_by), *order_by]))
+    cuts = _sample_cuts(placed.select(_POSITION))
+    cuts_type = ArrayType(placed.schema[_POSITION].dataType)
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + step) <= position, passed + step).otherwise(passed)
+    # A binary search over the cuts, one projection per step, so that it runs as generated code.
+    searched, passed = placed.withColumn(SLICE, F.lit(0)), F.col(SLICE)
+    for stride in [2**power for power in range(max(1, len(cuts).bit_length()), 0, -1)]:
+        midpoints = F.from_json(F.lit(f"[{','.join(cuts[stride // 2 - 1 :: stride])}]"), cuts_type, _EXACT_JSON)
+        is_beyond = F.coalesce(F.get(midpoints, passed) <= F.col(_POSITION), F.lit(False))
+        searched = searched.withColumn(SLICE, 2 * passed + is_beyond.cast("int"))
 
-    halving_steps = F.lit([2**power for power in range(len(cut_groups).bit_length(), -1, -1)])
-    cuts_passed = F.aggregate(halving_steps, F.lit(0), advance)
-    if cut_groups:
-        cuts_passed = F.when(F.expr(f"{_GROUP_HASH} IN ({', '.join(map(str, set(cut_groups)))})"), cuts_passed)
-    return hashed.withColumn(SLICE, cuts_passed).drop(_GROUP_HASH), bool(cut_groups)
+    if cuts:
+        cut_groups = ", ".join({str(json.loads(cut)["key0"]) for cut in cuts})
+        passed = F.when(F.expr(f"{_POSITION}.key0 IN ({cut_groups})"), passed)
+    # Behind a generator the search stays in one place; a filter on the slice would inline it, doubling with each step.
+    return searched.select(*rows.columns, F.explode(F.array(passed)).alias(SLICE)), bool(cuts)
 
 
 def _position(keys: Sequence[Key]) -> Column:
@@ -61,16 +63,16 @@ def _column(key: Key) -> Column:
     return F.col(key) if isinstance(key, str) else key
 
 
-def _sample_cuts(positions: DataFrame) -> str:
-    """At most ``MAX_CUTS`` evenly spaced positions, as one JSON list that can enter a plan as a single literal."""
+def _sample_cuts(positions: DataFrame) -> list[str]:
+    """At most ``MAX_CUTS`` evenly spaced positions, ascending, as JSON so that many can enter a plan as one literal."""
     n_rows = positions.count()
     n_cuts = min(n_rows // rows_per_slice(positions.sparkSession), MAX_CUTS)
     if n_cuts == 0:
-        return "[]"
+        return []
     stride = max(1, min(_SAMPLES_PER_CUT, n_rows // (n_cuts + 1)))
     sample = positions.sample(min(1.0, stride * (n_cuts + 1) / n_rows), seed=0)
-    spaced = F.filter(F.sort_array(F.collect_list("position")), lambda _, place: place % stride == stride - 1)
-    return sample.agg(F.to_json(F.slice(spaced, 1, MAX_CUTS))).first()[0]
+    spaced = F.filter(F.sort_array(F.collect_list(_POSITION)), lambda _, place: place % stride == stride - 1)
+    return sample.agg(F.transform(F.slice(spaced, 1, MAX_CUTS), lambda cut: F.to_json(cut, _EXACT_JSON))).first()[0]
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,9 @@ from cartloom.sources.scratch import checkpoint, scratch_table
 
 # Longest first. The empty fragment is the anchor of terms that consist only of wildcards.
 _FRAGMENT_LENGTHS = (8, 5, 3, 2, 1, 0)
+_FEW_TERMS = 32
+_RARITY_SAMPLE = 0.05
+_ANCHOR_SLOTS = 2**22
 
 MAX_EDITS = 2
 _LONGEST_SHORT_WORD = 14
@@ -22,26 +25,43 @@ _LONGEST_SHORT_WORD = 14
 def wildcard_join(terms: DataFrame, texts: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """Pair each row of ``terms`` with the rows of ``texts`` that agree in ``on`` and whose ``text`` fits its ``term``.
 
-    A text can only fit a term if it contains every literal fragment of it. So each term is anchored on its rarest
-    fragment, and compared in full only with the texts that contain that one.
+    Where ``on`` leaves a text only a few terms, it is simply compared with them. All other terms go through an index.
+    """
+    if not on:
+        return _join_on_anchors(terms, texts, on)
+    terms, texts = checkpoint(terms), checkpoint(texts)
+    crowded = scratch_table(terms.groupBy(*on).count().where(F.col("count") > _FEW_TERMS))
+    direct = skew_join(texts, skew_join(terms, crowded, on, "left_anti"), on).where(_fits())
+    if crowded.isEmpty():
+        return direct
+    crowded_terms, crowded_texts = (skew_join(rows, crowded, on, "left_semi") for rows in (terms, texts))
+    return direct.unionByName(_join_on_anchors(crowded_terms, crowded_texts, on))
+
+
+def _fits() -> Column:
+    return fits_term(F.col("text"), F.col("term"))
+
+
+def _join_on_anchors(terms: DataFrame, texts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A text can only fit a term if it contains every literal fragment of it.
+
+    So each term is anchored on one fragment, and compared in full only with the texts that contain it. Any fragment
+    gives the same result; a sample of the texts shows which is rarest and therefore cheapest.
     """
     texts = checkpoint(spread(texts, *texts.columns))
-    wanted = scratch_table(_term_fragments(terms.select("term").distinct()))
-    frequencies = (
-        skew_join(_fragments(texts.select("text")), wanted, "fragment", "left_semi").groupBy("fragment").count()
-    )
+    frequencies = _fragments(texts.select("text").sample(_RARITY_SAMPLE, seed=0)).groupBy("fragment").count()
     anchors = (
-        skew_join(wanted, frequencies, "fragment", "left")
+        skew_join(_term_fragments(terms.select("term").distinct()), frequencies, "fragment", "left")
         .groupBy("term")
         .agg(F.min_by("fragment", or_zero("count")).alias("fragment"))
     )
     anchored = scratch_table(skew_join(terms, anchors, "term"))
-    is_first_occurrence = F.position("fragment", "text") == F.col("start")
-    return (
-        skew_join(_fragments(texts), anchored, [*on, "fragment"])
-        .where(is_first_occurrence & fits_term(F.col("text"), F.col("term")))
-        .drop("fragment", "start")
-    )
+
+    # Most fragments anchor no term. A set of hash slots, of bounded size, discards them before the shuffle.
+    slot = F.pmod(F.xxhash64("fragment"), F.lit(_ANCHOR_SLOTS)).alias("slot")
+    promising = _fragments(texts).select("*", slot).join(F.broadcast(anchored.select(slot).distinct()), "slot")
+    first_occurrences = promising.where(F.position("fragment", "text") == F.col("start")).drop("slot", "start")
+    return skew_join(first_occurrences, anchored, [*on, "fragment"]).where(_fits()).drop("fragment")
 
 
 def _fragments(texts: DataFrame, lengths: Column | None = None) -> DataFrame:

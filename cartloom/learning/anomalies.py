@@ -66,7 +66,7 @@ def wallet_anomaly_scores(shop: Shop) -> DataFrame:
 
     The score is the Mahalanobis distance from the usual behaviour, on a log scale. It allows for what goes together,
     so a good customer's many commands count for little, and many commands without orders for a lot. The reason is the
-    measure that contributes most.
+    measure that lies farthest above its usual level.
     """
     behaviour = checkpoint(wallet_behaviour(shop))
     scaled = behaviour.withColumn("z", F.array(*standardised(behaviour, [log_size(name) for name in MEASURES])))
@@ -74,12 +74,11 @@ def wallet_anomaly_scores(shop: Shop) -> DataFrame:
     products = scaled.agg(*[or_zero(F.avg(z[row] * z[column])) for row in places for column in places]).first()
     precision = np.linalg.inv(np.reshape(products, (len(MEASURES), -1)) + _RIDGE * np.eye(len(MEASURES))).tolist()
 
-    shares = [z[row] * sum(precision[row][column] * z[column] for column in places) for row in places]
-    share = F.col("shares")
-    scored = scaled.withColumn("shares", F.array(*shares)).select(
+    squared_distance = sum(z[row] * sum(precision[row][column] * z[column] for column in places) for row in places)
+    scored = scaled.select(
         "wallet",
-        F.round(F.sqrt(F.greatest(sum(share[row] for row in places), F.lit(0.0))), 6).alias("score"),
-        F.lit(list(MEASURES))[F.array_position(share, F.array_max(share)) - 1].alias("reason"),
+        F.round(F.sqrt(F.greatest(squared_distance, F.lit(0.0))), 6).alias("score"),
+        F.lit(list(MEASURES))[F.array_position(z, F.array_max(z)) - 1].alias("reason"),
         *MEASURES,
     )
     return with_numbers(scored, "position", [-F.col("score"), "wallet"]).select(

@@ -22,14 +22,13 @@ def order_request_items(spark: SparkSession, source: Source) -> DataFrame:
 
 def order_request_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """Give each order request its first error, or null if it is accepted."""
-    shop = open_shop(spark, source)
-    return intake.decide_requests(shop.order_requests, shop.products).select("seq", "error")
+    return intake.decided_log(open_shop(spark, source)).select("seq", "error")
 
 
 def price_order_items(spark: SparkSession, source: Source) -> DataFrame:
     """Price the items of every accepted order request from today's catalog."""
     shop = open_shop(spark, source)
-    return intake.price_items(intake.decide_requests(shop.order_requests, shop.products), shop.products)
+    return intake.price_items(intake.decided_log(shop), shop.products)
 
 
 def place_orders(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartloom.distributed.joins import skew_join, union_all
+from cartloom.distributed.key_sets import KeySet
 from cartloom.sources.folders import Folder
 from cartloom.sources.scratch import checkpoint, scratch_folder
 
@@ -73,8 +74,8 @@ class Store:
         """The folders that hold a table's files, for tools that read them directly."""
         return [f"{self.folder}/{part}" for part in self.tables[name].parts]
 
-    def read(self, name: str, keys: DataFrame | None = None, where: Column | None = None) -> DataFrame:
-        """A table's current rows, optionally only those that match a row of ``keys`` and meet ``where``.
+    def read(self, name: str, keys: KeySet | None = None, where: Column | None = None) -> DataFrame:
+        """A table's current rows, optionally only those that have one of the ``keys`` and meet ``where``.
 
         For an upserted table both restrictions must be on columns that never change for a key, because they are
         applied before each key's latest row is picked.
@@ -84,7 +85,7 @@ class Store:
         if where is not None:
             rows = rows.where(where)
         if keys is not None:
-            rows = skew_join(rows, keys.distinct(), keys.columns, "left_semi").select(rows.columns)
+            rows = keys.pick(rows)
         if not table.key:
             return rows
         latest = _latest(rows, table.key) if len(table.parts) > 1 else rows
@@ -100,7 +101,7 @@ class Store:
         return skew_join(rows, seen, key, "left_anti")
 
     def with_earlier(
-        self, rows: DataFrame, name: str, keys: DataFrame | None = None, where: Column | None = None
+        self, rows: DataFrame, name: str, keys: KeySet | None = None, where: Column | None = None
     ) -> DataFrame:
         """The rows together with a table's own, restricted as in ``read``, if that table exists yet."""
         return rows.unionByName(self.read(name, keys, where).select(rows.columns)) if name in self else rows
@@ -172,10 +173,11 @@ class Commit:
 
     def add(self, name: str, differences: DataFrame, key: Sequence[str]) -> None:
         """Add differences to the running totals of their keys, writing only those keys."""
-        differences = checkpoint(differences)
+        if name in self.store:
+            differences = checkpoint(differences)
+            differences = self.store.with_earlier(differences, name, KeySet(differences.select(*key)))
         sums = [F.sum(column).alias(column) for column in differences.drop(*key).columns]
-        totals = self.store.with_earlier(differences, name, differences.select(*key)).groupBy(*key).agg(*sums)
-        self.upsert(name, totals, key)
+        self.upsert(name, differences.groupBy(*key).agg(*sums), key)
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str, only: str | None = None) -> None:
         """Write one folder per value of a column, replacing the whole table or ``only`` the folder of one value."""

@@ -7,16 +7,18 @@ those of the orders that it touches and replays them with the batch operators, w
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartloom.distributed.key_sets import KeySet
 from cartloom.functions.bodies import order_id_of, with_document
 from cartloom.functions.dates import micros
 from cartloom.operators import lifecycle
 from cartloom.sources.scratch import checkpoint
-from cartloom.sources.shop import Source, open_shop
+from cartloom.sources.shop import Shop, Source, open_shop
 from cartloom.sources.store import Commit, Store
 from cartloom.streaming.feeds import Feeds
 from cartloom.terms import NO_COURIER, PAY
@@ -24,14 +26,25 @@ from cartloom.terms import NO_COURIER, PAY
 _CONTENDERS = "contenders"
 
 
-def track_progress(checked: DataFrame, commit: Commit, also: DataFrame | None = None) -> DataFrame:
-    """The progress, over all commands so far, of the orders that a checked batch touches or ``also`` lists."""
-    checked = checkpoint(checked)
-    touched = checked.where(F.col("error").isNull()).select("order_id")
-    wanted = touched if also is None else touched.unionByName(also)
-    progress = checkpoint(lifecycle.order_progress(checkpoint(commit.store.with_earlier(checked, _CONTENDERS, wanted))))
+@dataclass(frozen=True)
+class TrackedBatch:
+    """A micro-batch's ``checked`` commands, the ``orders`` they name, and those orders' ``progress`` so far."""
+
+    checked: DataFrame
+    orders: KeySet
+    progress: DataFrame
+
+
+def track_orders(batch: DataFrame, shop: Shop, commit: Commit, also: DataFrame | None = None) -> TrackedBatch:
+    """Replay the orders that a batch of commands names, or ``also`` lists, and remember what may still matter."""
+    named = with_document(batch).select(order_id_of("document").alias("order_id"))
+    orders = KeySet(named if also is None else named.unionByName(also))
+    their_shop = shop.replace(shop_orders=orders.pick(shop.shop_orders), escrows=orders.pick(shop.escrows))
+    checked = checkpoint(lifecycle.check_commands(batch, their_shop))
+    contenders = checkpoint(commit.store.with_earlier(checked, _CONTENDERS, orders))
+    progress = checkpoint(lifecycle.order_progress(contenders))
     commit.append(_CONTENDERS, lifecycle.open_contenders(checked, progress))
-    return progress
+    return TrackedBatch(checked, orders, progress)
 
 
 def stream_command_outcomes(spark: SparkSession, source: Source, feeds: Feeds, target: str | None = None) -> DataFrame:
@@ -39,14 +52,13 @@ def stream_command_outcomes(spark: SparkSession, source: Source, feeds: Feeds, t
     shop, store = open_shop(spark, source, verify=True), Store(spark, target)
 
     def step(batch: DataFrame, commit: Commit) -> None:
-        checked = checkpoint(lifecycle.check_commands(batch, shop))
-        progress = track_progress(checked, commit)
+        tracked = track_orders(batch, shop, commit)
         # A command can only change the verdicts of those that follow it, which leaves most of the history unread.
-        may_change = F.col("seq") > checked.agg(F.min("seq")).first()[0]
-        affected = store.with_earlier(checked, "checked_commands", progress.select("order_id"), may_change).distinct()
-        verdicts = lifecycle.command_verdicts(affected, progress)
+        may_change = F.col("seq") > batch.agg(F.min("seq")).first()[0]
+        affected = store.with_earlier(tracked.checked, "checked_commands", tracked.orders, may_change).distinct()
+        verdicts = lifecycle.command_verdicts(affected, tracked.progress)
         commit.upsert("command_outcomes", verdicts.select("seq", "order_id", "error"), ["seq"])
-        commit.append("checked_commands", checked.where(F.col("error").isNull()))
+        commit.append("checked_commands", tracked.checked.where(F.col("error").isNull()))
 
     feeds.follow("command_outcomes", feeds.read(spark, "order_commands"), store, step)
     return store.read("command_outcomes")
@@ -61,7 +73,7 @@ def stream_order_states(spark: SparkSession, source: Source, feeds: Feeds, targe
             first.upsert("order_states", lifecycle.order_states(shop).select(columns), ["order_id"])
 
     def step(batch: DataFrame, commit: Commit) -> None:
-        progress = track_progress(lifecycle.check_commands(batch, shop), commit)
+        progress = track_orders(batch, shop, commit).progress
         commit.upsert("order_states", progress.select(columns), ["order_id"])
 
     feeds.follow("order_states", feeds.read(spark, "order_commands"), store, step)
@@ -73,7 +85,7 @@ def stream_settlements(spark: SparkSession, source: Source, feeds: Feeds, target
     shop, store = open_shop(spark, source, verify=True), Store(spark, target)
 
     def step(batch: DataFrame, commit: Commit) -> None:
-        progress = track_progress(lifecycle.check_commands(batch, shop), commit)
+        progress = track_orders(batch, shop, commit).progress
         undeliverable = progress.where(F.col("pick_up.wallet") == NO_COURIER)
         entries = lifecycle.new_payouts(progress).select("order_id", "courier_address", "owner_wei", "courier_wei")
         commit.upsert("settlements", entries, ["order_id"], retract=undeliverable)
@@ -100,16 +112,16 @@ def stream_overdue_pickups(
         if _CONTENDERS in store:
             in_period = F.col("ts").between(F.timestamp_micros(before - allowance), F.timestamp_micros(now - allowance))
             falling_due = store.read(_CONTENDERS, where=(F.col("action") == PAY) & in_period).select("order_id")
-        progress = track_progress(lifecycle.check_commands(batch, shop), commit, falling_due)
+        tracked = track_orders(batch, shop, commit, falling_due)
 
-        due = progress.select(
+        due = tracked.progress.select(
             "order_id",
             F.timestamp_micros(F.unix_micros("pay.ts") + allowance).alias("due_at"),
             F.col("pick_up.ts").alias("picked_at"),
         )
         is_missed = F.col("picked_at").isNull() | (F.col("picked_at") > F.col("due_at"))
         alerts = due.where((F.col("due_at") < F.timestamp_micros(now)) & is_missed)
-        alerted = store.read("overdue_pickups", due.select("order_id")) if "overdue_pickups" in store else None
+        alerted = store.read("overdue_pickups", tracked.orders) if "overdue_pickups" in store else None
         commit.upsert("overdue_pickups", alerts, ["order_id"], retract=alerted)
 
     feeds.follow("overdue_pickups", feeds.read(spark, "order_commands"), store, step)

@@ -59,7 +59,7 @@ class Feeds:
         last_batch = f"{name}.last_batch"
 
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
-            # Spark turns adaptive execution off for a stream, but the steps' joins need it to split hot keys.
+            # Spark turns adaptive execution off for stateful streams, but the steps need it to split hot keys.
             with _setting(batch.sparkSession, _ADAPTIVE, is_adaptive):
                 # Even a skipped batch is read through, since that is what saves the stream's state.
                 rows = checkpoint(batch)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.distributed.joins import skew_join, union_all
+from cartloom.distributed.key_sets import KeySet
 from cartloom.functions.dates import period_start
 from cartloom.functions.money import line_amount, to_wei, wei_text
 from cartloom.operators import intake, lifecycle, reports
@@ -16,7 +17,7 @@ from cartloom.plans import steps
 from cartloom.sources.scratch import checkpoint, scratch_table
 from cartloom.sources.shop import Source, open_shop
 from cartloom.sources.store import Commit, Store
-from cartloom.streaming.commands import track_progress
+from cartloom.streaming.commands import track_orders
 from cartloom.streaming.feeds import Feeds, rows_of
 
 
@@ -25,8 +26,9 @@ def stream_order_intake(spark: SparkSession, source: Source, feeds: Feeds, targe
     shop, store = open_shop(spark, source, verify=True), Store(spark, target)
 
     def step(batch: DataFrame, commit: Commit) -> None:
-        decided = checkpoint(intake.decide_requests(steps.pending_requests(batch, store, "orders"), shop.products))
-        items = checkpoint(intake.price_items(decided, shop.products))
+        decided, products = _decide(steps.pending_requests(batch, store, "orders"), shop.products)
+        decided = checkpoint(decided)
+        items = checkpoint(intake.price_items(decided, products))
         accepted = intake.with_totals(decided.where(F.col("error").isNull()), items, "seq").select(
             "seq",
             "ts",
@@ -50,11 +52,12 @@ def stream_hourly_category_demand(
 ) -> DataFrame:
     """Keep the orders, units and value of accepted requests per category and hour, for the catalog as of the start."""
     shop, store = open_shop(spark, source, verify=True), Store(spark, target)
-    catalog = scratch_table(category_id_lists(shop).select("product_id", F.col("price").alias("unit_price"), "category_ids"))
+    catalog = scratch_table(category_id_lists(shop).drop("name").withColumnRenamed("price", "unit_price"))
 
     def step(batch: DataFrame, commit: Commit) -> None:
+        decided, products = _decide(batch, catalog)
         demand = (
-            skew_join(intake.accepted_entries(intake.decide_requests(batch, catalog)), catalog, "product_id")
+            skew_join(intake.accepted_entries(decided), products, "product_id")
             .withColumn("category_id", F.explode("category_ids"))
             .groupBy(period_start("ts", timedelta(hours=1)).alias("hour_start"), "category_id")
             .agg(
@@ -78,16 +81,25 @@ def stream_product_statistics(
     steps.seed_product_statistics(shop, store)
 
     def step(batch: DataFrame, commit: Commit) -> None:
-        progress = track_progress(lifecycle.check_commands(rows_of(batch, "order_commands"), shop), commit)
+        tracked = track_orders(rows_of(batch, "order_commands"), shop, commit)
         requests = store.unseen(rows_of(batch, "order_requests"), "seq", "counted_requests")
+        decided, _ = _decide(requests, shop.products)
         requested = (
-            intake.accepted_entries(intake.decide_requests(requests, shop.products))
+            intake.accepted_entries(decided)
             .groupBy("product_id")
             .agg(F.lit(0).alias("sold"), F.sum("quantity").alias("waiting"))
         )
-        differences = steps.recount_orders(progress, shop, commit).unionByName(requested)
+        moved = steps.recount_orders(tracked.progress, shop, commit, tracked.orders)
+        differences = scratch_table(moved.unionByName(requested))
         commit.add("product_totals", reports.units_by_name(differences, shop.products), ["name"])
         commit.append("counted_requests", requests.select("seq").distinct())
 
     feeds.follow("product_statistics", feeds.read_together(spark, "order_commands", "order_requests"), store, step)
     return store.read("product_totals")
+
+
+def _decide(requests: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A micro-batch's decided requests, and the part of the catalog that they name."""
+    decoded = checkpoint(intake.decode_requests(requests))
+    products = KeySet(intake.request_items(decoded).select("product_id")).pick(catalog)
+    return intake.decide_requests(decoded, products), products

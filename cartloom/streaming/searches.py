@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.analytics import visits
+from cartloom.distributed.key_sets import KeySet
 from cartloom.functions.dates import micros
 from cartloom.session import prepare
 from cartloom.sources.scratch import checkpoint
@@ -30,7 +31,7 @@ def stream_search_sessions(
 
     def step(batch: DataFrame, commit: Commit) -> None:
         fresh = _new_searches(batch, commit)
-        emails, spans, nearby = fresh.select("email"), visits.search_spans(fresh, gap), None
+        emails, spans, nearby = KeySet(fresh.select("email")), visits.search_spans(fresh, gap), None
         if "search_sessions" in store:
             start, end = _time_range(fresh, "ts", "ts", before=gap, after=gap)
             in_reach = (F.col("ended_at") >= start) & (F.col("started_at") <= end)
@@ -54,11 +55,11 @@ def stream_search_attribution(
     def step(batch: DataFrame, commit: Commit) -> None:
         fresh = _new_searches(rows_of(batch, "search_requests"), commit)
         requests = rows_of(batch, "order_requests").select("seq", "ts", F.lower("email").alias("email"))
+        emails = KeySet(fresh.select("email").union(requests.select("email")))
         may_follow = F.col("ts").between(*_time_range(fresh, "ts", "ts", after=within))
-        affected = store.with_earlier(requests, "search_attribution", fresh.select("email"), may_follow)
-        affected = checkpoint(affected.distinct())
+        affected = checkpoint(store.with_earlier(requests, "search_attribution", emails, may_follow).distinct())
         may_lead = F.col("ts").between(*_time_range(affected, "ts", "ts", before=within))
-        searches = store.with_earlier(fresh, "searches", affected.select("email"), may_lead)
+        searches = store.with_earlier(fresh, "searches", emails, may_lead)
         commit.upsert("search_attribution", visits.attribute_orders(affected, searches, within), ["seq"])
 
     feeds.follow("search_attribution", feeds.read_together(spark, "order_requests", "search_requests"), store, step)

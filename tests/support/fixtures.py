@@ -52,7 +52,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
         spark.conf.set(name, str(value))
 
     yield change
-    for name, value in previous.items():
+    for name, value in reversed(previous.items()):
         if value is None:
             spark.conf.unset(name)
         else:

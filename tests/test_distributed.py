@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cartloom.distributed import baskets, claims, graphs, ordering, similarity, text_joins
 from cartloom.distributed.joins import skew_join
+from cartloom.distributed.key_sets import KeySet
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import frame
 from tests.support.sequential import fits
@@ -25,6 +26,13 @@ def test_a_hot_key_is_split_even_against_an_aggregated_lookup(spark, configure):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("keys", [[], [None], [-(2**63), -5, 0, 1, 1, None, *(3**power for power in range(39)), 2**63 - 1]])
+def test_a_key_set_picks_exactly_its_rows(spark, keys):
+    table = [(key,) for key in {*keys, *range(-9, 99)} - {None}]
+    picked = KeySet(frame(spark, [(key,) for key in keys], "id bigint")).pick(frame(spark, table, "id bigint"))
+    assert_same_rows(picked, [row for row in table if row[0] in keys])
+
+
 @pytest.mark.parametrize("slice_size", [1, 25, 10_000])
 def test_preceding_aggregates_do_not_depend_on_the_slices(spark, slices_of, slice_size):
     slices_of(slice_size)
@@ -202,6 +210,16 @@ def test_wildcard_join_equals_trying_every_pair(spark):
     assert_same_rows(found.select("term", "text"), [(term, text) for term in terms for text in texts if fits(text, term)])
 
 
+def test_wildcard_join_within_crowded_and_quiet_groups(spark):
+    terms = [("crowded", f"{number}_") for number in range(50)] + [("quiet", "1%3"), ("idle", "")]
+    texts = [(group, str(number)) for group in ("crowded", "quiet", "other") for number in range(90, 140)]
+    found = text_joins.wildcard_join(
+        frame(spark, terms, "visit string, term string"), frame(spark, texts, "visit string, text string"), on=["visit"]
+    )
+    expected = [(group, term, text) for group, term in terms for other, text in texts if group == other and fits(text, term)]
+    assert_same_rows(found.select("visit", "term", "text"), expected)
+
+
 def test_edit_distance_join_equals_trying_every_pair(spark):
     random = Random(0)
 
