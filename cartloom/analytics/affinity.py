@@ -8,9 +8,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.distributed.baskets import frequent_pairs, frequent_sets, neighbour_counts, page_rank
+from cartloom.distributed.baskets import frequent_pairs, frequent_sets, neighbour_counts
 from cartloom.distributed.communities import louvain
 from cartloom.distributed.joins import skew_join
+from cartloom.distributed.page_rank import page_rank
 from cartloom.distributed.similarity import similar_items
 from cartloom.functions.rules import or_zero
 from cartloom.operators.reports import ordered_items
@@ -100,7 +101,7 @@ def product_communities(shop: Shop, min_orders: int = 2, min_lift: float = 2.0)
     )
 
 
-def approx_similar_products(shop: Shop, min_buyers: int = 5, min_similarity: float = 0.3) -> DataFrame:
-    """Nearly all pairs of products whose buyers overlap by the given Jaccard similarity."""
+def approx_similar_products(shop: Shop, min_buyers: int = 5, min_similarity: Fraction = Fraction(3, 10)) -> DataFrame:
+    """The pairs of products whose buyers, told apart by 64-bit hashes, overlap by the given Jaccard similarity."""
     buyers = purchases(shop).select(F.col("product_id").alias("item"), F.col("email").alias("member"))
     return similar_items(buyers, min_buyers, min_similarity).toDF("product_a", "product_b", "similarity")

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.distributed.joins import skew_join, union_all
-from cartloom.distributed.ordering import histogram, sum_before, with_preceding
+from cartloom.distributed.ordering import histogram, sum_before, with_numbers, with_preceding
 from cartloom.functions.dates import month_label, seconds_between, utc_date, utc_month, utc_week
-from cartloom.functions.money import money_sum
+from cartloom.functions.money import courier_share, money_sum, wei_text
 from cartloom.functions.rules import first_match, or_zero
 from cartloom.operators.lifecycle import advance, log_verdicts, order_states, replay_log
 from cartloom.sources.scratch import checkpoint
 from cartloom.sources.shop import Shop
-from cartloom.terms import COMPLETE, DELIVER, DELIVERED, IN_DELIVERY, PAID, PICK_UP
+from cartloom.terms import COMPLETE, CREATED, DELIVER, DELIVERED, IN_DELIVERY, NO_COURIER, PAID, PAY, PICK_UP
 
 # Each stage's start and end, and each age band's last day.
 _STAGES = {
@@ -26,6 +26,27 @@ _AGE_BANDS = {"0-1": 1, "2-7": 7, "8-30": 30}
 _OLDEST_BAND = "31+"
 
 
+def orders_ready_for_pickup(shop: Shop) -> DataFrame:
+    """The part of the couriers' queue for which a pick-up would be accepted, longest waiting first, with its pay.
+
+    An order waits from its payment, or from its creation if it was paid before the command log begins.
+    """
+    progress = checkpoint(replay_log(shop))
+    is_ready = (F.col("status") == CREATED) & (F.col("state") == PAID) & (F.lower("courier_address") == NO_COURIER)
+    ready = (
+        advance(shop.shop_orders.where(F.col("status") == CREATED).join(shop.escrows, "order_id"), progress)
+        .where(is_ready)
+        .join(progress.select("order_id", PAY), "order_id", "left")
+        .select(
+            "order_id",
+            "email",
+            F.coalesce("pay.ts", "created_at").alias("waiting_since"),
+            wei_text(courier_share(F.col("amount_wei"))).alias("courier_wei"),
+        )
+    )
+    return with_numbers(ready, "position", ["waiting_since", "order_id"]).select("position", *ready.columns)
+
+
 def courier_peak_load(shop: Shop) -> DataFrame:
     """The most orders that each courier carried at once, and the pick-up that first brought it there."""
     steps = [

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from cartloom.distributed.graphs import both_directions
 from cartloom.distributed.joins import skew_join, spread, union_all
 from cartloom.functions.rules import or_zero
-from cartloom.session import rows_per_slice
 from cartloom.sources.scratch import checkpoint, scratch_table
 
 # The number of a basket's items that one row holds, on average at most.
@@ -135,70 +134,3 @@ def neighbour_counts(rows: DataFrame) -> DataFrame:
     return homes.join(additions, "item", "left").select(
         "item", (F.col("home.size") - 1 + or_zero("n_added")).alias("n_neighbours")
     )
-
-
-def page_rank(items: DataFrame, rows: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """(item, score): PageRank of all ``items``, two of which are linked by the number of baskets they share.
-
-    The links are never listed. Score flows from items into their baskets and back to every member, less the part that
-    would return to its sender, so an iteration is linear in the rows. The two copies of the rows that this takes stay
-    partitioned and cached, and only scores are shuffled.
-    """
-    n_items = max(1, items.count())
-    shared = rows.groupBy("basket").count().where(F.col("count") > 1)
-    members = scratch_table(skew_join(rows, shared, "basket"))
-    linked = scratch_table(
-        members.groupBy("item").agg(F.sum(F.col("count") - 1).alias("strength"), F.count("*").alias("n_baskets"))
-    )
-    isolated_share = 1 - linked.count() / n_items
-
-    # Besides its baskets, each item feeds a pool of its own with the negative of what they will hand back to it.
-    into_baskets = skew_join(members, linked, "item").select(
-        "item", F.col("basket").alias("pool"), F.lit(False).alias("is_own"), (1 / F.col("strength")).alias("weight")
-    )
-    own_weight = -F.col("n_baskets") / F.col("strength")
-    into_own = linked.select("item", F.col("item").alias("pool"), F.lit(True).alias("is_own"), own_weight.alias("weight"))
-    channels = scratch_table(into_baskets.unionByName(into_own))
-    outward = _Flow(channels, ["item"], ["pool", "is_own"])
-    inward = _Flow(channels.withColumn("weight", F.lit(1.0)), ["pool", "is_own"], ["item"])
-
-    # All items without neighbours have the same score, which every other item also gets on top of its inflow.
-    base = 1 / n_items
-    scores = linked.select("item", F.lit(base).alias("amount"))
-    for iteration in range(1, iterations + 1):
-        base = (1 - damping) / n_items + damping * isolated_share * base
-        scores = inward.carry(outward.carry(scores)).withColumn("amount", base + damping * F.col("amount"))
-        if iteration % 2 == 0 or iteration == iterations:
-            scores = scratch_table(scores)
-    outward.release()
-    inward.release()
-    return items.join(scores, "item", "left").select("item", F.coalesce("amount", F.lit(base)).alias("score"))
-
-
-class _Flow:
-    """Weighted channels from one key to another, cached by the sending key, with hot senders split over lanes."""
-
-    # Senders get a lane per this share of all channels at least, which bounds the broadcast list of hot ones.
-    _MAX_HOT_SENDERS = 10_000
-
-    def __init__(self, channels: DataFrame, sender: list[str], receiver: list[str]) -> None:
-        self._sender, self._receiver = sender, receiver
-        lane_size = max(rows_per_slice(channels.sparkSession), channels.count() // self._MAX_HOT_SENDERS)
-        lanes = channels.groupBy(*sender).agg(F.ceil(F.count("*") / lane_size).alias("n_lanes"))
-        self._hot = F.broadcast(checkpoint(lanes.where(F.col("n_lanes") > 1)))
-        lane = F.pmod(F.xxhash64(*receiver), F.coalesce("n_lanes", F.lit(1)))
-        laned = channels.join(self._hot, sender, "left").withColumn("lane", lane).drop("n_lanes")
-        self._channels = spread(laned, *sender, "lane").persist()
-
-    def carry(self, amounts: DataFrame) -> DataFrame:
-        """Send each sender's ``amount`` down its channels and sum what every receiver gets."""
-        lanes = F.explode(F.sequence(F.lit(0), F.coalesce("n_lanes", F.lit(1)) - 1))
-        per_lane = amounts.join(self._hot, self._sender, "left").withColumn("lane", lanes)
-        return (
-            self._channels.join(per_lane.hint("shuffle_hash"), [*self._sender, "lane"])
-            .groupBy(*self._receiver)
-            .agg(F.sum(F.col("amount") * F.col("weight")).alias("amount"))
-        )
-
-    def release(self) -> None:
-        self._channels.unpersist()

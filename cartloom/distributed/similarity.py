@@ -1,58 +1,88 @@
-"""Similar sets by MinHash, given as distinct (item, member) rows."""
+"""Similar sets, given as distinct (item, member) rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.distributed.baskets import tiled_pairs
-from cartloom.distributed.joins import skew_join
+from cartloom.distributed.joins import skew_join, spread
+from cartloom.distributed.ordering import with_numbers
 from cartloom.sources.scratch import checkpoint, scratch_table
 
-_N_HASHES = 96
-# The low bits of a hash are the member's own, which shows whether two minima came from the same member.
-_MEMBER_BITS = 2**20 - 1
+_SIGNATURE_WORDS = 8
 
 
-def similar_items(rows: DataFrame, min_size: int, min_similarity: float) -> DataFrame:
-    """(a, b, similarity) for items a < b with at least ``min_size`` members and the given Jaccard similarity.
+def similar_items(rows: DataFrame, min_size: int, threshold: Fraction) -> DataFrame:
+    """(a, b, similarity) for the items a < b of at least ``min_size`` members that reach a Jaccard similarity.
 
-    Reported similarities are exact, but a pair may be missed: at a similarity of 0.3 between sets of five or more,
-    with a chance below one percent. Candidates agree in two neighbouring MinHash values. The two must stem from
-    different members, so a member that is in every set doesn't make every pair a candidate.
+    Two sets that share ``n`` members also share one outside either's ``n - 1`` commonest (Bayardo et al., "Scaling Up
+    All Pairs Similarity Search", 2007). So sets only meet through their rarer members. Members that are in nearly every
+    set, which would crowd the buckets of a MinHash scheme, make no candidates at all.
     """
+
+    def needed_overlap(size: Column, other_size: Column | int) -> Column:
+        return F.ceil((size + other_size) * threshold.numerator / (threshold.numerator + threshold.denominator))
+
     members = checkpoint(rows.select("item", F.xxhash64("member").alias("member")))
-    minima = [f"min(xxhash64(member, {seed}) & ~{_MEMBER_BITS} | member & {_MEMBER_BITS})" for seed in range(_N_HASHES)]
-    signatures = scratch_table(
-        members.groupBy("item")
-        .agg(F.count("*").alias("size"), F.expr(f"array({', '.join(minima)})").alias("signature"))
-        .where(F.col("size") >= min_size)
-    )
-    following = F.col("signature")[(F.col("band") + 1) % _N_HASHES]
-    buckets = (
-        signatures.select("item", "signature", F.posexplode("signature").alias("band", "minimum"))
-        .where(F.col("minimum").bitwiseXOR(following).bitwiseAND(_MEMBER_BITS) != 0)
-        .select("item", F.xxhash64("minimum", following).alias("basket"))
+    size = F.col("size")
+    smallest_partner = F.greatest(F.lit(min_size), F.ceil(size * threshold.numerator / threshold.denominator))
+    ranked = checkpoint(_rarest_first(members, min_size))
+    smaller = _rare_members(ranked, needed_overlap(size, size), "small")
+    larger = _rare_members(ranked, needed_overlap(size, smallest_partner), "large")
+
+    small_size, large_size = F.col("small_size"), F.col("large_size")
+    needed = needed_overlap(small_size, large_size)
+    # Each bit in which two signatures differ proves a member that the sets don't share.
+    n_unshared = sum(
+        F.bit_count(F.col("small_signature")[word].bitwiseXOR(F.col("large_signature")[word]))
+        for word in range(_SIGNATURE_WORDS)
     )
-    candidates = tiled_pairs(buckets).select("a", "b").distinct()
-    for side in "ab":
-        sizes = signatures.select(F.col("item").alias(side), F.col("size").alias(f"size_{side}"))
-        candidates = skew_join(candidates, sizes, side)
-
-    a_is_smaller = F.col("size_a") <= F.col("size_b")
-    alike_in_size = candidates.where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_similarity)
-    oriented = alike_in_size.withColumns(
-        {
-            "smaller": F.when(a_is_smaller, F.col("a")).otherwise(F.col("b")),
-            "larger": F.when(a_is_smaller, F.col("b")).otherwise(F.col("a")),
-        }
+    pair = ["small_item", "large_item", "small_size", "large_size"]
+    candidates = (
+        spread(smaller, "member")
+        .join(larger, "member")
+        .where((small_size < large_size) | ((small_size == large_size) & (F.col("small_item") < F.col("large_item"))))
+        .where((needed <= small_size) & (2 * needed <= small_size + large_size - n_unshared))
+        .groupBy(*pair)
+        .agg((F.count("*") + F.max(F.greatest("small_unseen", "large_unseen"))).alias("most_shared"))
+        .where(F.col("most_shared") >= needed)
     )
-    n_shared = F.count("*")
     return (
-        skew_join(members.withColumnRenamed("item", "smaller"), oriented, "smaller")
-        .join(members.withColumnRenamed("item", "larger"), ["larger", "member"], "left_semi")
-        .groupBy("a", "b", "size_a", "size_b")
-        .agg((n_shared / (F.col("size_a") + F.col("size_b") - n_shared)).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
-        .select("a", "b", "similarity")
+        skew_join(members.withColumnRenamed("item", "small_item"), candidates, "small_item")
+        .join(members.withColumnRenamed("item", "large_item"), ["large_item", "member"], "left_semi")
+        .groupBy(*pair)
+        .count()
+        .where(F.col("count") >= needed)
+        .select(
+            F.least("small_item", "large_item").alias("a"),
+            F.greatest("small_item", "large_item").alias("b"),
+            (F.col("count") / (small_size + large_size - F.col("count"))).alias("similarity"),
+        )
+    )
+
+
+def _rarest_first(members: DataFrame, min_size: int) -> DataFrame:
+    """The shared members of each large enough set, with their ``rank`` by rarity, its ``size`` and its ``signature``.
+
+    In a signature every member flips one bit (Sandes et al., "Bitmap Filter", 2017).
+    """
+    words = [
+        F.expr(f"bit_xor(if(pmod(member >> 6, {_SIGNATURE_WORDS}) = {word}, shiftleft(1L, int(member & 63)), 0))")
+        for word in range(_SIGNATURE_WORDS)
+    ]
+    sets = scratch_table(
+        members.groupBy("item")
+        .agg(F.count("*").alias("size"), F.array(*words).alias("signature"))
+        .where(F.col("size") >= min_size)
     )
+    counted = skew_join(members, members.groupBy("member").count(), "member")
+    ranked = with_numbers(counted, "rank", ["count", "member"], ["item"])
+    return skew_join(ranked.where(F.col("count") > 1), sets, "item")
+
+
+def _rare_members(ranked: DataFrame, least_overlap: Column, side: str) -> DataFrame:
+    """Each set's members but for the commonest ``least_overlap - 1``, which stay ``unseen``."""
+    rare = ranked.withColumn("unseen", least_overlap - 1).where(F.col("rank") <= F.col("size") - F.col("unseen"))
+    return rare.select("member", *[F.col(name).alias(f"{side}_{name}") for name in ("item", "size", "signature", "unseen")])

@@ -1,4 +1,4 @@
-"""Products to offer each customer next, by item-to-item collaborative filtering."""
+"""Products to offer each customer next, from association rules between products."""
 
 from __future__ import annotations
 
@@ -17,34 +17,33 @@ from cartloom.learning.order_features import as_of
 from cartloom.sources.scratch import checkpoint
 from cartloom.sources.shop import Shop
 
-_MIN_SHARED_ORDERS = 2
+_MIN_SHARED_ORDERS = 3
 _PRIOR_ORDERS = 10
 
 
-def recommend_products(shop: Shop, cutoff: date, places: int = 10, n_companions: int = 30) -> DataFrame:
+def recommend_products(shop: Shop, cutoff: date, places: int = 10, min_confidence: float = 0.02) -> DataFrame:
     """(email, position, product_id, score): for every customer before the cut-off, products that are new to them.
 
-    This is a nearest-neighbour model (Deshpande and Karypis, 2004): everything that a customer bought votes for its
-    closest companions, so customers are never scored against the whole catalog. Lists that stay short are completed
-    with best sellers, at score 0.
+    Everything that a customer bought votes for all of its companions, with the confidence of the rule that links them.
+    A product's confidences add up to less than the size of its average basket, so few reach ``min_confidence`` and no
+    customer is scored against the whole catalog. Lists that stay short are completed with best sellers, at score 0.
     """
     past = as_of(shop, cutoff)
     bought = checkpoint(purchases(past))
     votes = (
-        skew_join(bought, _companions(past, n_companions), "product_id")
+        skew_join(bought, _companions(past, min_confidence), "product_id")
         .groupBy("email", F.col("companion_id").alias("product_id"))
         .agg(F.round(F.sum("confidence"), 9).alias("score"))
         .join(bought, ["email", "product_id"], "left_anti")
     )
-    learnt = checkpoint(_leaders(votes, "email", places, F.desc("score"), "product_id"))
+    learnt = checkpoint(_leaders(votes, places, F.desc("score"), "product_id"))
     offers = union_all([learnt, _best_sellers_for_short_lists(learnt, bought, shop.products, places)])
-    return _leaders(offers, "email", places, F.desc("score"), "sales_rank", "product_id").select(
-        "email", "position", "product_id", "score"
-    )
+    ranked = _leaders(offers, places, F.desc("score"), "sales_rank", "product_id")
+    return ranked.select("email", "position", "product_id", "score")
 
 
-def _companions(shop: Shop, n_companions: int) -> DataFrame:
-    """(product_id, companion_id, confidence): the products most likely to be in an order that holds the first."""
+def _companions(shop: Shop, min_confidence: float) -> DataFrame:
+    """(product_id, companion_id, confidence): the products likely to be in an order that holds the first."""
     rows = baskets(shop)
     frequencies = rows.groupBy(F.col("item").alias("node")).count()
     confidences = skew_join(both_directions(frequent_pairs(rows, _MIN_SHARED_ORDERS)), frequencies, "node").select(
@@ -52,7 +51,7 @@ def _companions(shop: Shop, n_companions: int) -> DataFrame:
         F.col("neighbour").alias("companion_id"),
         (F.col("n_baskets") / (F.col("count") + _PRIOR_ORDERS)).alias("confidence"),
     )
-    return _leaders(confidences, "product_id", n_companions, F.desc("confidence"), "companion_id").drop("position")
+    return confidences.where(F.col("confidence") >= min_confidence)
 
 
 def _best_sellers_for_short_lists(learnt: DataFrame, bought: DataFrame, products: DataFrame, places: int) -> DataFrame:
@@ -69,7 +68,7 @@ def _best_sellers_for_short_lists(learnt: DataFrame, bought: DataFrame, products
     )
 
 
-def _leaders(rows: DataFrame, group: str, places: int, *order: Column | str) -> DataFrame:
-    """Each group's first rows, with their ``position``. Spark trims every task's rows to these before it shuffles."""
-    position = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+def _leaders(rows: DataFrame, places: int, *order: Column | str) -> DataFrame:
+    """Each customer's first rows and their ``position``. Spark trims each task's rows to these before it shuffles."""
+    position = F.row_number().over(Window.partitionBy("email").orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= places)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartloom.analytics import affinity, audits, customers, fulfilment, payments, sales, searches, wallets
+from cartloom.analytics import affinity, audits, customers, fulfilment, payments, sales, searches, setbacks, wallets
 from cartloom.sources.shop import Source, open_shop
 
 
@@ -98,6 +98,11 @@ def courier_monthly_earnings(spark: SparkSession, source: Source) -> DataFrame:
     return payments.courier_monthly_earnings(open_shop(spark, source))
 
 
+def orders_ready_for_pickup(spark: SparkSession, source: Source) -> DataFrame:
+    """Queue up the paid orders that a courier can pick up now, longest waiting first."""
+    return fulfilment.orders_ready_for_pickup(open_shop(spark, source))
+
+
 def courier_peak_load(spark: SparkSession, source: Source) -> DataFrame:
     """Find the most orders that each courier carried at once, and when."""
     return fulfilment.courier_peak_load(open_shop(spark, source))
@@ -123,6 +128,21 @@ def command_rejections_daily(spark: SparkSession, source: Source) -> DataFrame:
     return fulfilment.command_rejections_daily(open_shop(spark, source))
 
 
+def order_request_recovery(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure, per kind of error, how often a rejected customer gets an order through within a day."""
+    return setbacks.order_request_recovery(open_shop(spark, source))
+
+
+def declined_payments(spark: SparkSession, source: Source) -> DataFrame:
+    """List the orders whose payment was declined for lack of funds, and whether they were paid later."""
+    return setbacks.declined_payments(open_shop(spark, source))
+
+
+def stranded_catalog_products(spark: SparkSession, source: Source) -> DataFrame:
+    """List the sound lines of rejected uploads whose product never reached the catalog."""
+    return setbacks.stranded_catalog_products(open_shop(spark, source))
+
+
 def search_log_results(spark: SparkSession, source: Source) -> DataFrame:
     """Run every logged search against the catalog and count what it finds."""
     return searches.search_log_results(open_shop(spark, source))

@@ -28,6 +28,6 @@ def statement(name: str, *more_folders: Path) -> str:
     return f"WITH {definitions}\nSELECT * FROM {name}"
 
 
-def names() -> list[str]:
+def names(*more_folders: Path) -> list[str]:
     """The names of all files, shared ones included."""
-    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+    return sorted(path.stem for folder in (*more_folders, _FOLDER) for path in folder.glob("*.sql"))

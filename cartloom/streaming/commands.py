@@ -85,9 +85,11 @@ def stream_settlements(spark: SparkSession, source: Source, feeds: Feeds, target
     shop, store = open_shop(spark, source, verify=True), Store(spark, target)
 
     def step(batch: DataFrame, commit: Commit) -> None:
-        progress = track_orders(batch, shop, commit).progress
-        undeliverable = progress.where(F.col("pick_up.wallet") == NO_COURIER)
-        entries = lifecycle.new_payouts(progress).select("order_id", "courier_address", "owner_wei", "courier_wei")
+        tracked = track_orders(batch, shop, commit)
+        entries = lifecycle.new_payouts(tracked.progress).drop("settled_at", "amount_wei")
+        if "settlements" in store:
+            entries = entries.join(store.read("settlements", tracked.orders), entries.columns, "left_anti")
+        undeliverable = tracked.progress.where(F.col("pick_up.wallet") == NO_COURIER)
         commit.upsert("settlements", entries, ["order_id"], retract=undeliverable)
 
     feeds.follow("settlements", feeds.read(spark, "order_commands"), store, step)

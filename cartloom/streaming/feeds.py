@@ -55,31 +55,33 @@ class Feeds:
 
         The batch's number is committed with its writes. If a stop makes Spark deliver the batch again, it is skipped.
         """
+        if store.notes.get("stream", name) != name:
+            raise ValueError(f"{store.folder} holds the state of {store.notes['stream']}; {name} needs its own target")
         is_adaptive = store.spark.conf.get(_ADAPTIVE)
-        last_batch = f"{name}.last_batch"
 
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
             # Spark turns adaptive execution off for stateful streams, but the steps need it to split hot keys.
             with _setting(batch.sparkSession, _ADAPTIVE, is_adaptive):
                 # Even a skipped batch is read through, since that is what saves the stream's state.
                 rows = checkpoint(batch)
-                if batch_id > store.notes.get(last_batch, -1) and (batch_id == 0 or not rows.isEmpty()):
+                if batch_id > store.notes.get("last_batch", -1) and (batch_id == 0 or not rows.isEmpty()):
                     with store.commit() as commit:
                         step(rows, commit)
-                        commit.notes[last_batch] = batch_id
+                        commit.notes.update(stream=name, last_batch=batch_id)
 
         writer = stream.writeStream.foreachBatch(commit_batch).outputMode("update")
         if self.interval is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval // timedelta(milliseconds=1)} milliseconds")
-        query = writer.option("checkpointLocation", f"{store.folder}/_checkpoints/{name}").start()
+        query = writer.option("checkpointLocation", f"{store.folder}/_checkpoint").start()
         query.awaitTermination()
 
-        ignored = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-        if ignored:
+        states = [state for batch in query.recentProgress for state in batch.stateOperators]
+        if ignored := sum(state.numRowsDroppedByWatermark for state in states):
             logger.warning("%s ignored %d rows that were more than %s late", name, ignored, self.max_lateness)
-        if last_batch not in store.notes:
+        if "last_batch" not in store.notes:
+            # A feed without any file still leaves readers its tables, empty.
             with store.commit() as commit:
                 step(no_rows(store.spark, stream.schema), commit)
 

@@ -23,7 +23,7 @@ def rows_of(result: Rows) -> list[tuple]:
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
-        result = result.to_pylist()
+        result = zip(*map(_values, result.columns), strict=True)
     return sorted(map(_plain, result), key=_sort_key)
 
 
@@ -49,6 +49,13 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     assert_same_rows(result, expected)
 
 
+def _values(column: pa.ChunkedArray) -> list:
+    if not pa.types.is_timestamp(column.type):
+        return column.to_pylist()
+    # Arrow would look the time zone up anew for every value.
+    return [moment and moment.replace(tzinfo=UTC) for moment in column.cast(pa.timestamp("us")).to_pylist()]
+
+
 def _plain(value: Any) -> Any:
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))

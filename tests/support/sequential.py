@@ -60,6 +60,7 @@ class SequentialShop:
             for name, schema in SCHEMAS.items()
         }
         self.imported: list[tuple] = []
+        self.rejected_uploads: dict[int, list[list[str]]] = {}
         self.created_seqs: dict[int, int] = {}
 
     def rows(self, name: str) -> list[tuple]:
@@ -110,7 +111,10 @@ class SequentialShop:
             absent = "Field file is missing." if upload.content is None else None
             _, error = next(self._line_faults(records, taken), (None, absent))
             verdicts.append((upload.upload_id, len(records), error))
-            for line_no, (listed, name, price) in enumerate([] if error else records):
+            if error:
+                self.rejected_uploads[upload.upload_id] = records
+                continue
+            for line_no, (listed, name, price) in enumerate(records):
                 product_id += 1
                 taken.add(name.lower())
                 self._insert("products", product_id, name, price_of(price))

@@ -1,5 +1,6 @@
 """The bulk jobs decide as a shop would that takes one request at a time, and can be stopped and run again."""
 
+from collections import defaultdict
 from decimal import Decimal
 from itertools import product as combinations_of
 from pathlib import Path
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cartloom.operators import changes, lifecycle
-from cartloom.plans import accounts, catalog, commands, orders, reports, snapshots, sql
+from cartloom.plans import accounts, analyses, catalog, commands, orders, reports, snapshots, sql
 from cartloom.schemas import KEYS, SCHEMAS, STORED_TABLES
 from cartloom.sources.shop import open_shop
 from cartloom.sources.store import Store
@@ -28,7 +29,7 @@ from tests.support.rows import (
     sign_up,
     wallet,
 )
-from tests.support.sequential import SequentialShop
+from tests.support.sequential import SequentialShop, price_of
 
 
 def test_catalog_line_errors(spark, awkward, awkward_source):
@@ -47,6 +48,19 @@ def test_new_categories_and_links(spark, awkward, awkward_source):
     assert_same_rows(catalog.catalog_category_links(spark, awkward_source), new_links)
 
 
+def test_stranded_catalog_products(spark, awkward, awkward_source):
+    faulty = {row[:2] for row in SequentialShop(awkward).line_errors()}
+    model, attempts = SequentialShop(awkward).run_all(), defaultdict(list)
+    for upload_id, records in model.rejected_uploads.items():
+        for line_no, fields in enumerate(records):
+            if (upload_id, line_no) not in faulty:
+                listed, name, price = fields
+                attempts[name.lower()].append((upload_id, line_no, listed.split("|"), name, price_of(price)))
+    missing = attempts.keys() - {name.lower() for _, name, _ in model.rows("products")}
+    expected = [(*attempts[name][-1], len(attempts[name])) for name in missing]
+    assert_same_rows(analyses.stranded_catalog_products(spark, awkward_source), expected)
+
+
 def test_importing_twice_adds_nothing(spark, awkward, awkward_source, tmp_path):
     model = SequentialShop(awkward)
     rejected = [verdict for verdict in model.run_uploads() if verdict[2]]

@@ -1,6 +1,7 @@
 """The distributed building blocks against brute force, with groups small enough to be split."""
 
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import combinations, pairwise
 from random import Random
 
@@ -186,18 +187,25 @@ def test_page_rank_equals_the_dense_iteration(spark, contents, slices_of):
     assert_same_rows(found, zip(items, scores.tolist(), strict=True))
 
 
-def test_similar_items_are_found_at_the_threshold(spark):
-    # Pairs that share 3 of 10 members, one of which is in every set: the hardest case.
-    sets = {}
-    for pair in range(200):
-        shared = ["everyone", f"{pair} first", f"{pair} second"]
-        sets[2 * pair] = shared + [f"{pair} left {number}" for number in range(3)]
-        sets[2 * pair + 1] = shared + [f"{pair} right {number}" for number in range(4)]
-    sets[998] = sets[999] = ["everyone", "too", "few", "members"]
-    rows = frame(spark, [(item, member) for item, members in sets.items() for member in members], "item bigint, member string")
-    found = set(rows_of(similarity.similar_items(rows, 5, 0.3)))
-    assert found <= {(2 * pair, 2 * pair + 1, 0.3) for pair in range(200)}
-    assert len(found) >= 194
+def member_rows(spark, sets):
+    return frame(spark, [(item, str(member)) for item, members in enumerate(sets) for member in members], "item bigint, member string")
+
+
+def test_similar_items_equal_trying_every_pair(spark, contents):
+    large_enough = [(item, members) for item, members in enumerate(contents) if len(members) >= 3]
+    pairs = [(a, b, len(left & right) / len(left | right)) for (a, left), (b, right) in combinations(large_enough, 2)]
+    found = similarity.similar_items(member_rows(spark, contents), 3, Fraction(3, 10))
+    assert_same_rows(found, [pair for pair in pairs if pair[2] >= 0.3])
+
+
+def test_members_of_every_set_do_not_make_every_pair_a_candidate(spark):
+    # Neighbouring sets share exactly 3 of 10 members, two of which are in all 30,000 sets.
+    sets = [
+        ["reseller", "tester", f"pair {item // 2}", *(f"own {item} {number}" for number in range(3 + item % 2))]
+        for item in range(30_000)
+    ]
+    found = similarity.similar_items(member_rows(spark, sets), 5, Fraction(3, 10))
+    assert_same_rows(found, [(item, item + 1, 0.3) for item in range(0, 30_000, 2)])
 
 
 def test_wildcard_join_equals_trying_every_pair(spark):

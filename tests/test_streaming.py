@@ -1,5 +1,7 @@
 """Streams reach the batch result through late rows, repeats, restarts and crashes."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
@@ -135,6 +137,20 @@ def test_a_feed_without_files_gives_an_empty_result(spark, source, feeds, target
     assert orders.stream_order_intake(spark, source, feeds, target).isEmpty()
 
 
+def test_a_polling_stream_publishes_while_it_runs(spark, feeds, target):
+    deliver(feeds.folder, "search_requests", [search(1, 0, "lamp")])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(searches.stream_search_sessions, spark, replace(feeds, interval=timedelta(seconds=1)), target)
+        while not (job.done() or "search_sessions" in Store(spark, target)):
+            time.sleep(0.2)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        query.stop()
+    assert job.result().count() == 1
+    with pytest.raises(ValueError, match="its own target"):
+        feeds.follow("another", feeds.read(spark, "search_requests"), Store(spark, target), print)
+
+
 @pytest.mark.parametrize(("owner", "last_step"), [(Commit, "write_all"), (Store, "_publish")])
 def test_demand_is_counted_once_across_a_crash(spark, source, feeds, target, monkeypatch, owner, last_step):
     first = request(1, 59, (1, 2), (2, 1))
