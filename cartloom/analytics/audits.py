@@ -47,12 +47,13 @@ def escrow_reconciliation(shop: Shop) -> DataFrame:
     """(order_id, problem) for each way in which a stored order and its escrow disagree."""
     status, state = F.col("status"), F.col("state")
     has_both = status.isNotNull() & state.isNotNull()
+    has_courier = F.lower("courier_address") != NO_COURIER
     amount_gap = F.abs(F.col("amount_wei") - to_wei(F.col("total")))
     problems = {
         "no_escrow": state.isNull(),
         "no_order": status.isNull(),
         "state_mismatch": has_both & ~status.eqNullSafe(translate(state, _STATUS_IN_STATE)),
-        "courier_mismatch": has_both & ((F.lower("courier_address") == NO_COURIER) == state.isin(IN_DELIVERY, DELIVERED)),
+        "courier_mismatch": has_both & (has_courier != state.isin(IN_DELIVERY, DELIVERED)),
         "amount_mismatch": amount_gap > to_wei(F.lit(ROUNDING_ALLOWANCE)),
     }
     found = F.explode(F.array(*[F.when(is_present, problem) for problem, is_present in problems.items()]))

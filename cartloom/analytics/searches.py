@@ -111,7 +111,8 @@ def search_conversion(shop: Shop, within: timedelta = timedelta(minutes=60)) ->
 
 def search_spelling_suggestions(shop: Shop) -> DataFrame:
     """For one-word searches that no product name contains, the nearest catalog word within two edits, if any."""
-    terms = checkpoint(_count_per_term(named_searches(shop.search_requests).where(F.col("term").rlike(r"\A[a-z]{4,}\z"))))
+    one_word_searches = named_searches(shop.search_requests).where(F.col("term").rlike(r"\A[a-z]{4,}\z"))
+    terms = checkpoint(_count_per_term(one_word_searches))
     name = F.lower("name")
     # A term made of letters can only occur within a run of letters, and there are far fewer runs than names.
     letter_runs = shop.products.select(F.explode(F.regexp_extract_all(name, F.lit("[a-z]{4,}"), 0)).alias("text"))

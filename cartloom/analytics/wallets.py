@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartloom.distributed.graphs import connected_components, nearest_sources
 from cartloom.distributed.joins import skew_join
-from cartloom.operators.lifecycle import check_commands
+from cartloom.operators.lifecycle import checked_log
 from cartloom.sources.scratch import checkpoint
 from cartloom.sources.shop import Shop
 from cartloom.terms import DELIVER
@@ -43,7 +43,7 @@ def customer_wallet_clusters(shop: Shop) -> DataFrame:
 
 def suspect_wallets(shop: Shop, min_orders: int = 5) -> DataFrame:
     """The wallets that tried to confirm the delivery of at least ``min_orders`` orders of other people."""
-    attempts = check_commands(shop.order_commands.where(F.col("action") == DELIVER), shop)
+    attempts = checked_log(shop.replace(order_commands=shop.order_commands.where(F.col("action") == DELIVER)))
     return (
         attempts.where(F.col("error").isNull() & F.col("actor").isNotNull() & ~F.col("is_customer"))
         .groupBy(F.col("actor").alias("wallet"))

@@ -27,7 +27,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = vars(_parser().parse_args(arguments))
     name, result_folder, n_shown = options.pop("job"), options.pop("save"), options.pop("show")
     if "feeds" in options:
-        options["feeds"] = Feeds(*[options.pop(key) for key in ("feeds", "files_per_batch", "interval", "max_lateness")])
+        options["feeds"] = Feeds(*map(options.pop, ("feeds", "files_per_batch", "interval", "max_lateness")))
     spark = spark or build_session(f"cartloom {name}")
     result = JOBS[name](spark, **options)
     if result_folder is not None:

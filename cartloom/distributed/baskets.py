@@ -119,7 +119,7 @@ def neighbour_counts(rows: DataFrame) -> DataFrame:
         .where(F.col("basket") != F.col("home.basket"))
         .select("item", "home", "basket", F.pmod(F.xxhash64("item"), n_tiles).alias("tile"))
     )
-    copy_per_tile = bit_sets.select("basket", "word", "bits", F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("tile"))
+    copy_per_tile = bit_sets.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
     met_elsewhere = (
         spread(visits, "basket", "tile")
         .join(copy_per_tile, ["basket", "tile"])

@@ -57,7 +57,7 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """(node, distance, source) for every text node that a row of ``sources`` (node) reaches; the lowest source wins ties.
+    """(node, distance, source) for every text node that the ``sources`` (node) reach. The lowest source wins ties.
 
     A search by joins takes one job per step, which is slow on long, thin chains. So components small enough for one
     task are each searched in memory, and only the larger ones step by step.

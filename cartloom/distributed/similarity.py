@@ -85,4 +85,5 @@ def _rarest_first(members: DataFrame, min_size: int) -> DataFrame:
 def _rare_members(ranked: DataFrame, least_overlap: Column, side: str) -> DataFrame:
     """Each set's members but for the commonest ``least_overlap - 1``, which stay ``unseen``."""
     rare = ranked.withColumn("unseen", least_overlap - 1).where(F.col("rank") <= F.col("size") - F.col("unseen"))
-    return rare.select("member", *[F.col(name).alias(f"{side}_{name}") for name in ("item", "size", "signature", "unseen")])
+    about_the_set = [F.col(name).alias(f"{side}_{name}") for name in ("item", "size", "signature", "unseen")]
+    return rare.select("member", *about_the_set)

@@ -59,7 +59,8 @@ def _best_sellers_for_short_lists(learnt: DataFrame, bought: DataFrame, products
     buyers = products.join(bought.groupBy("product_id").count(), "product_id", "left").select("product_id", "count")
     ranking = with_numbers(buyers, "sales_rank", [-or_zero("count"), "product_id"])
     short = checkpoint(skew_join(bought, learnt.where(F.col("position") == places), "email", "left_anti"))
-    top_ranks = short.select("email").distinct().withColumn("sales_rank", F.explode(F.sequence(F.lit(1), F.lit(places))))
+    first_places = F.explode(F.sequence(F.lit(1), F.lit(places)))
+    top_ranks = short.select("email").distinct().withColumn("sales_rank", first_places)
     spare_ranks = with_numbers(short, "sales_rank", ["product_id"], ["email"], first=places + 1).drop("product_id")
     return (
         skew_join(top_ranks.unionByName(spare_ranks), ranking, "sales_rank")

@@ -33,43 +33,49 @@ from cartloom.terms import (
     UNPAID,
 )
 
+# The commands of a group that are accepted, by the escrow state in which the group finds the order.
+_STEPS_FROM = {
+    UNPAID: ("first_pay", "pick_up_after_pay", "deliver_after_both"),
+    PAID: ("first_pick_up", "deliver_after_pick_up"),
+    IN_DELIVERY: ("first_deliver",),
+}
+_FIRST_STEPS = [step for steps in _STEPS_FROM.values() for step in steps]
 
-def check_commands(commands: DataFrame, shop: Shop) -> DataFrame:
-    """One row per distinct command, with its order's stored status and escrow, and the checks that ignore both.
 
-    ``error`` covers the action, the role and the order id. ``address_error``, about a pick-up's courier, is kept
-    apart because a check of the order's status ranks between the two.
-    """
-    action, is_pick_up = F.col("action"), F.col("action") == PICK_UP
-    is_authorized = F.coalesce(F.array_contains("caller_roles", translate(action, COMMAND_ROLES)), F.lit(False))
-    distinct = commands.select(
+def decode_commands(commands: DataFrame) -> DataFrame:
+    """Each logged command with what its body and roles say. It needs no other row, so it also applies to a stream."""
+    is_pick_up, address = F.col("action") == PICK_UP, member("document", "address")
+    has_role = F.array_contains("caller_roles", translate(F.col("action"), COMMAND_ROLES))
+    return with_document(commands).select(
         "seq",
         "ts",
         "action",
-        "body",
-        is_authorized.alias("is_authorized"),
+        F.coalesce(has_role, F.lit(False)).alias("is_authorized"),
+        member("document", "id").isNotNull().alias("has_id"),
+        order_id_of("document").alias("order_id"),
+        F.when(is_pick_up, wallet_of(address)).alias("new_courier"),
+        F.when(is_pick_up, wallet_error(address, messages.COURIER_ADDRESS_MISSING)).alias("address_error"),
         F.lower("actor_address").alias("actor"),
         "balance_wei",
         "fee_wei",
-    ).distinct()
-    address = member("document", "address")
-    decoded = with_document(distinct).withColumns(
-        {
-            "has_id": member("document", "id").isNotNull(),
-            "order_id": order_id_of("document"),
-            "new_courier": F.when(is_pick_up, wallet_of(address)),
-            "address_error": F.when(is_pick_up, wallet_error(address, messages.COURIER_ADDRESS_MISSING)),
-        }
     )
+
+
+def check_commands(decoded: DataFrame, shop: Shop) -> DataFrame:
+    """One row per distinct command, with its order's stored status and escrow, and the checks that ignore both.
+
+    ``error`` covers the action, the role and the order id. ``address_error``, about a pick-up's courier, is kept
+    apart because a check of the order's status ranks between the two.
+    """
     error = first_match(
-        (~action.isin(*COMMAND_ROLES), messages.UNKNOWN_ACTION),
+        (~F.col("action").isin(*COMMAND_ROLES), messages.UNKNOWN_ACTION),
         (~F.col("is_authorized"), messages.UNAUTHORIZED),
         (~F.col("has_id"), messages.ORDER_ID_MISSING),
         (F.col("state").isNull(), messages.INVALID_ORDER_ID),
     )
     lacks_funds = F.col("balance_wei") < F.col("amount_wei") + or_zero("fee_wei")
     stored = shop.shop_orders.select("order_id", "status").join(shop.escrows, "order_id")
-    return skew_join(decoded, stored, "order_id", "left").select(
+    return skew_join(decoded.distinct(), stored, "order_id", "left").select(
         "seq",
         "ts",
         "action",
@@ -90,7 +96,7 @@ def check_commands(commands: DataFrame, shop: Shop) -> DataFrame:
 
 def checked_log(shop: Shop) -> DataFrame:
     """The shop's whole command log, checked and kept for several readers."""
-    return checkpoint(check_commands(shop.order_commands, shop))
+    return checkpoint(check_commands(decode_commands(shop.order_commands), shop))
 
 
 def order_progress(checked: DataFrame) -> DataFrame:
@@ -155,15 +161,6 @@ def _could_be_accepted() -> Column:
     )
 
 
-# The commands of a group that are accepted, by the escrow state in which the group finds the order.
-_STEPS_FROM = {
-    UNPAID: ("first_pay", "pick_up_after_pay", "deliver_after_both"),
-    PAID: ("first_pick_up", "deliver_after_pick_up"),
-    IN_DELIVERY: ("first_deliver",),
-}
-_FIRST_STEPS = [step for steps in _STEPS_FROM.values() for step in steps]
-
-
 def _with_first_steps(contenders: DataFrame, *group_by: str) -> DataFrame:
     group = Window.partitionBy(*group_by)
 

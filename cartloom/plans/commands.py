@@ -18,7 +18,8 @@ _MILESTONES = {PAY: "paid_at", PICK_UP: "picked_at", DELIVER: "delivered_at"}
 def command_checks(spark: SparkSession, source: Source) -> DataFrame:
     """Check each command's role, order id and courier address, whatever state its order is in."""
     shop = open_shop(spark, source)
-    return lifecycle.check_commands(shop.order_commands, shop).select("seq", "order_id", "error", "address_error")
+    checked = lifecycle.check_commands(lifecycle.decode_commands(shop.order_commands), shop)
+    return checked.select("seq", "order_id", "error", "address_error")
 
 
 def replay_order_commands(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -32,11 +33,8 @@ def apply_order_commands(spark: SparkSession, source: Source, target: str | None
     shop, store = open_shop(spark, source, verify=True), Store(spark, target)
     with store.commit() as commit:
         steps.apply_order_commands(shop.order_commands, shop, commit)
-    milestones = (
-        store.read("accepted_commands")
-        .groupBy("order_id")
-        .agg(*[F.max(F.when(F.col("action") == action, F.col("ts"))).alias(name) for action, name in _MILESTONES.items()])
-    )
+    times = [F.max(F.when(F.col("action") == action, F.col("ts"))).alias(name) for action, name in _MILESTONES.items()]
+    milestones = store.read("accepted_commands").groupBy("order_id").agg(*times)
     states = lifecycle.order_states(shop.updated_by(store)).select("order_id", "status", "state", "courier_address")
     return states.join(milestones, "order_id", "left")
 

@@ -1,6 +1,7 @@
 -- uses: order_steps
 SELECT order_id,
-       CASE WHEN delivered_at IS NOT NULL THEN 'COMPLETE' WHEN picked_at IS NOT NULL THEN 'PENDING' ELSE o.status END AS status,
+       CASE WHEN delivered_at IS NOT NULL THEN 'COMPLETE' WHEN picked_at IS NOT NULL THEN 'PENDING'
+            ELSE o.status END AS status,
        CASE WHEN delivered_at IS NOT NULL THEN 'Delivered' WHEN picked_at IS NOT NULL THEN 'InDelivery'
             WHEN paid_at IS NOT NULL THEN 'Paid' ELSE e.state END AS state,
        coalesce(courier, e.courier_address) AS courier_address,

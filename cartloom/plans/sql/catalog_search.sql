@@ -6,6 +6,7 @@ WITH matches AS (
 )
 SELECT (SELECT coalesce(list(category_name ORDER BY category_name), [])
         FROM (SELECT DISTINCT category_id, category_name FROM matches)) AS categories,
-       (SELECT coalesce(list({categories: p.categories, id: product_id, name: name, price: price} ORDER BY product_id), [])
+       (SELECT coalesce(list({categories: p.categories, id: product_id, name: name, price: price}
+                             ORDER BY product_id), [])
         FROM product_category_lists p
         WHERE product_id IN (SELECT product_id FROM matches)) AS products

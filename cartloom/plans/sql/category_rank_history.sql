@@ -15,5 +15,6 @@ WITH months AS (
     SELECT *, row_number() OVER (PARTITION BY month ORDER BY units DESC, name, category_id) AS position FROM standings
 )
 SELECT month, category_id, units::BIGINT AS delivered_count, position,
-       coalesce(lag(position) OVER (PARTITION BY category_id ORDER BY month), stored_position) - position AS places_gained
+       coalesce(lag(position) OVER (PARTITION BY category_id ORDER BY month), stored_position)
+           - position AS places_gained
 FROM ranked

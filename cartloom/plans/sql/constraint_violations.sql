@@ -16,7 +16,8 @@ WITH rows AS (
            greatest(length(status), length(email)), []
     FROM shop_orders
     UNION ALL
-    SELECT 'order_items', order_id || ':' || product_id, order_id || ':' || product_id || unit_price || quantity IS NULL, 0,
+    SELECT 'order_items', order_id || ':' || product_id,
+           order_id || ':' || product_id || unit_price || quantity IS NULL, 0,
            [if(product_id IN (SELECT product_id FROM products), NULL, 'missing_product'),
             if(order_id IN (SELECT order_id FROM shop_orders), NULL, 'missing_order')]
     FROM order_items

@@ -4,7 +4,8 @@ WITH orders AS (
     FROM shop_orders
 ), grid AS (
     SELECT first_month, count(DISTINCT customer) AS cohort_size,
-           unnest(generate_series(0, date_diff('month', first_month, (SELECT max(month) FROM orders))))::INTEGER AS months_since
+           unnest(generate_series(0, date_diff('month', first_month, (SELECT max(month) FROM orders))))::INTEGER
+               AS months_since
     FROM orders
     GROUP BY first_month
 )

@@ -1,5 +1,6 @@
 WITH RECURSIVE uses AS (
-    SELECT DISTINCT lower(email) AS email, lower(customer_address) AS wallet FROM shop_orders JOIN escrows USING (order_id)
+    SELECT DISTINCT lower(email) AS email, lower(customer_address) AS wallet
+    FROM shop_orders JOIN escrows USING (order_id)
 ), connected AS (
     SELECT DISTINCT lower(email) AS email, lower(email) AS other FROM shop_orders
     UNION

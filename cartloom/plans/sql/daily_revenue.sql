@@ -8,5 +8,6 @@ WITH days AS (
     FROM days LEFT JOIN shop_orders ON day = timezone('UTC', created_at)::DATE
     GROUP BY day
 )
-SELECT *, sum(revenue) OVER (ORDER BY day ROWS 6 PRECEDING) AS revenue_7d, sum(revenue) OVER (ORDER BY day) AS revenue_to_date
+SELECT *, sum(revenue) OVER (ORDER BY day ROWS 6 PRECEDING) AS revenue_7d,
+       sum(revenue) OVER (ORDER BY day) AS revenue_to_date
 FROM per_day

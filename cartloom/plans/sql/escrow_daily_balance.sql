@@ -1,6 +1,7 @@
 -- uses: accepted_commands
 WITH days AS (
-    SELECT unnest(generate_series(timezone('UTC', min(ts))::DATE, timezone('UTC', max(ts))::DATE, INTERVAL 1 DAY))::DATE AS day
+    SELECT unnest(generate_series(timezone('UTC', min(ts))::DATE,
+                                  timezone('UTC', max(ts))::DATE, INTERVAL 1 DAY))::DATE AS day
     FROM order_commands
 ), flows AS (
     SELECT day, sum(if(action = 'pay', wei, 0)) AS paid_in, sum(if(action = 'deliver', wei, 0)) AS paid_out

@@ -1,7 +1,8 @@
 -- uses: apply_order_commands
 WITH aged AS (
     SELECT order_id, created_at, total, coalesce(state, 'none') AS state,
-           timezone('UTC', greatest((SELECT max(created_at) FROM shop_orders), (SELECT max(ts) FROM order_commands)))::DATE
+           timezone('UTC', greatest((SELECT max(created_at) FROM shop_orders),
+                                    (SELECT max(ts) FROM order_commands)))::DATE
                - timezone('UTC', created_at)::DATE AS age
     FROM apply_order_commands a JOIN shop_orders USING (order_id)
     WHERE a.status <> 'COMPLETE'

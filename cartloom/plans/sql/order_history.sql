@@ -1,7 +1,8 @@
 -- uses: product_category_lists
 WITH nested AS (
     SELECT order_id,
-           list({categories: p.categories, name: name, price: unit_price, quantity: quantity} ORDER BY name, product_id) AS items
+           list({categories: p.categories, name: name, price: unit_price, quantity: quantity}
+                ORDER BY name, product_id) AS items
     FROM order_items JOIN product_category_lists p USING (product_id)
     GROUP BY order_id
 )

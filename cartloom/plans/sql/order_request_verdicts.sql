@@ -14,7 +14,8 @@ SELECT seq,
        CASE
            WHEN json_type(document, '$.requests') IS DISTINCT FROM 'ARRAY' THEN 'Field requests is missing.'
            WHEN fault IS NOT NULL THEN fault
-           WHEN json_type(document, '$.address') IS NULL OR (document ->> '$.address') = '' THEN 'Field address is missing.'
+           WHEN json_type(document, '$.address') IS NULL OR (document ->> '$.address') = ''
+               THEN 'Field address is missing.'
            WHEN json_type(document, '$.address') <> 'VARCHAR'
                 OR NOT regexp_full_match(document ->> '$.address', '(0[xX])?[0-9a-fA-F]{40}') THEN 'Invalid address.'
        END AS error

@@ -1,6 +1,7 @@
 -- uses: stored_lines
 WITH marked AS (
-    SELECT *, unit_price IS DISTINCT FROM lag(unit_price) OVER (PARTITION BY product_id ORDER BY created_at, order_id) AS opens
+    SELECT *, unit_price IS DISTINCT FROM lag(unit_price)
+           OVER (PARTITION BY product_id ORDER BY created_at, order_id) AS opens
     FROM stored_lines
 ), numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY product_id ORDER BY created_at, order_id) AS period FROM marked

@@ -4,7 +4,8 @@ WITH revenues AS (
     FROM products LEFT JOIN stored_lines USING (product_id)
     GROUP BY product_id
 ), ranked AS (
-    SELECT *, row_number() OVER best AS position, sum(revenue) OVER best AS cumulative_revenue, sum(revenue) OVER () AS whole
+    SELECT *, row_number() OVER best AS position, sum(revenue) OVER best AS cumulative_revenue,
+           sum(revenue) OVER () AS whole
     FROM revenues
     WINDOW best AS (ORDER BY revenue DESC, product_id)
 )

@@ -1,7 +1,8 @@
 -- uses: command_checks, sound_commands, order_steps
 WITH arrivals AS (
     SELECT *,
-           CASE WHEN delivered_seq < seq THEN 'COMPLETE' WHEN picked_seq < seq THEN 'PENDING' ELSE status END AS status_then,
+           CASE WHEN delivered_seq < seq THEN 'COMPLETE' WHEN picked_seq < seq THEN 'PENDING'
+                ELSE status END AS status_then,
            CASE WHEN delivered_seq < seq THEN 'Delivered' WHEN picked_seq < seq THEN 'InDelivery'
                 WHEN paid_seq < seq THEN 'Paid' ELSE state END AS state_then,
            if(picked_seq < seq, courier, courier_address) AS courier_then

@@ -41,9 +41,15 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(partial, final):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
-    def make_temporary_child(self, label: str) -> str:
-        """Create a uniquely named subfolder that is removed when the application ends, and return its path."""
-        child = f"{self.path}/{label}-{uuid4().hex}"
-        self._files.mkdirs(self._to_path(child))
-        self._files.deleteOnExit(self._to_path(child))
-        return child
+
+class TemporaryFolder(Folder):
+    """A uniquely named folder that this run creates inside another, and removes at the latest when it ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid4().hex}")
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def discard(self) -> None:
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)

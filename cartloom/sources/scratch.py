@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartloom.sources.folders import Folder
+from cartloom.sources.folders import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _checkpoints: WeakSet[DataFrame] = WeakSet()
+_scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,8 +33,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).make_temporary_child(label)
+    """A new, empty shared folder that lasts as long as the application, or the enclosing ``short_lived_scratch``."""
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    if scope := _scope.get(None):
+        scope.callback(folder.discard)
+    return folder.path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Discard the scratch folders made inside the block when it ends, so that an endless stream doesn't hoard them."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -74,6 +74,14 @@ class Store:
         """The folders that hold a table's files, for tools that read them directly."""
         return [f"{self.folder}/{part}" for part in self.tables[name].parts]
 
+    def superseded_paths(self) -> list[str]:
+        """The table folders that this version doesn't use, for a retention policy to act on."""
+        in_use = {"/".join(part.split("/")[:2]) for table in self.tables.values() for part in table.parts}
+        found = [
+            f"{name}/{part}" for name in self.tables for part in Folder(self.spark, f"{self.folder}/{name}").names()
+        ]
+        return [f"{self.folder}/{part}" for part in found if part not in in_use]
+
     def read(self, name: str, keys: KeySet | None = None, where: Column | None = None) -> DataFrame:
         """A table's current rows, optionally only those that have one of the ``keys`` and meet ``where``.
 

@@ -35,9 +35,14 @@ class TrackedBatch:
     progress: DataFrame
 
 
+def command_feed(spark: SparkSession, feeds: Feeds) -> DataFrame:
+    """The stream of decoded commands that ``track_orders`` takes its batches from."""
+    return lifecycle.decode_commands(feeds.read(spark, "order_commands"))
+
+
 def track_orders(batch: DataFrame, shop: Shop, commit: Commit, also: DataFrame | None = None) -> TrackedBatch:
-    """Replay the orders that a batch of commands names, or ``also`` lists, and remember what may still matter."""
-    named = with_document(batch).select(order_id_of("document").alias("order_id"))
+    """Replay the orders that decoded commands name, or ``also`` lists, and remember what may still matter."""
+    named = batch.select("order_id")
     orders = KeySet(named if also is None else named.unionByName(also))
     their_shop = shop.replace(shop_orders=orders.pick(shop.shop_orders), escrows=orders.pick(shop.escrows))
     checked = checkpoint(lifecycle.check_commands(batch, their_shop))
@@ -60,7 +65,7 @@ def stream_command_outcomes(spark: SparkSession, source: Source, feeds: Feeds, t
         commit.upsert("command_outcomes", verdicts.select("seq", "order_id", "error"), ["seq"])
         commit.append("checked_commands", tracked.checked.where(F.col("error").isNull()))
 
-    feeds.follow("command_outcomes", feeds.read(spark, "order_commands"), store, step)
+    feeds.follow("command_outcomes", command_feed(spark, feeds), store, step)
     return store.read("command_outcomes")
 
 
@@ -76,7 +81,7 @@ def stream_order_states(spark: SparkSession, source: Source, feeds: Feeds, targe
         progress = track_orders(batch, shop, commit).progress
         commit.upsert("order_states", progress.select(columns), ["order_id"])
 
-    feeds.follow("order_states", feeds.read(spark, "order_commands"), store, step)
+    feeds.follow("order_states", command_feed(spark, feeds), store, step)
     return store.read("order_states")
 
 
@@ -92,7 +97,7 @@ def stream_settlements(spark: SparkSession, source: Source, feeds: Feeds, target
         undeliverable = tracked.progress.where(F.col("pick_up.wallet") == NO_COURIER)
         commit.upsert("settlements", entries, ["order_id"], retract=undeliverable)
 
-    feeds.follow("settlements", feeds.read(spark, "order_commands"), store, step)
+    feeds.follow("settlements", command_feed(spark, feeds), store, step)
     return store.read("settlements")
 
 
@@ -126,7 +131,7 @@ def stream_overdue_pickups(
         alerted = store.read("overdue_pickups", tracked.orders) if "overdue_pickups" in store else None
         commit.upsert("overdue_pickups", alerts, ["order_id"], retract=alerted)
 
-    feeds.follow("overdue_pickups", feeds.read(spark, "order_commands"), store, step)
+    feeds.follow("overdue_pickups", command_feed(spark, feeds), store, step)
     return store.read("overdue_pickups")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartloom.distributed.joins import union_all
 from cartloom.schemas import REQUEST_LOGS
-from cartloom.sources.scratch import checkpoint
+from cartloom.sources.scratch import checkpoint, short_lived_scratch
 from cartloom.sources.store import Commit, Store, no_rows
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -40,10 +40,6 @@ class Feeds:
         reader = spark.readStream.schema(REQUEST_LOGS[log]).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(f"{self.folder}/{log}")
 
-    def read_together(self, spark: SparkSession, *logs: str) -> DataFrame:
-        """Several logs as one stream, so that one commit covers them all. ``rows_of`` takes a batch apart again."""
-        return union_all(self.read(spark, log).withColumn("log", F.lit(log)) for log in logs)
-
     def read_with_watermark(self, spark: SparkSession, log: str) -> DataFrame:
         if self.max_lateness is None:
             return self.read(spark, log)
@@ -61,7 +57,7 @@ class Feeds:
 
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
             # Spark turns adaptive execution off for stateful streams, but the steps need it to split hot keys.
-            with _setting(batch.sparkSession, _ADAPTIVE, is_adaptive):
+            with _setting(batch.sparkSession, _ADAPTIVE, is_adaptive), short_lived_scratch():
                 # Even a skipped batch is read through, since that is what saves the stream's state.
                 rows = checkpoint(batch)
                 if batch_id > store.notes.get("last_batch", -1) and (batch_id == 0 or not rows.isEmpty()):
@@ -86,9 +82,13 @@ class Feeds:
                 step(no_rows(store.spark, stream.schema), commit)
 
 
-def rows_of(batch: DataFrame, log: str) -> DataFrame:
-    """One log's rows in a micro-batch of ``Feeds.read_together``."""
-    return batch.where(F.col("log") == log).select(REQUEST_LOGS[log].names)
+def together(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, so that one commit covers them all. ``rows_of`` takes a batch apart again."""
+    return union_all(stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
+
+
+def rows_of(batch: DataFrame, name: str) -> DataFrame:
+    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
 
 
 @contextmanager

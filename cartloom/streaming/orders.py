@@ -11,14 +11,14 @@ from cartloom.distributed.joins import skew_join, union_all
 from cartloom.distributed.key_sets import KeySet
 from cartloom.functions.dates import period_start
 from cartloom.functions.money import line_amount, to_wei, wei_text
-from cartloom.operators import intake, lifecycle, reports
+from cartloom.operators import intake, reports
 from cartloom.operators.search import category_id_lists
 from cartloom.plans import steps
 from cartloom.sources.scratch import checkpoint, scratch_table
 from cartloom.sources.shop import Source, open_shop
 from cartloom.sources.store import Commit, Store
-from cartloom.streaming.commands import track_orders
-from cartloom.streaming.feeds import Feeds, rows_of
+from cartloom.streaming.commands import command_feed, track_orders
+from cartloom.streaming.feeds import Feeds, rows_of, together
 
 
 def stream_order_intake(spark: SparkSession, source: Source, feeds: Feeds, target: str | None = None) -> DataFrame:
@@ -81,8 +81,8 @@ def stream_product_statistics(
     steps.seed_product_statistics(shop, store)
 
     def step(batch: DataFrame, commit: Commit) -> None:
-        tracked = track_orders(rows_of(batch, "order_commands"), shop, commit)
-        requests = store.unseen(rows_of(batch, "order_requests"), "seq", "counted_requests")
+        tracked = track_orders(rows_of(batch, "commands"), shop, commit)
+        requests = store.unseen(rows_of(batch, "requests"), "seq", "counted_requests")
         decided, _ = _decide(requests, shop.products)
         requested = (
             intake.accepted_entries(decided)
@@ -94,7 +94,8 @@ def stream_product_statistics(
         commit.add("product_totals", reports.units_by_name(differences, shop.products), ["name"])
         commit.append("counted_requests", requests.select("seq").distinct())
 
-    feeds.follow("product_statistics", feeds.read_together(spark, "order_commands", "order_requests"), store, step)
+    both = together(commands=command_feed(spark, feeds), requests=feeds.read(spark, "order_requests"))
+    feeds.follow("product_statistics", both, store, step)
     return store.read("product_totals")
 
 

@@ -17,7 +17,7 @@ from cartloom.functions.dates import micros
 from cartloom.session import prepare
 from cartloom.sources.scratch import checkpoint
 from cartloom.sources.store import Commit, Store
-from cartloom.streaming.feeds import Feeds, rows_of
+from cartloom.streaming.feeds import Feeds, rows_of, together
 
 
 def stream_search_sessions(
@@ -39,7 +39,8 @@ def stream_search_sessions(
             spans = spans.unionByName(nearby)
         merged = checkpoint(visits.merge_spans(spans, gap))
         during = F.col("ts").between(*_time_range(merged, "started_at", "ended_at"))
-        counted = checkpoint(visits.with_term_counts(merged, store.with_earlier(fresh, "searches", emails, during), gap))
+        searches = store.with_earlier(fresh, "searches", emails, during)
+        counted = checkpoint(visits.with_term_counts(merged, searches, gap))
         commit.upsert("search_sessions", counted, ["email", "started_at", "ended_at"], retract=nearby)
 
     feeds.follow("search_sessions", feeds.read(spark, "search_requests"), store, step)
@@ -53,8 +54,8 @@ def stream_search_attribution(
     store, within = Store(prepare(spark), target), timedelta(minutes=within_minutes)
 
     def step(batch: DataFrame, commit: Commit) -> None:
-        fresh = _new_searches(rows_of(batch, "search_requests"), commit)
-        requests = rows_of(batch, "order_requests").select("seq", "ts", F.lower("email").alias("email"))
+        fresh = _new_searches(rows_of(batch, "searches"), commit)
+        requests = rows_of(batch, "requests")
         emails = KeySet(fresh.select("email").union(requests.select("email")))
         may_follow = F.col("ts").between(*_time_range(fresh, "ts", "ts", after=within))
         affected = checkpoint(store.with_earlier(requests, "search_attribution", emails, may_follow).distinct())
@@ -62,7 +63,9 @@ def stream_search_attribution(
         searches = store.with_earlier(fresh, "searches", emails, may_lead)
         commit.upsert("search_attribution", visits.attribute_orders(affected, searches, within), ["seq"])
 
-    feeds.follow("search_attribution", feeds.read_together(spark, "order_requests", "search_requests"), store, step)
+    order_feed = feeds.read(spark, "order_requests").select("seq", "ts", F.lower("email").alias("email"))
+    both = together(requests=order_feed, searches=feeds.read(spark, "search_requests"))
+    feeds.follow("search_attribution", both, store, step)
     return store.read("search_attribution").drop("ts", "email")
 
 
@@ -78,5 +81,6 @@ def _time_range(
     rows: DataFrame, start: str, end: str, before: timedelta = timedelta(), after: timedelta = timedelta()
 ) -> tuple[Column, Column]:
     """The time that the rows span, widened on either side, as literals that a scan can skip files by."""
-    first, last = rows.agg(F.unix_micros(F.min(start)) - micros(before), F.unix_micros(F.max(end)) + micros(after)).first()
+    bounds = rows.agg(F.unix_micros(F.min(start)) - micros(before), F.unix_micros(F.max(end)) + micros(after))
+    first, last = bounds.first()
     return F.timestamp_micros(F.lit(first).cast("bigint")), F.timestamp_micros(F.lit(last).cast("bigint"))

@@ -14,8 +14,10 @@ from random import Random
 from tests.support.rows import NOBODY, PASSWORD, at, order_body, wallet
 
 _WORDS = ["Lamp", "lamp", "Oak", "Book", "Hook", "Kettle", "Kettles", "Desk", "50%", "a_b", "in\\out", '12"', "é", "🌿"]
-_CATEGORIES = ["Home", "HOME", "Home", "Lighting", "Bedding", "Aisle 2", "Aisle 10", "Ｚ", "🎁", "100%", "new_in", "Idle "]
-_TERMS = [None, "", " ", "%", "_", "LAMP", "o_k", "k%e", "50\\%", "a\\_b", "in\\", "in\\\\out", "\\desk", "🌿", ".*", "É"]
+_CATEGORIES = ["Home", "HOME", "Home", "Lighting", "Bedding", "Aisle 2", "Aisle 10"]
+_CATEGORIES += ["Ｚ", "🎁", "100%", "new_in", "Idle "]
+_TERMS = [None, "", " ", "%", "_", "LAMP", "o_k", "k%e"]
+_TERMS += ["50\\%", "a\\_b", "in\\", "in\\\\out", "\\desk", "🌿", ".*", "É"]
 _TYPOS = ["lampp", "ketle", "kettlesss", "boook", "dsek", "zzzzz", "ettl", "hok"]
 _STATES = [("CREATED", "Created")] * 9 + [("CREATED", "Paid"), ("PENDING", "InDelivery")] * 2
 _STATES += [("COMPLETE", "Delivered")] * 6
@@ -62,7 +64,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     for key in order_ids:
         status, state = _STATES[0] if key == 1 else rarely(_CONTRADICTIONS, random.choice(_STATES))
         basket = {hot(product_ids[:30] + product_ids[-2:]) for _ in range(rarely([0, 60], random.randint(1, 6)))}
-        lines = [(key, member, Decimal(random.choice(["2.50", "2.50", "3.99"])), random.randint(0, 4)) for member in basket]
+        lines = [
+            (key, member, Decimal(random.choice(["2.50", "2.50", "3.99"])), random.randint(0, 4)) for member in basket
+        ]
         total = sum(price * quantity for *_, price, quantity in lines) + rarely([Decimal("0.10"), Decimal("0.11")], 0)
         created = rarely([at(hours=random.randint(0, 30))], at(days=random.randint(-150, 0), seconds=-0.5), 0.4)
         email = hot(emails)
@@ -71,7 +75,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         amount = rarely([7, 10**29], int(total * 620_000_000_000_000))
         items += lines
         orders += rarely([[]], [(key, created, Decimal(total), status, any_case(email))], 0.03 * (key > 1))
-        held = (key, state, any_case(customers[key]), rarely([NOBODY, wallet(53)], usual_courier, 0.1 * (key > 1)), amount)
+        held = (
+            key, state, any_case(customers[key]), rarely([NOBODY, wallet(53)], usual_courier, 0.1 * (key > 1)), amount
+        )
         escrows += rarely([[]], [held], 0.03 * (key > 1))
 
     accounts = [(3 * key + 1, any_case(email), "Ann", "Lee", rarely([9], 2)) for key, email in enumerate(emails[:20])]
@@ -106,7 +112,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
     def upload() -> tuple:
         def line() -> str:
-            listed = "|".join(any_case(random.choice([*_CATEGORIES, "Novel", "Rare"])) for _ in range(random.randint(1, 3)))
+            listed = "|".join(
+                any_case(random.choice([*_CATEGORIES, "Novel", "Rare"])) for _ in range(random.randint(1, 3))
+            )
             name = any_case(rarely([names[1]], f'New, "thing" {random.randint(0, 90)}', 0.02)).replace('"', '""')
             return rarely(_BAD_LINES, f'{listed},"{name}",{random.choice(_PRICES)}', 0.08)
 
@@ -115,7 +123,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         return (rarely([None, "", "\n"], text),)
 
     def search() -> tuple:
-        return (any_case(hot(emails)), random.choice(_TERMS + _TYPOS), rarely(["home", "ING", "0\\%", "e_i"], None, 0.5))
+        return (
+            any_case(hot(emails)), random.choice(_TERMS + _TYPOS), rarely(["home", "ING", "0\\%", "e_i"], None, 0.5)
+        )
 
     seconds = [timedelta(seconds=pause) for pause in (0, 0, 1, 60, 60.001, 300, 1800)]
     return {

@@ -66,7 +66,9 @@ def command(
     """A command from the right role. ``party`` is the courier of a pick-up, and the caller otherwise."""
     address = wallet(party) if isinstance(party, int) else party
     if action == "pick_up":
-        return logged(seq, action, ["courier"], json.dumps({"id": order_id, "address": address}), None, None, None, **time)
+        return logged(
+            seq, action, ["courier"], json.dumps({"id": order_id, "address": address}), None, None, None, **time
+        )
     return logged(seq, action, ["customer"], json.dumps({"id": order_id}), address, balance, None, **time)
 
 

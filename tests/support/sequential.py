@@ -158,7 +158,9 @@ class SequentialShop:
                     total += prices[product_id] * quantity
                     self._insert("order_items", order_id, product_id, prices[product_id], quantity)
                 self._insert("shop_orders", order_id, request.ts, total, "CREATED", request.email)
-                self._insert("escrows", order_id, "Created", _wallet(body["address"]), NOBODY, int(total * 100) * 62 * 10**11)
+                self._insert(
+                    "escrows", order_id, "Created", _wallet(body["address"]), NOBODY, int(total * 100) * 62 * 10**11
+                )
         return verdicts
 
     @staticmethod
@@ -194,7 +196,9 @@ class SequentialShop:
             body = json_object(command.body)
             order_id = body["id"] if _is_count(body.get("id")) else None
             order, escrow = orders.get(order_id), escrows.get(order_id)
-            error = next((fault for holds, fault in self._command_checks(command, body, order, escrow) if not holds), None)
+            error = next(
+                (fault for holds, fault in self._command_checks(command, body, order, escrow) if not holds), None
+            )
             verdicts.append((command.seq, order_id, error))
             if error is None and command.action == "pay":
                 escrow.state = "Paid"
@@ -214,7 +218,9 @@ class SequentialShop:
         local_part, domain, *_ = f"{request.email}@".split("@")
         if not local_part or "." not in domain[1:-2]:
             yield "Invalid email."
-        if not (8 <= len(request.password) <= 256 and {"Ll", "Lu", "Nd"} <= set(map(unicodedata.category, request.password))):
+        if not (
+            8 <= len(request.password) <= 256 and {"Ll", "Lu", "Nd"} <= set(map(unicodedata.category, request.password))
+        ):
             yield "Invalid password."
         if is_held:
             yield "Email already exists."
@@ -232,7 +238,9 @@ class SequentialShop:
                 verdicts.append((request.seq, None, error))
             else:
                 user_id, role_id = user_id + 1, 2 if request.action == "register_customer" else 3
-                holders[email] = [self._insert("accounts", user_id, request.email, request.forename, request.surname, role_id)]
+                holders[email] = [
+                    self._insert("accounts", user_id, request.email, request.forename, request.surname, role_id)
+                ]
                 self.created_seqs[user_id] = request.seq
                 verdicts.append((request.seq, user_id, None))
         self._tables["accounts"] = [account for accounts in holders.values() for account in accounts]

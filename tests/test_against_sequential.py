@@ -112,7 +112,9 @@ def test_a_batch_close_stopped_after_each_stage_publishes_the_same_snapshot(
 
     # The change feed closes the batch once more, which must find nothing left to apply.
     feed = snapshots.shop_change_feed(spark, awkward_source, tmp_path)
-    assert_same_rows(feed, [change for name in STORED_TABLES for change in differences(name, awkward[name], expected[name])])
+    assert_same_rows(
+        feed, [change for name in STORED_TABLES for change in differences(name, awkward[name], expected[name])]
+    )
     old, store = open_shop(spark, awkward_source), Store(spark, tmp_path)
     for name in STORED_TABLES:
         assert_same_rows(changes.apply_changes(old[name], store.read(f"{name}_changes"), KEYS[name]), expected[name])
@@ -156,7 +158,9 @@ def test_a_second_run_pays_nobody_twice(spark, awkward_source, tmp_path):
     assert_matches_sql(ledger, sql.statement("settlement_ledger"), awkward_source)
 
 
-def test_refreshing_the_report_as_the_log_grows_counts_nothing_twice(spark, awkward, awkward_source, make_source, tmp_path):
+def test_refreshing_the_report_as_the_log_grows_counts_nothing_twice(
+    spark, awkward, awkward_source, make_source, tmp_path
+):
     first_half = make_source(**awkward | {"order_commands": awkward["order_commands"][:500]})
     for source in (first_half, awkward_source, awkward_source):
         changed = reports.refresh_product_statistics(spark, source, tmp_path)
@@ -166,10 +170,15 @@ def test_refreshing_the_report_as_the_log_grows_counts_nothing_twice(spark, awkw
 
 
 def test_one_month_of_order_lines_is_replaced_alone(spark, make_source, tmp_path):
-    tables = {"products": [product(1)], "shop_orders": [order(1, when=at(seconds=-1)), order(2), order(3, when=at(days=30))]}
-    orders.order_lines_table(spark, make_source(**tables, order_items=[item(1, 1), item(2, 1), item(3, 1), item(3, 9), item(9, 1)]), tmp_path)
+    tables = {
+        "products": [product(1)], "shop_orders": [order(1, when=at(seconds=-1)), order(2), order(3, when=at(days=30))]
+    }
+    items = [item(1, 1), item(2, 1), item(3, 1), item(3, 9), item(9, 1)]
+    orders.order_lines_table(spark, make_source(**tables, order_items=items), tmp_path)
     before = Store(spark, tmp_path)
-    assert_same_rows(before.read("rejected_order_items").select("order_id", "reason"), [(3, "missing_product"), (9, "missing_order")])
+    assert_same_rows(
+        before.read("rejected_order_items").select("order_id", "reason"), [(3, "missing_product"), (9, "missing_order")]
+    )
 
     changed = make_source(**tables, order_items=[item(1, 1, 5), item(2, 1, 5)])
     orders.order_lines_table(spark, changed, tmp_path, month="2024-09")

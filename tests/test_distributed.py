@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartloom.distributed import baskets, claims, graphs, ordering, similarity, text_joins
 from cartloom.distributed.joins import skew_join
 from cartloom.distributed.key_sets import KeySet
+from cartloom.distributed.page_rank import page_rank
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import frame
 from tests.support.sequential import fits
@@ -22,12 +23,15 @@ def test_a_hot_key_is_split_even_against_an_aggregated_lookup(spark, configure):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     rows = spark.range(60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")))
-    joined = skew_join(rows, rows.groupBy("key").count(), "key", "left").agg(F.count("*"), F.max(F.col("id") + F.col("count")))
+    counted = skew_join(rows, rows.groupBy("key").count(), "key", "left")
+    joined = counted.agg(F.count("*"), F.max(F.col("id") + F.col("count")))
     assert joined.collect()[0] == (60_000, 100_000)
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("keys", [[], [None], [-(2**63), -5, 0, 1, 1, None, *(3**power for power in range(39)), 2**63 - 1]])
+@pytest.mark.parametrize(
+    "keys", [[], [None], [-(2**63), -5, 0, 1, 1, None, *(3**power for power in range(39)), 2**63 - 1]]
+)
 def test_a_key_set_picks_exactly_its_rows(spark, keys):
     table = [(key,) for key in {*keys, *range(-9, 99)} - {None}]
     picked = KeySet(frame(spark, [(key,) for key in keys], "id bigint")).pick(frame(spark, table, "id bigint"))
@@ -39,7 +43,12 @@ def test_preceding_aggregates_do_not_depend_on_the_slices(spark, slices_of, slic
     slices_of(slice_size)
     random = Random(0)
     rows = [
-        (random.choice(["hot", "hot", "é", str(place % 20)]), random.choice("aB🌿"), place, random.choice([None, None, place - 99]))
+        (
+            random.choice(["hot", "hot", "é", str(place % 20)]),
+            random.choice("aB🌿"),
+            place,
+            random.choice([None, None, place - 99]),
+        )
         for place in range(400)
     ]
     found = ordering.with_preceding(
@@ -60,7 +69,9 @@ def test_preceding_aggregates_do_not_depend_on_the_slices(spark, slices_of, slic
 
 def test_slices_are_even_when_keys_cluster_and_tie(spark, slices_of):
     slices_of(1000)
-    rows = spark.range(30_000).withColumn("value", F.when(F.col("id") % 3 == 0, 0).otherwise(F.pow("id", 4).cast("bigint")))
+    rows = spark.range(30_000).withColumn(
+        "value", F.when(F.col("id") % 3 == 0, 0).otherwise(F.pow("id", 4).cast("bigint"))
+    )
     sliced, is_cut = ordering.with_slice(rows, ["value", "id"])
     assert is_cut
     assert max(size for _, size in rows_of(sliced.groupBy(ordering.SLICE).count())) < 2500
@@ -89,7 +100,9 @@ def test_claims_across_slices_are_settled_in_turn(spark, slices_of):
     rows = {(claimant, str(random.randrange(150))) for claimant in range(90) for _ in range(2)}
     # Claimants with more items than a slice holds.
     rows |= {(claimant, f"bulk {number}") for claimant in (30, 60, 61) for number in range(100)}
-    assert_same_rows(claims.losing_claimants(frame(spark, sorted(rows), "claimant bigint, item string")), greedy_losers(rows))
+    assert_same_rows(
+        claims.losing_claimants(frame(spark, sorted(rows), "claimant bigint, item string")), greedy_losers(rows)
+    )
 
 
 def tangled_graph(chain_length):
@@ -138,7 +151,9 @@ def contents():
 
 
 def basket_rows(spark, contents):
-    return frame(spark, [(key, item) for key, items in enumerate(contents) for item in items], "basket bigint, item bigint")
+    return frame(
+        spark, [(key, item) for key, items in enumerate(contents) for item in items], "basket bigint, item bigint"
+    )
 
 
 def pair_counts(contents):
@@ -183,12 +198,16 @@ def test_page_rank_equals_the_dense_iteration(spark, contents, slices_of):
     scores = np.full(len(items), 1 / len(items))
     for _ in range(3):
         scores = 0.15 / len(items) + 0.85 * (scores / weights.sum(axis=1)) @ weights
-    found = baskets.page_rank(frame(spark, [(item,) for item in items], "item bigint"), basket_rows(spark, contents), 3, 0.85)
+    found = page_rank(frame(spark, [(item,) for item in items], "item bigint"), basket_rows(spark, contents), 3, 0.85)
     assert_same_rows(found, zip(items, scores.tolist(), strict=True))
 
 
 def member_rows(spark, sets):
-    return frame(spark, [(item, str(member)) for item, members in enumerate(sets) for member in members], "item bigint, member string")
+    return frame(
+        spark,
+        [(item, str(member)) for item, members in enumerate(sets) for member in members],
+        "item bigint, member string",
+    )
 
 
 def test_similar_items_equal_trying_every_pair(spark, contents):
@@ -213,9 +232,12 @@ def test_wildcard_join_equals_trying_every_pair(spark):
     texts = {"".join(random.choices("ab%🌿", [5, 5, 1, 1], k=random.randint(0, 14))) for _ in range(150)}
     terms = {"".join(random.choices("ab%_\\🌿", [9, 9, 1, 1, 1, 1], k=random.randint(0, 10))) for _ in range(400)}
     found = text_joins.wildcard_join(
-        frame(spark, [(term,) for term in terms], "term string"), frame(spark, [(text,) for text in texts], "text string")
+        frame(spark, [(term,) for term in terms], "term string"),
+        frame(spark, [(text,) for text in texts], "text string"),
+    )
+    assert_same_rows(
+        found.select("term", "text"), [(term, text) for term in terms for text in texts if fits(text, term)]
     )
-    assert_same_rows(found.select("term", "text"), [(term, text) for term in terms for text in texts if fits(text, term)])
 
 
 def test_wildcard_join_within_crowded_and_quiet_groups(spark):
@@ -224,7 +246,9 @@ def test_wildcard_join_within_crowded_and_quiet_groups(spark):
     found = text_joins.wildcard_join(
         frame(spark, terms, "visit string, term string"), frame(spark, texts, "visit string, text string"), on=["visit"]
     )
-    expected = [(group, term, text) for group, term in terms for other, text in texts if group == other and fits(text, term)]
+    expected = [
+        (group, term, text) for group, term in terms for other, text in texts if group == other and fits(text, term)
+    ]
     assert_same_rows(found.select("visit", "term", "text"), expected)
 
 

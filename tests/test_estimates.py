@@ -27,19 +27,24 @@ def test_category_buyers(spark, make_source):
     found = rows_of(estimates.approx_category_buyers(spark, make_source(**tables, order_items=items)))
     assert found == [(1, approx(CROWD, rel=0.03)), (2, 2), (3, 0)]
     repeats = [item(key, 1) for key in range(CROWD, CROWD + 900)]
-    assert rows_of(estimates.approx_category_buyers(spark, make_source(**tables, order_items=repeats + items[::-1]))) == found
+    reordered = make_source(**tables, order_items=repeats + items[::-1])
+    assert rows_of(estimates.approx_category_buyers(spark, reordered)) == found
 
 
 def test_rolling_customers(spark, make_source):
     customers = {0: range(CROWD), 1: range(CROWD - 5, CROWD + 5), 7: range(3), 45: range(1)}
     visits = [(day, customer) for day, keys in customers.items() for customer in keys]
-    orders = [order(key, email=f"{customer}@shop.test", when=at(days=day)) for key, (day, customer) in enumerate(visits)]
+    orders = [
+        order(key, email=f"{customer}@shop.test", when=at(days=day)) for key, (day, customer) in enumerate(visits)
+    ]
 
     def active(day, span):
         return approx(len({key for past in range(span) for key in customers.get(day - past, [])}), rel=0.03)
 
     found = rows_of(estimates.approx_rolling_customers(spark, make_source(shop_orders=orders)))
-    assert found == [(at().date() + timedelta(day), active(day, 1), active(day, 7), active(day, 30)) for day in range(46)]
+    assert found == [
+        (at().date() + timedelta(day), active(day, 1), active(day, 7), active(day, 30)) for day in range(46)
+    ]
 
 
 def test_order_value_quantiles(spark, make_source):

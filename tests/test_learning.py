@@ -36,7 +36,9 @@ def area_under_roc(labels, scores):
 def test_unpaid_orders(spark, source):
     scored = predictions.predict_unpaid_orders(spark, source).toPandas()
     window = "created_at >= '2024-05-01 00:00:00Z' AND created_at < '2024-08-01 00:00:00Z'"
-    labels = query(source, f"SELECT order_id, state = 'Created' FROM shop_orders JOIN escrows USING (order_id) WHERE {window}")
+    labels = query(
+        source, f"SELECT order_id, state = 'Created' FROM shop_orders JOIN escrows USING (order_id) WHERE {window}"
+    )
     assert sorted(zip(scored.order_id, scored.is_unpaid, strict=True)) == labels
     assert area_under_roc(scored.is_unpaid, scored.probability) >= 0.65
     assert scored.probability.mean() == approx(scored.is_unpaid.mean(), abs=0.04)
@@ -58,9 +60,12 @@ def test_delivery_hours(spark, source):
     scored = predictions.predict_delivery_hours(spark, source).toPandas()
     hours = "(epoch_us(delivered_at) - epoch_us(picked_at)) / 3600e6"
     ((median,),) = query(source, f"SELECT median({hours}) FROM steps WHERE delivered_at < '2024-12-01 00:00:00Z'")
-    actual = query(source, f"SELECT order_id, {hours} AS h FROM steps WHERE picked_at >= '2024-12-01 00:00:00Z' AND h NOTNULL")
+    actual = query(
+        source, f"SELECT order_id, {hours} AS h FROM steps WHERE picked_at >= '2024-12-01 00:00:00Z' AND h NOTNULL"
+    )
     assert_same_rows(zip(scored.order_id, scored.actual_hours, strict=True), actual)
-    assert (scored.predicted_hours - scored.actual_hours).abs().mean() <= 0.8 * (median - scored.actual_hours).abs().mean()
+    naive_error = (median - scored.actual_hours).abs().mean()
+    assert (scored.predicted_hours - scored.actual_hours).abs().mean() <= 0.8 * naive_error
 
 
 def test_category_suggestions(spark, source):
@@ -70,12 +75,15 @@ def test_category_suggestions(spark, source):
     held_out = [(key, category) for key, is_uncategorised, category in suggestions if not is_uncategorised]
     assert {key for key, _ in held_out} == {key for key, _ in links if key % 5 == 0}
     assert all(category is not None for *_, category in suggestions)
-    assert np.mean([pair in links for pair in held_out]) >= 0.4 + np.mean([(key, commonest) in links for key, _ in held_out])
+    naive_accuracy = np.mean([(key, commonest) in links for key, _ in held_out])
+    assert np.mean([pair in links for pair in held_out]) >= 0.4 + naive_accuracy
 
 
 def test_demand_forecast(spark, source):
     week = "date_trunc('week', timezone('UTC', created_at))::DATE"
-    weekly = query(source, f"SELECT category_id, {week}, sum(quantity)::INT FROM lines JOIN links USING (product_id) GROUP BY ALL")
+    weekly = query(
+        source, f"SELECT category_id, {week}, sum(quantity)::INT FROM lines JOIN links USING (product_id) GROUP BY ALL"
+    )
     units = Counter({(category, week): count for category, week, count in weekly})
     error = naive_error = 0
     for category, week, actual, forecast in rows_of(predictions.forecast_category_demand(spark, source)):
@@ -87,7 +95,9 @@ def test_demand_forecast(spark, source):
 
 def test_recommendations_beat_the_best_sellers(spark, source):
     earlier, later, offers = defaultdict(set), defaultdict(set), defaultdict(list)
-    for email, key, is_early in query(source, "SELECT lower(email), product_id, created_at < '2024-10-01 00:00:00Z' FROM lines"):
+    for email, key, is_early in query(
+        source, "SELECT lower(email), product_id, created_at < '2024-10-01 00:00:00Z' FROM lines"
+    ):
         (earlier if is_early else later)[email].add(key)
     for email, position, key, score in rows_of(predictions.recommend_products(spark, source)):
         offers[email].append((position, key, score))
@@ -111,13 +121,17 @@ def test_recommendations_end_only_when_the_products_run_out(spark, make_source):
         order_items=[*(item(1, key) for key in range(1, 13)), item(2, 14), item(2, 99), item(3, 13)],
     )
     offers = predictions.recommend_products(spark, source).drop("score")
-    expected = [("most@shop.test", 1, 14), ("most@shop.test", 2, 13), *(("one@shop.test", key, key) for key in range(1, 11))]
+    expected = [
+        ("most@shop.test", 1, 14), ("most@shop.test", 2, 13), *(("one@shop.test", key, key) for key in range(1, 11))
+    ]
     assert_same_rows(offers, expected)
 
 
 def test_segments_are_tighter_than_spend_quintiles(spark, source):
     customers = predictions.customer_segments(spark, source).toPandas()
-    customers = customers.merge(run_sql(sql.statement("customer_value_scores"), source).to_pandas(), validate="1:1", how="outer")
+    customers = customers.merge(
+        run_sql(sql.statement("customer_value_scores"), source).to_pandas(), validate="1:1", how="outer"
+    )
     assert not customers.isna().any(axis=None)
     points = np.log1p(customers[["recency_days", "n_orders", "spend"]].astype(float))
     points = (points - points.mean()) / points.std(ddof=0)
@@ -135,7 +149,9 @@ def test_segments_are_tighter_than_spend_quintiles(spark, source):
 @pytest.mark.parametrize("n_kinds", [1, 5])
 def test_few_kinds_of_customer_each_get_a_segment(spark, make_source, n_kinds):
     totals = ["-1.00"] * 40 + ["5.00", "5.01", "5.02", "9000.00"][: n_kinds - 1]
-    source = make_source(shop_orders=[order(key, email=f"{key}@shop.test", total=total) for key, total in enumerate(totals)])
+    source = make_source(
+        shop_orders=[order(key, email=f"{key}@shop.test", total=total) for key, total in enumerate(totals)]
+    )
     kinds = predictions.customer_segments(spark, source).select("spend", "segment").distinct()
     assert [segment for _, segment in rows_of(kinds)] == list(range(n_kinds))
 
@@ -158,14 +174,17 @@ def test_a_meddling_and_a_stuck_wallet_rank_first(spark, make_source):
 def test_held_out_data_changes_no_prediction(spark, sample_data):
     shop, cutoff, horizon = open_shop(spark, str(sample_data / "sf0.001")), date(2024, 10, 7), timedelta(days=60)
     is_later = F.col("order_id") > as_of(shop, cutoff).shop_orders.agg(F.max("order_id")).first()[0]
-    relabelled = shop.replace(escrows=shop.escrows.withColumn("state", F.when(is_later, "Paid").otherwise(F.col("state"))))
+    relabelled = shop.replace(
+        escrows=shop.escrows.withColumn("state", F.when(is_later, "Paid").otherwise(F.col("state")))
+    )
     unlinked = shop.replace(product_categories=shop.product_categories.where("product_id % 5 > 0"))
 
     def unpaid(data):
         return unpaid_orders.score(unpaid_orders.fit(data, cutoff), data, cutoff, cutoff + horizon).drop("is_unpaid")
 
     def repeats(data):
-        return repeat_purchases.score(repeat_purchases.fit(data, cutoff, horizon), data, cutoff, horizon).drop("ordered_again")
+        model = repeat_purchases.fit(data, cutoff, horizon)
+        return repeat_purchases.score(model, data, cutoff, horizon).drop("ordered_again")
 
     def forecast(data):
         return demand.forecast_category_demand(data, cutoff).drop("actual_units")

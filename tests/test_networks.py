@@ -50,7 +50,8 @@ def test_communities_are_found_despite_a_product_in_every_basket(spark, make_sou
 def test_suspects_reach_wallets_along_a_chain_of_customers(spark, make_source):
     # Customer n orders with wallets n and n + 1. Wallets 0, 12 and 77 meddle with five orders, wallet 5 with four.
     uses = [(f"{'Cc'[step]}{customer}@shop.test", customer + step) for customer in range(14) for step in (0, 1)]
-    attempts = [(suspect, key) for suspect in (0, 12, 77) for key in range(12, 17)] + [(5, key) for key in (1, 2, 3, 4, 4, 9, 99)]
+    attempts = [(suspect, key) for suspect in (0, 12, 77) for key in range(12, 17)]
+    attempts += [(5, key) for key in (1, 2, 3, 4, 4, 9, 99)]
     source = make_source(
         shop_orders=[order(key, email=email) for key, (email, _) in enumerate(uses)],
         escrows=[escrow(key, customer=number) for key, (_, number) in enumerate(uses)],

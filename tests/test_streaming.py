@@ -185,7 +185,9 @@ def test_uploads_meet_the_names_of_earlier_batches(spark, awkward, awkward_sourc
     rejected = [verdict for verdict in model.run_uploads() if verdict[2]]
     deliver(feeds.folder, "catalog_uploads", log[:30], log[20:])
     imported = catalog.stream_catalog_uploads(spark, awkward_source, feeds, target)
-    assert_same_rows(imported.select("product_id", "upload_id", "line_no", "name", "price", "categories"), model.imported)
+    assert_same_rows(
+        imported.select("product_id", "upload_id", "line_no", "name", "price", "categories"), model.imported
+    )
     assert_same_rows(Store(spark, target).read("rejected_uploads"), rejected)
 
 
