@@ -37,7 +37,11 @@ def purchases(shop: Shop) -> DataFrame:
 
 
 def bought_together(shop: Shop, min_orders: int = 3) -> DataFrame:
-    """Pairs of products found in at least ``min_orders`` orders, with confidence in both directions and lift."""
+    """Pairs of products found in at least ``min_orders`` orders, with confidence in both directions and lift.
+
+    ``confidence_ab`` is the share of a's orders that also hold b. ``lift`` is how many times more often the two meet
+    than they would by chance.
+    """
     rows = baskets(shop)
     n_baskets = float(rows.select("basket").distinct().count())
     frequencies = checkpoint(rows.groupBy("item").count())
@@ -67,7 +71,10 @@ def frequent_product_sets(shop: Shop, min_orders: int = 10, min_share: Fraction
 
 
 def product_centrality(shop: Shop, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Every product's PageRank and number of neighbours in the network of joint purchases."""
+    """Every product's PageRank and number of neighbours in the network of joint purchases.
+
+    Two products are linked by the number of orders that hold both. The scores add up to 1.
+    """
     rows = baskets(shop)
     scores = page_rank(shop.products.select(F.col("product_id").alias("item")), rows, iterations, damping)
     return scores.join(neighbour_counts(rows), "item", "left").select(
@@ -75,7 +82,7 @@ def product_centrality(shop: Shop, iterations: int = 20, damping: float = 0.85)
     )
 
 
-def product_communities(shop: Shop, min_orders: int = 2, min_lift: float = 2.0) -> DataFrame:
+def product_communities(shop: Shop, min_orders: int = 3, min_lift: float = 2.0) -> DataFrame:
     """(product_id, name, community_id, community_size) for every product; one without ties is a community of one.
 
     Only pairs that are bought together well beyond chance are tied, and more firmly the more their orders coincide.

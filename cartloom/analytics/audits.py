@@ -32,7 +32,10 @@ _STATUS_IN_STATE = {UNPAID: CREATED, PAID: CREATED, IN_DELIVERY: PENDING, DELIVE
 
 
 def order_total_audit(shop: Shop) -> DataFrame:
-    """Every order's total recomputed from its items, and whether the stored one is off by more than rounding."""
+    """Every order's total recomputed from its items, and whether the stored one is off by more than rounding.
+
+    ``difference`` is the stored total minus the items', which count whether or not their products are still stored.
+    """
     difference = money_sum(F.col("total") - F.col("item_total"))
     return with_totals(shop.shop_orders, shop.order_items, "order_id").select(
         "order_id",
@@ -44,7 +47,11 @@ def order_total_audit(shop: Shop) -> DataFrame:
 
 
 def escrow_reconciliation(shop: Shop) -> DataFrame:
-    """(order_id, problem) for each way in which a stored order and its escrow disagree."""
+    """(order_id, problem) for each way in which a stored order and its escrow disagree.
+
+    The two are kept by different systems and updated one after the other. So one may be missing, the status may not fit
+    the state, the courier may be set too early or not at all, or the amount may not be the total in wei.
+    """
     status, state = F.col("status"), F.col("state")
     has_both = status.isNotNull() & state.isNotNull()
     has_courier = F.lower("courier_address") != NO_COURIER
@@ -65,7 +72,11 @@ def escrow_reconciliation(shop: Shop) -> DataFrame:
 
 
 def double_submitted_orders(shop: Shop, within: timedelta = timedelta(seconds=60)) -> DataFrame:
-    """Requests that repeat their customer's previous one of the same body within a short time, chain by chain."""
+    """Requests that repeat their customer's previous one of the same body within a short time, chain by chain.
+
+    Each would become a duplicate order. ``original_seq`` is the request that began the chain, and ``repeat_no`` counts
+    from 1 after it. Copies of a log row are one request, not a repeat.
+    """
     # A digest stands in for the email and body, so that the bodies aren't shuffled.
     digest = F.sha2(F.concat(F.sha2(F.lower("email"), 256), "body"), 256)
     requests = checkpoint(
@@ -92,7 +103,11 @@ def double_submitted_orders(shop: Shop, within: timedelta = timedelta(seconds=60
 
 
 def log_delivery_audit(shop: Shop, late_after: timedelta = timedelta(minutes=10)) -> DataFrame:
-    """Per log and day, how many requests were repeated, late, or overtaken by a later request on their way."""
+    """Per log and day, how many requests were repeated, late, or overtaken by a later request on their way.
+
+    A request's delay is ``logged_at`` minus ``ts``. It is overtaken if one with a higher ``seq`` was logged before it.
+    The largest delay is a safe ``max_lateness`` for the streams.
+    """
     requests = (
         union_all(
             shop[name].select(F.lit(name).alias("log_name"), F.col(KEYS[name][0]).alias("seq"), "ts", "logged_at")

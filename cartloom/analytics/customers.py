@@ -50,7 +50,10 @@ def customer_value_scores(shop: Shop, levels: int = 5) -> DataFrame:
 
 
 def customer_cohort_retention(shop: Shop) -> DataFrame:
-    """For each month's new customers, how many order in every later month and what they spend."""
+    """For each month's new customers, how many order in every later month and what they spend.
+
+    A cohort has a row for every month up to the shop's latest, also where none of its customers ordered.
+    """
     active = (
         shop.shop_orders.groupBy(F.lower("email").alias("email"), utc_month("created_at").alias("month"))
         .agg(F.sum("total").alias("revenue"))
@@ -80,7 +83,11 @@ def customer_cohort_retention(shop: Shop) -> DataFrame:
 
 
 def orders_without_account(shop: Shop) -> DataFrame:
-    """Customers who have orders but, once the account requests are applied, no account."""
+    """Customers who have orders but, once the account requests are applied, no account.
+
+    Deleting an account leaves its orders, some of them unfinished. ``reason`` tells a ``deleted`` account from one that
+    was ``not_stored`` to begin with.
+    """
     sound_requests = checkpoint(check_requests(shop.account_requests).where(F.col("error").isNull()))
     kept, created = surviving_accounts(sound_requests, shop.accounts)
     still_held = holders(kept).select("email_key").union(created.select("email_key"))

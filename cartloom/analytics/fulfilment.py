@@ -48,7 +48,10 @@ def orders_ready_for_pickup(shop: Shop) -> DataFrame:
 
 
 def courier_peak_load(shop: Shop) -> DataFrame:
-    """The most orders that each courier carried at once, and the pick-up that first brought it there."""
+    """The most orders that each courier carried at once, and the pick-up that first brought it there.
+
+    The opening load is the escrows stored as under way. ``peak_at`` is null if the load never rises above it.
+    """
     steps = [
         F.struct(f"{action}.seq", f"{action}.ts", F.lit(change).alias("change"))
         for action, change in ((PICK_UP, 1), (DELIVER, -1))
@@ -100,7 +103,10 @@ def order_funnel_weekly(shop: Shop) -> DataFrame:
 
 
 def fulfilment_lead_times(shop: Shop) -> DataFrame:
-    """The exact median, ninth decile and maximum of each stage's duration, by the month of the order."""
+    """The exact median, ninth decile and maximum of each stage's duration, by the month of the order.
+
+    An order counts in a stage only if the log has both of its times. Percentiles are by nearest rank, in whole seconds.
+    """
     group = ["month", "stage"]
     spans = [
         F.struct(F.lit(stage).alias("stage"), F.floor(seconds_between(start, end)).alias("seconds"))
@@ -145,7 +151,10 @@ def open_order_ageing(shop: Shop) -> DataFrame:
 
 
 def command_rejections_daily(shop: Shop) -> DataFrame:
-    """Per day and action, the count and share of each outcome."""
+    """Per day and action, the count and share of each outcome.
+
+    An outcome is the message that a command was turned down with, or ``accepted``.
+    """
     # A day and action have no more rows here than there are messages.
     all_outcomes = F.sum("n_commands").over(Window.partitionBy("day", "action"))
     return (

@@ -21,7 +21,11 @@ UNKNOWN_WALLET = "unknown"
 
 
 def escrow_daily_balance(shop: Shop) -> DataFrame:
-    """Wei paid into, released from and held in escrow on every day of the command log."""
+    """Wei paid into, released from and held in escrow on every day of the command log.
+
+    Accepted payments pay in and accepted deliveries pay out. The balance opens with the escrows stored as paid or under
+    way.
+    """
     progress = checkpoint(replay_log(shop))
     opening = shop.escrows.where(F.col("state").isin(PAID, IN_DELIVERY)).agg(or_zero(F.sum("amount_wei"))).scalar()
     flows = union_all(
@@ -49,7 +53,11 @@ def escrow_daily_balance(shop: Shop) -> DataFrame:
 
 
 def wallet_net_flows(shop: Shop) -> DataFrame:
-    """A statement per wallet of what it paid, spent on fees and received."""
+    """A statement per wallet of what it paid, spent on fees and received.
+
+    A payment is charged to whoever sent it, who needn't be the order's customer, or to ``unknown``. A delivery credits
+    the courier, and the shop's share to ``owner``.
+    """
     progress = checkpoint(replay_log(shop))
     amount = F.col("amount_wei")
     payments = progress.where(F.col(PAY).isNotNull()).select(

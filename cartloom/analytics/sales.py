@@ -23,7 +23,10 @@ UNCATEGORISED = "NONE"
 
 
 def daily_revenue(shop: Shop) -> DataFrame:
-    """Orders and revenue for every day between the first order and the last, with a weekly and a running total."""
+    """Orders and revenue for every day between the first order and the last, with a weekly and a running total.
+
+    Revenue is the stored totals of orders in any status; ``completed_revenue`` is the part that has been delivered.
+    """
     per_day = shop.shop_orders.groupBy(utc_date("created_at").alias("day")).agg(
         F.count("*").alias("n_orders"),
         F.sum("total").alias("revenue"),
@@ -42,6 +45,9 @@ def daily_revenue(shop: Shop) -> DataFrame:
 def category_sales_rollup(shop: Shop) -> DataFrame:
     """Delivered units, revenue and orders by category and month, with subtotals under ``ALL``.
 
+    A category is its id in digits, or ``NONE`` for products without one. An item counts in full in each of its
+    product's distinct categories.
+
     Categories overlap, so their subtotal is counted from the items as one more category. An order has one month, so
     the months' subtotals are plain sums.
     """
@@ -77,7 +83,10 @@ def top_products_per_category(shop: Shop, places: int = 5) -> DataFrame:
 
 
 def product_revenue_classes(shop: Shop, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
-    """Every product's class: A or B while the better-selling products make up less than the given share, else C."""
+    """Every product's class: A or B while the better-selling products make up less than the given share, else C.
+
+    Products are placed by delivered revenue, then by id. Those without revenue are always C.
+    """
     revenues = checkpoint(
         shop.products.join(delivered_sales(shop), "product_id", "left").select(
             "product_id", money_sum("revenue").alias("revenue")
@@ -105,7 +114,10 @@ def product_revenue_classes(shop: Shop, a_percent: int = 80, b_percent: int = 95
 
 
 def unsold_products(shop: Shop, min_idle_days: int = 90) -> DataFrame:
-    """Products never ordered, or last ordered at least ``min_idle_days`` before the shop's latest order."""
+    """Products never ordered, or last ordered at least ``min_idle_days`` before the shop's latest order.
+
+    The product report leaves never-ordered products out; here they have no ``last_ordered_at`` and no ``idle_days``.
+    """
     today = shop.shop_orders.agg(utc_date(F.max("created_at"))).scalar()
     last_orders = ordered_items(shop).groupBy("product_id").agg(F.max("created_at").alias("last_ordered_at"))
     idle_days = F.datediff(today, utc_date("last_ordered_at"))
@@ -119,6 +131,9 @@ def unsold_products(shop: Shop, min_idle_days: int = 90) -> DataFrame:
 def product_price_history(shop: Shop) -> DataFrame:
     """One row per stretch of consecutive orders in which a product had one price.
 
+    The shop keeps no price history other than the price on each item. A period runs until the next one's first order,
+    the last has no ``valid_to``, and ``price_gap`` is its price minus today's.
+
     One scan over all items finds the price changes and the units sold before each. A second, over those changes and a
     closing mark per product, lets every mark report the period that it ends.
     """
@@ -151,7 +166,11 @@ def product_price_history(shop: Shop) -> DataFrame:
 
 
 def category_rank_history(shop: Shop) -> DataFrame:
-    """The category ranking at the end of each month of the command log, with the places gained since the last."""
+    """The category ranking at the end of each month of the command log, with the places gained since the last.
+
+    An order counts from the month in which its delivery is accepted. The first month is compared with the stored
+    report.
+    """
     log_span = shop.order_commands.agg(utc_month(F.min("ts")), utc_month(F.max("ts"))).first()
     first_month, last_month = (F.lit(month).cast("date") for month in log_span)
     deliveries = replay_log(shop).where(F.col(DELIVER).isNotNull())
@@ -187,6 +206,8 @@ def category_rank_history(shop: Shop) -> DataFrame:
 def category_price_elasticity(shop: Shop, min_items: int = 30, min_variance: float = 1e-6) -> DataFrame:
     """Per category, the least-squares line of log quantity on the log ratio of the price paid to today's.
 
+    The slope is the ``elasticity``. Categories with too few items, or whose prices hardly vary, are left out.
+
     Items of one product at one price share their x, so they are summed before any join.
     """
     per_price = (

@@ -70,6 +70,8 @@ def named_searches(search_requests: DataFrame, *columns: str) -> DataFrame:
 def search_conversion(shop: Shop, within: timedelta = timedelta(minutes=60)) -> DataFrame:
     """Per term, the share of searches after which the searcher soon orders a product that fits it.
 
+    Stored orders and accepted order requests both count, and a search converts at most once.
+
     Time is cut into periods as long as ``within``, so a search can only be followed up in its own period or the next.
     There, the first and last matching purchase decide, and searches are never paired with orders one by one.
     """
@@ -110,7 +112,10 @@ def search_conversion(shop: Shop, within: timedelta = timedelta(minutes=60)) ->
 
 
 def search_spelling_suggestions(shop: Shop) -> DataFrame:
-    """For one-word searches that no product name contains, the nearest catalog word within two edits, if any."""
+    """For one-word searches that no product name contains, the nearest catalog word within two edits, if any.
+
+    Of equally near words, the one in more products wins, then the first in the alphabet.
+    """
     one_word_searches = named_searches(shop.search_requests).where(F.col("term").rlike(r"\A[a-z]{4,}\z"))
     terms = checkpoint(_count_per_term(one_word_searches))
     name = F.lower("name")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from typing import Any
@@ -22,17 +23,25 @@ _HELP = {
     "upload_folder": "folder of <upload_id>.csv files",
 }
 
+logger = logging.getLogger("cartloom")
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     name, result_folder, n_shown = options.pop("job"), options.pop("save"), options.pop("show")
     if "feeds" in options:
         options["feeds"] = Feeds(*map(options.pop, ("feeds", "files_per_batch", "interval", "max_lateness")))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logger.setLevel(logging.INFO)
     spark = spark or build_session(f"cartloom {name}")
-    result = JOBS[name](spark, **options)
-    if result_folder is not None:
-        result = Store(spark, result_folder).publish(f"{name}_result", result)
-    result.show(n_shown, truncate=60)
+    try:
+        result = JOBS[name](spark, **options)
+        if result_folder is not None:
+            result = Store(spark, result_folder).publish(f"{name}_result", result)
+        result.show(n_shown, truncate=60)
+    except Exception as error:
+        logger.exception("%s failed", name)
+        raise SystemExit(1) from error
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartloom.session import prepare
+
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that may crowd on one key to a lookup table, in a shape that lets Spark split the hot key.
@@ -16,6 +18,7 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     among many tasks. But it divides only where both sides come straight from a shuffle, which a lookup that was just
     grouped or joined by the same key doesn't. Passing its key through an identity expression gives it that shuffle.
     """
+    prepare(rows.sparkSession)
     keys = [on] if isinstance(on, str) else list(on)
     return rows.join(lookup.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 

@@ -55,8 +55,8 @@ def page_rank(items: DataFrame, rows: DataFrame, iterations: int, damping: float
 def _flow(channels: DataFrame, sender: list[str], receiver: list[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that sends each sender's ``amount`` down its weighted channels and sums what every receiver gets.
 
-    The channels stay cached, partitioned by sender, so that only amounts are shuffled. Adaptive execution can't split a
-    cached partition; instead a hot sender's channels are salted into lanes, and its amount is copied to each lane.
+    The channels stay cached, partitioned and sorted by sender, so that only amounts are shuffled. Adaptive execution
+    can't split a cached partition, so a hot sender's channels are salted into lanes that each get its amount.
     """
     lane_size = max(rows_per_slice(channels.sparkSession), channels.count() // _MAX_HOT_SENDERS)
     lanes = channels.groupBy(*sender).agg(F.ceil(F.count("*") / lane_size).alias("n_lanes"))
@@ -67,11 +67,12 @@ def _flow(channels: DataFrame, sender: list[str], receiver: list[str]) -> Iterat
     def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
         return rows.join(hot, sender, "left").withColumn("lane", lane).drop("n_lanes") if is_salted else rows
 
-    cached = spread(in_lanes(channels, F.pmod(F.xxhash64(*receiver), n_lanes)), *key).persist()
+    salted = in_lanes(channels, F.pmod(F.xxhash64(*receiver), n_lanes))
+    cached = spread(salted, *key).sortWithinPartitions(*key).persist()
 
     def carry(amounts: DataFrame) -> DataFrame:
         per_lane = in_lanes(amounts, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-        sent = cached.join(per_lane.hint("shuffle_hash"), key)
+        sent = cached.join(per_lane.hint("merge"), key)
         return sent.groupBy(*receiver).agg(F.sum(F.col("amount") * F.col("weight")).alias("amount"))
 
     try:

@@ -42,6 +42,11 @@ def _fits() -> Column:
     return fits_term(F.col("text"), F.col("term"))
 
 
+def _never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Spark takes exploded rows to be no larger than their source, which is a hundred times too little here."""
+    return exploded.hint("merge")
+
+
 def _join_on_anchors(terms: DataFrame, texts: DataFrame, on: Sequence[str]) -> DataFrame:
     """A text can only fit a term if it contains every literal fragment of it.
 
@@ -51,7 +56,7 @@ def _join_on_anchors(terms: DataFrame, texts: DataFrame, on: Sequence[str]) -> D
     texts = checkpoint(spread(texts, *texts.columns))
     frequencies = _fragments(texts.select("text").sample(_RARITY_SAMPLE, seed=0)).groupBy("fragment").count()
     anchors = (
-        skew_join(_term_fragments(terms.select("term").distinct()), frequencies, "fragment", "left")
+        skew_join(_term_fragments(terms.select("term").distinct()), _never_broadcast(frequencies), "fragment", "left")
         .groupBy("term")
         .agg(F.min_by("fragment", or_zero("count")).alias("fragment"))
     )
@@ -110,7 +115,7 @@ def edit_distance_join(terms: DataFrame, words: DataFrame) -> DataFrame:
     return (
         spread(terms, "term")
         .select(term, F.explode(term_keys).alias("key"))
-        .join(spread(words, "word").select(word, F.explode(word_keys).alias("key")), "key")
+        .join(_never_broadcast(spread(words, "word").select(word, F.explode(word_keys).alias("key"))), "key")
         .select(term, word, F.levenshtein(term, word, MAX_EDITS).alias("distance"))
         .where(F.col("distance") >= 0)
         .distinct()

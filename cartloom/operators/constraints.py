@@ -25,7 +25,11 @@ _PARENTS = {
 
 
 def constraint_violations(shop: Shop) -> DataFrame:
-    """The distinct (table_name, rule, row_key) of every broken rule. Clean tables give no rows."""
+    """The distinct (table_name, rule, row_key) of every broken rule. Clean tables give no rows.
+
+    The rules are ``null_value``, ``too_long``, ``duplicate_key``, ``duplicate_name``, ``duplicate_email``, and
+    ``missing_product``, ``missing_category``, ``missing_order`` or ``missing_role`` for an id that points nowhere.
+    """
     return union_all(
         offenders.select(F.lit(name).alias("table_name"), rule.alias("rule"), row_key(KEYS[name]).alias("row_key"))
         for name in STORED_TABLES

@@ -38,7 +38,11 @@ def delete_accounts(spark: SparkSession, source: Source, target: str | None = No
 
 
 def apply_account_requests(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Apply sign-ups and deletions in arrival order, publish the accounts, and return each request's verdict."""
+    """Apply sign-ups and deletions in arrival order, publish the accounts, and return each request's verdict.
+
+    A deleted email can register again, under a new id. ``user_id`` is the account added or removed; requests that are
+    turned down go to ``rejected_account_requests``. Passwords are never written.
+    """
     return _verdicts(_apply(spark, source, target, F.lit(True)), F.lit(True))
 
 

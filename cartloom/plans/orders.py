@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,11 @@ def price_order_items(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def place_orders(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Turn the order requests into orders, items and escrows, publish the three tables, and return the new orders."""
+    """Turn the order requests into orders, items and escrows, publish the three tables, and return the new orders.
+
+    Orders get the next free ids in ``seq`` order and today's prices. Invalid requests go to ``rejected_order_requests``
+    with their body and message.
+    """
     shop, store = open_shop(spark, source, verify=True), Store(spark, target)
     with store.commit() as commit:
         steps.place_orders(shop.order_requests, shop, commit)
@@ -87,9 +91,9 @@ def order_lines_table(
             wanted = shop.shop_orders
             commit.replace("rejected_order_items", orders.orphaned_items(shop))
         else:
-            start = date.fromisoformat(f"{month}-01")
+            start = datetime.strptime(month, "%Y-%m").date()
             end = (start + timedelta(days=31)).replace(day=1)
-            created_at = F.col("created_at")
+            month, created_at = f"{start:%Y-%m}", F.col("created_at")
             wanted = shop.shop_orders.where((created_at >= utc_midnight(start)) & (created_at < utc_midnight(end)))
         lines = orders.order_lines(shop.order_items, wanted, shop.products)
         commit.replace_partitions("order_lines", lines, "order_month", only=month)

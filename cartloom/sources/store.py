@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import copy
 import json
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -40,6 +41,8 @@ _PUBLISHED = "_versions"
 _VERSION = "_version"
 _REMOVED = "_removed"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass
 class Table:
@@ -154,6 +157,7 @@ class Store:
         manifest = json.dumps({"version": version, "notes": notes, "tables": entries}, indent=1)
         self._manifests.create_text(f"{version:010d}.json", manifest)
         self.version, self.tables, self.notes = version, tables, notes
+        logger.info("Committed version %d to %s", version, self._manifests.path)
 
 
 class Commit:

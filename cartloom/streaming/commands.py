@@ -1,56 +1,21 @@
-"""Streams over payments, pick-ups and deliveries.
-
-Commands count in ``seq`` order however late they arrive, and open orders never expire, so no watermark can retire an
-order. Its state is therefore kept in the target, as the few commands that decide its progress. A micro-batch reads
-those of the orders that it touches and replays them with the batch operators, which also split a hot order.
-"""
+"""Streams over payments, pick-ups and deliveries."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartloom.distributed.key_sets import KeySet
 from cartloom.functions.bodies import order_id_of, with_document
 from cartloom.functions.dates import micros
 from cartloom.operators import lifecycle
-from cartloom.sources.scratch import checkpoint
-from cartloom.sources.shop import Shop, Source, open_shop
+from cartloom.sources.shop import Source, open_shop
 from cartloom.sources.store import Commit, Store
 from cartloom.streaming.feeds import Feeds
+from cartloom.streaming.tracking import CONTENDERS, command_feed, track_orders
 from cartloom.terms import NO_COURIER, PAY
 
-_CONTENDERS = "contenders"
-
-
-@dataclass(frozen=True)
-class TrackedBatch:
-    """A micro-batch's ``checked`` commands, the ``orders`` they name, and those orders' ``progress`` so far."""
-
-    checked: DataFrame
-    orders: KeySet
-    progress: DataFrame
-
-
-def command_feed(spark: SparkSession, feeds: Feeds) -> DataFrame:
-    """The stream of decoded commands that ``track_orders`` takes its batches from."""
-    return lifecycle.decode_commands(feeds.read(spark, "order_commands"))
-
-
-def track_orders(batch: DataFrame, shop: Shop, commit: Commit, also: DataFrame | None = None) -> TrackedBatch:
-    """Replay the orders that decoded commands name, or ``also`` lists, and remember what may still matter."""
-    named = batch.select("order_id")
-    orders = KeySet(named if also is None else named.unionByName(also))
-    their_shop = shop.replace(shop_orders=orders.pick(shop.shop_orders), escrows=orders.pick(shop.escrows))
-    checked = checkpoint(lifecycle.check_commands(batch, their_shop))
-    contenders = checkpoint(commit.store.with_earlier(checked, _CONTENDERS, orders))
-    progress = checkpoint(lifecycle.order_progress(contenders))
-    commit.append(_CONTENDERS, lifecycle.open_contenders(checked, progress))
-    return TrackedBatch(checked, orders, progress)
-
 
 def stream_command_outcomes(spark: SparkSession, source: Source, feeds: Feeds, target: str | None = None) -> DataFrame:
     """Keep a table of every command's verdict, correcting those that a late command overturns."""
@@ -116,9 +81,9 @@ def stream_overdue_pickups(
         commit.notes["clock"] = batch.agg(F.greatest(F.unix_micros(F.max("ts")), before)).first()[0]
         now = F.lit(commit.notes["clock"]).cast("bigint")
         falling_due = None
-        if _CONTENDERS in store:
+        if CONTENDERS in store:
             in_period = F.col("ts").between(F.timestamp_micros(before - allowance), F.timestamp_micros(now - allowance))
-            falling_due = store.read(_CONTENDERS, where=(F.col("action") == PAY) & in_period).select("order_id")
+            falling_due = store.read(CONTENDERS, where=(F.col("action") == PAY) & in_period).select("order_id")
         tracked = track_orders(batch, shop, commit, falling_due)
 
         due = tracked.progress.select(

@@ -17,8 +17,8 @@ from cartloom.plans import steps
 from cartloom.sources.scratch import checkpoint, scratch_table
 from cartloom.sources.shop import Source, open_shop
 from cartloom.sources.store import Commit, Store
-from cartloom.streaming.commands import command_feed, track_orders
 from cartloom.streaming.feeds import Feeds, rows_of, together
+from cartloom.streaming.tracking import command_feed, track_orders
 
 
 def stream_order_intake(spark: SparkSession, source: Source, feeds: Feeds, target: str | None = None) -> DataFrame:

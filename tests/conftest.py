@@ -27,6 +27,7 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Australia/Adelaide",
+            "spark.sql.crossJoin.enabled": "false",
             # Less bookkeeping per query; the tests run thousands of tiny ones.
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
