@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.session import prepare
+from cartloom.session import prepare, rows_per_slice
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,9 +23,17 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     return rows.join(lookup.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use every shuffle partition for rows that are about to multiply; by their size alone they'd get too few."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def spread(rows: DataFrame, *keys: str, expected_rows: int | None = None) -> DataFrame:
+    """Use every shuffle partition for rows that are about to multiply; by their size alone they'd get too few.
+
+    Where the number of rows that they will become is known to be small, one partition per core is enough.
+    """
+    spark = rows.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if expected_rows is not None:
+        enough = max(spark.sparkContext.defaultParallelism, expected_rows // rows_per_slice(spark))
+        n_partitions = min(n_partitions, enough)
+    return rows.repartition(n_partitions, *keys)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

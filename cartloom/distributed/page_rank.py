@@ -58,7 +58,8 @@ def _flow(channels: DataFrame, sender: list[str], receiver: list[str]) -> Iterat
     The channels stay cached, partitioned and sorted by sender, so that only amounts are shuffled. Adaptive execution
     can't split a cached partition, so a hot sender's channels are salted into lanes that each get its amount.
     """
-    lane_size = max(rows_per_slice(channels.sparkSession), channels.count() // _MAX_HOT_SENDERS)
+    n_channels = channels.count()
+    lane_size = max(rows_per_slice(channels.sparkSession), n_channels // _MAX_HOT_SENDERS)
     lanes = channels.groupBy(*sender).agg(F.ceil(F.count("*") / lane_size).alias("n_lanes"))
     hot = F.broadcast(checkpoint(lanes.where(F.col("n_lanes") > 1)))
     is_salted, n_lanes = not hot.isEmpty(), F.coalesce("n_lanes", F.lit(1))
@@ -68,11 +69,11 @@ def _flow(channels: DataFrame, sender: list[str], receiver: list[str]) -> Iterat
         return rows.join(hot, sender, "left").withColumn("lane", lane).drop("n_lanes") if is_salted else rows
 
     salted = in_lanes(channels, F.pmod(F.xxhash64(*receiver), n_lanes))
-    cached = spread(salted, *key).sortWithinPartitions(*key).persist()
+    cached = spread(salted, *key, expected_rows=n_channels).sortWithinPartitions(*key).persist()
 
     def carry(amounts: DataFrame) -> DataFrame:
         per_lane = in_lanes(amounts, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-        sent = cached.join(per_lane.hint("merge"), key)
+        sent = cached.join(spread(per_lane, *key, expected_rows=n_channels).hint("merge"), key)
         return sent.groupBy(*receiver).agg(F.sum(F.col("amount") * F.col("weight")).alias("amount"))
 
     try:

@@ -32,7 +32,7 @@ class Model:
         with store.commit() as commit:
             commit.notes[name] = None
             if self.pipeline is not None:
-                commit.notes[name] = f"{name}/pipeline-{uuid4().hex[:8]}"
+                commit.notes[name] = f"{name}_coefficients/{uuid4().hex[:8]}"
                 self.pipeline.save(f"{store.folder}/{commit.notes[name]}")
             if self.table is not None:
                 commit.replace(name, self.table)

@@ -132,8 +132,9 @@ def order_progress(checked: DataFrame) -> DataFrame:
 
 
 def replay_log(shop: Shop) -> DataFrame:
-    """``order_progress`` over the shop's whole command log."""
-    return order_progress(checked_log(shop))
+    """``order_progress`` over the shop's whole command log. Delivered escrows can't move, so they aren't read."""
+    open_escrows = shop.escrows.where(F.col("state").isin(*_STEPS_FROM))
+    return order_progress(checked_log(shop.replace(escrows=open_escrows)))
 
 
 def open_contenders(checked: DataFrame, progress: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ from cartloom.sources.scratch import checkpoint, scratch_folder
 MERGE_FAN_IN = 16
 
 _PUBLISHED = "_versions"
-_VERSION = "_version"
+_COMMIT_NO = "_commit_no"
 _REMOVED = "_removed"
 
 logger = logging.getLogger(__name__)
@@ -78,12 +78,15 @@ class Store:
         return [f"{self.folder}/{part}" for part in self.tables[name].parts]
 
     def superseded_paths(self) -> list[str]:
-        """The table folders that this version doesn't use, for a retention policy to act on."""
-        in_use = {"/".join(part.split("/")[:2]) for table in self.tables.values() for part in table.parts}
-        found = [
-            f"{name}/{part}" for name in self.tables for part in Folder(self.spark, f"{self.folder}/{name}").names()
+        """The table folders that neither this version nor its unfinished draft uses, for a retention policy."""
+        tables = [*self.tables.values(), *self.draft().tables.values()]
+        in_use = {tuple(part.split("/")[:2]) for table in tables for part in table.parts}
+        return [
+            f"{self.folder}/{name}/{part}"
+            for name in self.tables
+            for part in Folder(self.spark, f"{self.folder}/{name}").names()
+            if (name, part) not in in_use
         ]
-        return [f"{self.folder}/{part}" for part in found if part not in in_use]
 
     def read(self, name: str, keys: KeySet | None = None, where: Column | None = None) -> DataFrame:
         """A table's current rows, optionally only those that have one of the ``keys`` and meet ``where``.
@@ -100,7 +103,7 @@ class Store:
         if not table.key:
             return rows
         latest = _latest(rows, table.key) if len(table.parts) > 1 else rows
-        return latest.where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED)
+        return latest.where(~F.col(_REMOVED)).drop(_COMMIT_NO, _REMOVED)
 
     def unseen(self, rows: DataFrame, key: str, *names: str) -> DataFrame:
         """The rows whose key is in none of the named tables. Files outside the rows' key range are skipped."""
@@ -139,9 +142,6 @@ class Store:
 
     def adopt(self, draft: Store) -> None:
         """Publish all that a draft has committed, in one step."""
-        if Store(self.spark, self.folder).version != self.version:
-            raise FileExistsError(f"{self.folder} was changed by another run")
-        self.version = draft.version
         self._publish(draft.tables, self.notes)
 
     def _scan(self, table: Table) -> DataFrame:
@@ -180,7 +180,6 @@ class Commit:
         if retract is not None:
             removed = retract.select(*key).distinct().join(rows, list(key), "left_anti")
             changes = changes.unionByName(removed.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True)
-        changes = changes.withColumn(_VERSION, F.lit(self.store.version + 1).cast("bigint"))
         self._plan(name, partial(self._extend, name, changes, list(key)))
 
     def add(self, name: str, differences: DataFrame, key: Sequence[str]) -> None:
@@ -217,6 +216,8 @@ class Commit:
 
     def _extend(self, name: str, rows: DataFrame, key: list[str]) -> Table:
         old = self.store.tables.get(name, Table(rows.schema.jsonValue(), {}))
+        if key:
+            rows = rows.withColumn(_COMMIT_NO, F.lit(sum(old.parts.values())).cast("bigint"))
         kept, merged, commits = list(old.parts.items()), [], 1
         while [size for _, size in kept[1 - MERGE_FAN_IN :]] == [commits] * (MERGE_FAN_IN - 1):
             merged += kept[1 - MERGE_FAN_IN :]
@@ -249,5 +250,5 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def _latest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     values = F.struct(*[name for name in changes.columns if name not in key])
-    newest = changes.groupBy(*key).agg(F.max_by(values, _VERSION).alias("_row"))
+    newest = changes.groupBy(*key).agg(F.max_by(values, _COMMIT_NO).alias("_row"))
     return newest.select(*key, "_row.*").select(changes.columns)

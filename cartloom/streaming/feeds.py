@@ -11,6 +11,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cartloom.distributed.joins import union_all
 from cartloom.schemas import REQUEST_LOGS
@@ -18,6 +19,7 @@ from cartloom.sources.scratch import checkpoint, short_lived_scratch
 from cartloom.sources.store import Commit, Store, no_rows
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_REPORT_EVERY_SECONDS = 30
 
 logger = logging.getLogger(__name__)
 
@@ -70,12 +72,7 @@ class Feeds:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval // timedelta(milliseconds=1)} milliseconds")
-        query = writer.option("checkpointLocation", f"{store.folder}/_checkpoint").start()
-        query.awaitTermination()
-
-        states = [state for batch in query.recentProgress for state in batch.stateOperators]
-        if ignored := sum(state.numRowsDroppedByWatermark for state in states):
-            logger.warning("%s ignored %d rows that were more than %s late", name, ignored, self.max_lateness)
+        _await(name, writer.option("checkpointLocation", f"{store.folder}/_checkpoint").start())
         if "last_batch" not in store.notes:
             # A feed without any file still leaves readers its tables, empty.
             with store.commit() as commit:
@@ -91,6 +88,18 @@ def rows_of(batch: DataFrame, name: str) -> DataFrame:
     return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
 
 
+def _await(name: str, query: StreamingQuery) -> None:
+    """Wait for a stream to end, and warn meanwhile of every batch in which a watermark made it ignore rows."""
+    last_reported, has_ended = -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(_REPORT_EVERY_SECONDS)
+        for progress in query.recentProgress:
+            n_ignored = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if n_ignored and progress.batchId > last_reported:
+                logger.warning("%s ignored %d rows of batch %d as too late", name, n_ignored, progress.batchId)
+                last_reported = progress.batchId
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     previous = spark.conf.get(name)
