@@ -180,6 +180,8 @@ class Commit:
         if retract is not None:
             removed = retract.select(*key).distinct().join(rows, list(key), "left_anti")
             changes = changes.unionByName(removed.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True)
+        earlier_commits = sum(self.store.tables[name].parts.values()) if name in self.store else 0
+        changes = changes.withColumn(_COMMIT_NO, F.lit(earlier_commits).cast("bigint"))
         self._plan(name, partial(self._extend, name, changes, list(key)))
 
     def add(self, name: str, differences: DataFrame, key: Sequence[str]) -> None:
@@ -216,8 +218,6 @@ class Commit:
 
     def _extend(self, name: str, rows: DataFrame, key: list[str]) -> Table:
         old = self.store.tables.get(name, Table(rows.schema.jsonValue(), {}))
-        if key:
-            rows = rows.withColumn(_COMMIT_NO, F.lit(sum(old.parts.values())).cast("bigint"))
         kept, merged, commits = list(old.parts.items()), [], 1
         while [size for _, size in kept[1 - MERGE_FAN_IN :]] == [commits] * (MERGE_FAN_IN - 1):
             merged += kept[1 - MERGE_FAN_IN :]
