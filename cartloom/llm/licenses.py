@@ -39,7 +39,7 @@ def scan_licenses(
 
     ``templates`` has ``license`` and ``text``. One matches a passage that holds ``min_containment`` of its distinct
     shingles, whatever the case and punctuation. A passage with just enough unchanged words is overlooked with
-    probability ``max_miss`` at most. Where templates match mostly the same words, only the best ones count.
+    probability ``max_miss`` at most. A match is left out if a strictly better one covers all its words.
 
     A null or empty text has an empty list. Templates without a name or with fewer than three words are ignored, and
     repeated ones count once. Each row is judged by its own text, whatever its id or length.
@@ -135,8 +135,8 @@ def _best_matches(matches: DataFrame) -> DataFrame:
 
     def stands(match: Column) -> Column:
         def explains(rival: Column) -> Column:
-            n_common = F.size(F.array_intersect(match["positions"], rival["positions"]))
-            return (strength(rival) > strength(match)) & (2 * n_common > F.size(match["positions"]))
+            uncovered = F.array_except(match["positions"], rival["positions"])
+            return (strength(rival) > strength(match)) & (F.size(uncovered) == 0)
 
         return ~F.exists("matches", explains)
 
