@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartloom.distributed.joins import skew_join
-from cartloom.llm.columns import document_key, whole_text
+from cartloom.llm.columns import document_key, join_index, whole_text
 from cartloom.sources.scratch import scratch_table
 
 
@@ -29,7 +28,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes
     # Hashes are uniform, so a threshold leaves comfortably more texts than are needed, but few enough to sort.
     n_wanted = 2 * F.least(F.lit(max_docs), max_bytes / F.col("mean_size")) + 50
     uniform = F.col("text_hash") / 2.0**64 + 0.5
-    shortlist = skew_join(texts, totals, "label").where(uniform <= n_wanted / F.col("n_texts"))
+    shortlist = join_index(texts, totals, "label").where(uniform <= n_wanted / F.col("n_texts"))
     of_label = Window.partitionBy("label")
     in_order = of_label.orderBy("text_hash")
     has_room = (F.row_number().over(in_order) <= max_docs) & (F.sum("size").over(in_order) - F.col("size") < max_bytes)
