@@ -17,6 +17,7 @@ from cartloom.llm.columns import whole_text
 from cartloom.llm.piece_model import SPACE_MARK, PieceModel, extend_hashes
 from cartloom.llm.vocabularies import SENTENCE_PIECES, read_vocabulary
 
+_SLICE_BYTES = 5 << 19
 _LATTICE_POINTS = 1 << 17
 # The first code points that need two, three and four bytes in UTF-8.
 _UTF8_STEPS = (0x80, 0x800, 0x10000)
@@ -33,7 +34,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     A character that no piece holds becomes its bytes, or the unknown piece if the model has no byte pieces. A null or
     empty text has no ids. Each row stands alone, whatever its id or length.
     """
-    return with_computed(docs, partial(_encoded, model), [whole_text()], "piece_ids array<int>", slice_size=5 << 19)
+    return with_computed(docs, partial(_encoded, model), [whole_text()], "piece_ids array<int>", _SLICE_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -46,9 +47,9 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Encode and decode each text, and add ``n_pieces`` and whether the text ``round_trips``."""
-    decoded = decode_pieces(encode_pieces(docs, model), model)
-    return decoded.withColumns({"n_pieces": F.size("piece_ids"), "round_trips": F.col("decoded") == whole_text()})
+    """Add ``piece_ids`` as ``encode_pieces`` does, ``n_pieces``, and whether decoding them ``round_trips``."""
+    schema = "piece_ids array<int>, n_pieces int, round_trips boolean"
+    return with_computed(docs, partial(_verified, model), [whole_text()], schema, _SLICE_BYTES)
 
 
 def encode(model: PieceModel, texts: pa.Array) -> Ragged:
@@ -80,6 +81,11 @@ def _encoded(model: PieceModel, texts: pa.Array) -> list[pa.Array]:
     return [encode(model, texts).to_lists()]
 
 
+def _verified(model: PieceModel, texts: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array]:
+    ids = encode(model, texts)
+    return ids.to_lists(), ids.lengths, pc.equal(pa.array(decode(model, ids.to_lists())), texts)
+
+
 def _mark_spaces(points: Ragged, adds_prefix: bool) -> Ragged:
     mark = np.uint32(ord(SPACE_MARK))
     is_prefixed = (points.lengths > 0) & adds_prefix

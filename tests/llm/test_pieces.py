@@ -10,12 +10,12 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from cartloom.llm.piece_model import SPACE_MARK, PieceModel
-from cartloom.llm.pieces import decode, decode_pieces, encode, encode_and_verify
+from cartloom.llm.pieces import decode, decode_pieces, encode, encode_and_verify, encode_pieces
 from cartloom.llm.vocabularies import SENTENCE_PIECES, read_vocabulary
 from tests.llm.corpus import column, documents, prose
 from tests.support.rows import frame
 
-FRAGMENTS = st.sampled_from([" ", "   ", "the", "ing", "a", "aaa", "=", "---", "\n", "é", "жи", "🌿", "<s>", SPACE_MARK])
+FRAGMENTS = st.sampled_from([" ", "   ", "the", "ing", "aaa", "=", "---", "\n", "é", "жи", "🌿", "<s>", SPACE_MARK])
 TEXTS = st.lists(st.lists(FRAGMENTS | st.text(max_size=4), max_size=30).map("".join), min_size=1, max_size=8)
 repeatable = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 
@@ -57,9 +57,11 @@ def test_unigram_pieces_score_as_well_as_the_library(texts):
 def test_whole_documents(spark):
     model, library = both_encoders()
     texts = [prose(0, 30_000), prose(1, 500, "cc"), "ab" * 2000, " " * 500, "", None]
-    encoded = encode_and_verify(documents(spark, texts), model)
-    assert column(encoded, "piece_ids") == library.encode([text or "" for text in texts])
-    assert all(column(encoded, "round_trips"))
+    encoded, whole = encode_pieces(documents(spark, texts), model), [text or "" for text in texts]
+    assert column(encoded, "piece_ids") == library.encode(whole)
+    assert column(decode_pieces(encoded, model), "decoded") == whole
+    verified = encode_and_verify(documents(spark, [*texts, f"a{SPACE_MARK}b"]), model)
+    assert column(verified, "round_trips") == [True] * len(texts) + [False]
 
 
 def test_decoding_ids_that_no_text_gives(spark):
