@@ -51,7 +51,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ids, their number, and whether they decode to the text."""
-    return encode_and_verify(docs, load_pieces()).drop("text", "decoded")
+    return encode_and_verify(docs, load_pieces()).drop("text")
 
 
 STAGES = [
