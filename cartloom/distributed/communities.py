@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +10,15 @@ from cartloom.distributed.joins import skew_join
 from cartloom.functions.rules import sum_where
 from cartloom.sources.scratch import scratch_table
 
+_ROUNDING_ERROR = 1e-9
+
 
-def louvain(edges: DataFrame, sweeps_per_level: Sequence[int] = (3, 3, 2)) -> DataFrame:
+def louvain(edges: DataFrame) -> DataFrame:
     """(node, label) for the nodes of (a, b, weight) edges; nodes with one label form a community.
 
-    In a sweep every node joins the neighbouring community that gains the most modularity. After a few sweeps the
-    communities become the nodes of the next level. Weights are whole numbers, so that no outcome depends on the order
-    of summing.
+    In a sweep every node joins the neighbouring community that gains the most modularity. Once modularity stops rising,
+    the communities become the nodes of the next level, and a level on which it doesn't rise at all is the last. Weights
+    are whole numbers, so that no move depends on the order of summing.
     """
     arcs = both_directions(scratch_table(edges))
     # A loop on every node makes staying in its community one of the choices.
@@ -26,11 +26,10 @@ def louvain(edges: DataFrame, sweeps_per_level: Sequence[int] = (3, 3, 2)) -> Da
     arcs = scratch_table(arcs.unionByName(loops))
     all_weight = arcs.agg(F.sum("weight")).first()[0] or 1
 
-    members = labels = _move_nodes(arcs, all_weight, sweeps_per_level[0])
-    for sweeps in sweeps_per_level[1:]:
+    members = loops.select("node", F.col("node").alias("label"))
+    while (labels := _move_nodes(arcs, all_weight)) is not None:
         merged = _relabel(_relabel(arcs, "node", labels), "neighbour", labels)
         arcs = scratch_table(merged.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
-        labels = _move_nodes(arcs, all_weight, sweeps)
         members = _relabel(members, "label", labels)
     return members.select("node", "label")
 
@@ -40,28 +39,42 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return skew_join(rows, lookup, column).withColumn(column, F.col("new_label")).drop("new_label")
 
 
-def _move_nodes(arcs: DataFrame, all_weight: int, sweeps: int) -> DataFrame:
+def _move_nodes(arcs: DataFrame, all_weight: int) -> DataFrame | None:
+    """The labels after the last sweep that raised modularity, or None if the first one doesn't."""
+    nodes = arcs.groupBy("node").agg(F.sum("weight").alias("strength")).withColumn("label", F.col("node"))
+    nodes, highest = _sweep(arcs, nodes, all_weight)
+    best = None
+    while True:
+        moved, modularity = _sweep(arcs, nodes, all_weight)
+        if modularity <= highest + _ROUNDING_ERROR:
+            return best
+        best, highest, nodes = nodes, modularity, moved
+
+
+def _sweep(arcs: DataFrame, nodes: DataFrame, all_weight: int) -> tuple[DataFrame, float]:
+    """The nodes with their next labels, and the modularity of their present ones, less what the loops add to any."""
     label, volume, strength = F.col("label"), F.col("volume"), F.col("strength")
     stays = label == F.col("own_label")
-    # A node on its own only joins a heavier community; otherwise two of them would merely swap places.
-    is_heavier = (volume > strength) | ((volume == strength) & (label < F.col("own_label")))
+    # A node on its own only joins a heavier community; otherwise two of them would merely swap places. Hashes break
+    # ties, so that a row of equal nodes doesn't just shift along.
+    is_heavier = (volume > strength) | ((volume == strength) & (F.xxhash64(label) < F.xxhash64("own_label")))
     is_allowed = stays | is_heavier | (F.col("own_volume") > strength)
     gain = F.col("support") - strength / all_weight * F.when(stays, volume - strength).otherwise(volume)
 
-    nodes = arcs.groupBy("node").agg(F.sum("weight").alias("strength")).withColumn("label", F.col("node"))
-    placed = nodes.withColumn("volume", strength)
-    for _ in range(sweeps):
-        choices = (
-            skew_join(arcs, placed.select(F.col("node").alias("neighbour"), "label", "volume"), "neighbour")
-            .groupBy("node", "label", "volume")
-            .agg(sum_where(F.col("node") != F.col("neighbour"), "weight").alias("support"))
-        )
-        own = placed.withColumnsRenamed({"label": "own_label", "volume": "own_volume"})
-        nodes = scratch_table(
-            skew_join(choices, own, "node")
-            .where(is_allowed)
-            .groupBy("node", "strength")
-            .agg(F.min_by("label", F.struct(-gain, "label")).alias("label"))
+    placed = skew_join(nodes, nodes.groupBy("label").agg(F.sum("strength").alias("volume")), "label")
+    choices = (
+        skew_join(arcs, placed.select(F.col("node").alias("neighbour"), "label", "volume"), "neighbour")
+        .groupBy("node", "label", "volume")
+        .agg(sum_where(F.col("node") != F.col("neighbour"), "weight").alias("support"))
+    )
+    own = placed.withColumnsRenamed({"label": "own_label", "volume": "own_volume"})
+    moved = scratch_table(
+        skew_join(choices, own, "node")
+        .where(is_allowed)
+        .groupBy("node", "strength")
+        .agg(
+            F.min_by(label, F.struct(-gain, ~stays, F.xxhash64(label))).alias("label"),
+            F.sum(F.when(stays, gain)).alias("present_gain"),
         )
-        placed = skew_join(nodes, nodes.groupBy("label").agg(F.sum("strength").alias("volume")), "label")
-    return nodes
+    )
+    return moved.drop("present_gain"), (moved.agg(F.sum("present_gain")).first()[0] or 0) / all_weight
