@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from itertools import permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.distributed.joins import skew_join, union_all
+from cartloom.distributed.joins import skew_join, tiled_join, union_all
 from cartloom.distributed.text_joins import edit_distance_join, wildcard_join
 from cartloom.functions.dates import period_index, seconds_between
 from cartloom.functions.rules import or_zero, sum_where
@@ -31,23 +32,15 @@ def search_log_results(shop: Shop) -> DataFrame:
     asked = checkpoint(searches.select(*terms).distinct())
     catalog = checkpoint(category_id_lists(shop).where(F.size("category_ids") > 0))
 
-    def matches(term: str, named: DataFrame) -> DataFrame:
-        texts = named.withColumn("text", F.lower("name")).drop("name")
-        return wildcard_join(asked.select(F.col(term).alias("term")).distinct(), texts).withColumnRenamed("term", term)
-
-    hits_per_set = (
-        matches("name_term", catalog.select("product_id", "name", "category_ids"))
-        .groupBy("name_term", "category_ids")
-        .agg(F.count("*").alias("n_products"), F.min("product_id").alias("first_product_id"))
-    )
     set_members = catalog.select("category_ids").distinct().withColumn("category_id", F.explode("category_ids"))
     fitting_per_set = (
-        skew_join(set_members, matches("category_term", shop.categories), "category_id")
+        skew_join(set_members, _matches(asked.select("category_term").distinct(), shop.categories), "category_id")
         .groupBy("category_term", "category_ids")
         .agg(F.collect_list("category_id").alias("fitting_ids"))
     )
+    hits_per_set = _hits_per_set(asked.select("name_term").distinct(), catalog)
     answers = (
-        skew_join(skew_join(hits_per_set, asked, "name_term"), fitting_per_set, ["category_term", "category_ids"])
+        _common_sets(asked, checkpoint(hits_per_set), checkpoint(fitting_per_set))
         .select(*terms, "n_products", "first_product_id", F.posexplode("fitting_ids").alias("place", "category_id"))
         .groupBy(*terms)
         .agg(
@@ -61,6 +54,54 @@ def search_log_results(shop: Shop) -> DataFrame:
     )
 
 
+def _matches(terms: DataFrame, named: DataFrame) -> DataFrame:
+    texts = named.withColumn("text", F.lower("name")).drop("name")
+    return wildcard_join(terms.toDF("term"), texts).withColumnRenamed("term", terms.columns[0])
+
+
+def _hits_per_set(name_terms: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(name_term, category_ids, n_products, first_product_id) for the products that fit each term.
+
+    A term of nothing but wildcards only asks for a name of some length. It is answered from the number of products of
+    each length, without meeting them one by one.
+    """
+    is_bare = F.col("name_term").rlike(r"\A[%_]*+\z")
+    products = catalog.select("name", "category_ids", F.col("product_id").alias("first_product_id"))
+    products = products.withColumn("n_products", F.lit(1))
+    totals = F.sum("n_products").alias("n_products"), F.min("first_product_id").alias("first_product_id")
+
+    bare_terms = name_terms.where(is_bare).withColumn("shortest", F.length(F.translate("name_term", "%", "")))
+    reached = F.least(F.length(F.lower("name")), bare_terms.agg(or_zero(F.max("shortest"))).scalar())
+    per_length = (
+        products.withColumn("reached", reached)
+        .groupBy("category_ids", "reached")
+        .agg(*totals)
+        .withColumn("shortest", F.explode(F.sequence(F.lit(0), "reached")))
+        .groupBy("category_ids", "shortest")
+        .agg(*totals)
+    )
+    hits = union_all([skew_join(per_length, bare_terms, "shortest"), _matches(name_terms.where(~is_bare), products)])
+    return hits.groupBy("name_term", "category_ids").agg(*totals)
+
+
+def _common_sets(asked: DataFrame, hits_per_set: DataFrame, fitting_per_set: DataFrame) -> DataFrame:
+    """Each asked pair of terms with both terms' rows for the category sets that they have in common.
+
+    The sets of the narrower term are listed and those of the other only probed, so a term that fits everything, as the
+    empty one does, isn't multiplied by all the terms that it was searched with.
+    """
+    per_term = {"name_term": hits_per_set, "category_term": fitting_per_set}
+    sized = asked
+    for term, sets in per_term.items():
+        sized = skew_join(sized, sets.groupBy(term).agg(F.count("*").alias(f"{term}_sets")), term)
+    narrower = F.when(F.col("name_term_sets") <= F.col("category_term_sets"), "name_term").otherwise("category_term")
+    sized = checkpoint(sized.select(*per_term, narrower.alias("narrower")))
+    listed = {term: tiled_join(sized.where(F.col("narrower") == term), sets, term) for term, sets in per_term.items()}
+    return union_all(
+        skew_join(listed[term], per_term[other], [other, "category_ids"]) for term, other in permutations(per_term)
+    )
+
+
 def named_searches(search_requests: DataFrame, *columns: str) -> DataFrame:
     """(seq, term, *columns) for the distinct searches that have a name term, lower-cased."""
     terms = search_requests.select("seq", F.lower("name_term").alias("term"), *columns)

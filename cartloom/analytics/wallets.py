@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.distributed.graphs import connected_components, nearest_sources
+from cartloom.distributed.distances import nearest_sources
+from cartloom.distributed.graphs import connected_components
 from cartloom.distributed.joins import skew_join
 from cartloom.operators.lifecycle import checked_log
 from cartloom.sources.scratch import checkpoint

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.distributed.graphs import both_directions
-from cartloom.distributed.joins import skew_join, spread, union_all
+from cartloom.distributed.joins import skew_join, spread, tiled_join, union_all
 from cartloom.functions.rules import or_zero
 from cartloom.sources.scratch import checkpoint, scratch_table
 
@@ -105,24 +105,16 @@ def neighbour_counts(rows: DataFrame) -> DataFrame:
     An item's largest basket is counted by its size alone. The others are merged as bit sets of 64 ids per row, and
     add the members that the largest one lacks.
     """
-    sizes = checkpoint(rows.groupBy("basket").agg(F.count("*").alias("size")))
-    sized = checkpoint(skew_join(rows, sizes, "basket"))
+    sized = skew_join(rows, rows.groupBy("basket").agg(F.count("*").alias("size")), "basket")
     homes = checkpoint(sized.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("home")))
     bit_sets = checkpoint(
-        sized.groupBy("basket", "size", F.shiftright("item", 6).alias("word")).agg(
+        rows.groupBy("basket", F.shiftright("item", 6).alias("word")).agg(
             F.bit_or(F.expr("shiftleft(1L, cast(item & 63 AS int))")).alias("bits")
         )
     )
-    n_tiles = F.ceil(F.col("size") / TILE)
-    visits = (
-        skew_join(sized, homes, "item")
-        .where(F.col("basket") != F.col("home.basket"))
-        .select("item", "home", "basket", F.pmod(F.xxhash64("item"), n_tiles).alias("tile"))
-    )
-    copy_per_tile = bit_sets.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+    visits = checkpoint(skew_join(rows, homes, "item").where(F.col("basket") != F.col("home.basket")))
     met_elsewhere = (
-        spread(visits, "basket", "tile")
-        .join(copy_per_tile, ["basket", "tile"])
+        tiled_join(visits, bit_sets, "basket")
         .groupBy("item", F.col("home.basket").alias("basket"), "word")
         .agg(F.bit_or("bits").alias("met"))
     )

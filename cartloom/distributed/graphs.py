@@ -1,16 +1,12 @@
-"""Components and distances in undirected graphs given as (a, b) edge rows."""
+"""Components of undirected graphs given as (a, b) edge rows."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.distributed.joins import skew_join, union_all
-from cartloom.session import rows_per_slice
-from cartloom.sources.scratch import checkpoint, scratch_table
+from cartloom.distributed.joins import skew_join
+from cartloom.sources.scratch import scratch_table
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -54,71 +50,3 @@ def _is_star_forest(links: DataFrame) -> bool:
         .agg(F.count("*").alias("degree"), F.bool_or(F.col("neighbour") < F.col("node")).alias("is_member"))
     )
     return degrees.where(F.col("is_member") & (F.col("degree") > 1)).isEmpty()
-
-
-def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """(node, distance, source) for every text node that the ``sources`` (node) reach. The lowest source wins ties.
-
-    A search by joins takes one job per step, which is slow on long, thin chains. So components small enough for one
-    task are each searched in memory, and only the larger ones step by step.
-    """
-    edges, sources = checkpoint(edges), checkpoint(sources)
-    components = checkpoint(connected_components(edges))
-    placed_sources = sources.join(components, "node")
-    placed_edges = skew_join(edges, components.withColumnRenamed("node", "a"), "a")
-    reached = (
-        placed_edges.groupBy("component")
-        .agg((F.count("*") <= rows_per_slice(edges.sparkSession)).alias("is_small"))
-        .join(placed_sources.select("component").distinct(), "component")
-    )
-    reached = checkpoint(reached)
-    reached_edges = scratch_table(skew_join(placed_edges, reached, "component"))
-    reached_sources = scratch_table(skew_join(placed_sources, reached, "component"))
-    is_small = F.col("is_small")
-    return union_all(
-        [
-            _at_distance_zero(sources.join(components, "node", "left_anti")),
-            _search_each_component(reached_edges.where(is_small), reached_sources.where(is_small)),
-            _search_by_frontier(reached_edges.where(~is_small), reached_sources.where(~is_small)),
-        ]
-    )
-
-
-def _at_distance_zero(sources: DataFrame) -> DataFrame:
-    return sources.select("node", F.lit(0).alias("distance"), F.col("node").alias("source"))
-
-
-def _search_each_component(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    # Nested, so that it is sent to the executors by value and they don't need this package.
-    def breadth_first(own_edges: pa.Table, own_sources: pa.Table) -> pa.Table:
-        neighbours = defaultdict(list)
-        for a, b in zip(own_edges["a"].to_pylist(), own_edges["b"].to_pylist(), strict=True):
-            neighbours[a].append(b)
-            neighbours[b].append(a)
-        # Starting from sorted sources, the lowest one is the first to arrive wherever several are equally near.
-        queue = [(node, 0, node) for node in sorted(own_sources["node"].to_pylist())]
-        seen = {node for node, _, _ in queue}
-        for node, distance, source in queue:
-            unseen = set(neighbours[node]) - seen
-            seen |= unseen
-            queue.extend((neighbour, distance + 1, source) for neighbour in unseen)
-        nodes, distances, nearest = zip(*queue, strict=True)
-        return pa.table({"node": nodes, "distance": pa.array(distances, pa.int32()), "source": nearest})
-
-    paired = edges.groupBy("component").cogroup(sources.groupBy("component"))
-    return paired.applyInArrow(breadth_first, "node string, distance int, source string")
-
-
-def _search_by_frontier(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    steps = both_directions(edges.select("a", "b"))
-    frontiers = [_at_distance_zero(sources)]
-    while not frontiers[-1].isEmpty():
-        # In an undirected graph a step can only lead back into the last two frontiers.
-        arrivals = (
-            skew_join(steps, frontiers[-1], "node")
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.min("source").alias("source"))
-            .join(union_all(frontiers[-2:]), "node", "left_anti")
-        )
-        frontiers.append(scratch_table(arrivals.withColumn("distance", F.lit(len(frontiers)))))
-    return union_all(frontiers)

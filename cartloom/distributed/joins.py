@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.session import prepare, rows_per_slice
+from cartloom.sources.scratch import scratch_table
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,6 +25,33 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     return rows.join(lookup.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join for keys that may have many rows on both sides. Both sides should be cheap to read twice.
+
+    Adaptive execution judges a key by its input, which is small here. So a key with many pairs has its rows dealt into
+    lanes on either side, and each pair of lanes is a unit of work of its own.
+    """
+    lane_size = isqrt(10 * rows_per_slice(left.sparkSession))
+    sides = left.select(key, F.lit(0).alias("side")).union(right.select(key, F.lit(1)))
+    n_lanes = [F.ceil(F.count_if(F.col("side") == side) / lane_size) for side in (0, 1)]
+    counted = sides.groupBy(key).agg(F.array(*n_lanes).alias("_n_lanes"))
+    crowded = scratch_table(counted.where("_n_lanes[0] * _n_lanes[1] > 1"))
+    if crowded.isEmpty():
+        return spread(left, key).join(right, key)
+    tile = [key, "_lane_0", "_lane_1"]
+
+    def dealt(rows: DataFrame, side: int) -> DataFrame:
+        n_own, n_facing = (F.coalesce(F.col("_n_lanes")[which], F.lit(1)) for which in (side, 1 - side))
+        return (
+            skew_join(rows, crowded, key, "left")
+            .withColumn(f"_lane_{side}", F.pmod(F.xxhash64(*rows.columns), n_own))
+            .withColumn(f"_lane_{1 - side}", F.explode(F.sequence(F.lit(0), n_facing - 1)))
+            .drop("_n_lanes")
+        )
+
+    return spread(dealt(left, 0), *tile).join(spread(dealt(right, 1), *tile), tile).drop(*tile[1:])
+
+
 def spread(rows: DataFrame, *keys: str, expected_rows: int | None = None) -> DataFrame:
     """Use every shuffle partition for rows that are about to multiply; by their size alone they'd get too few.
 

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.distributed.joins import skew_join, spread
+from cartloom.distributed.joins import skew_join, tiled_join
 from cartloom.distributed.ordering import with_numbers
 from cartloom.sources.scratch import checkpoint, scratch_table
 
@@ -41,8 +41,7 @@ def similar_items(rows: DataFrame, min_size: int, threshold: Fraction) -> DataFr
     )
     pair = ["small_item", "large_item", "small_size", "large_size"]
     candidates = (
-        spread(smaller, "member")
-        .join(larger, "member")
+        tiled_join(smaller, larger, "member")
         .where((small_size < large_size) | ((small_size == large_size) & (F.col("small_item") < F.col("large_item"))))
         .where((needed <= small_size) & (2 * needed <= small_size + large_size - n_unshared))
         .groupBy(*pair)

@@ -4,13 +4,14 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartloom.distributed import baskets, claims, graphs, ordering, similarity, text_joins
-from cartloom.distributed.joins import skew_join
+from cartloom.distributed import baskets, claims, communities, distances, graphs, ordering, similarity, text_joins
+from cartloom.distributed.joins import skew_join, tiled_join
 from cartloom.distributed.key_sets import KeySet
 from cartloom.distributed.page_rank import page_rank
 from tests.support.compare import assert_same_rows, rows_of
@@ -29,6 +30,15 @@ def test_a_hot_key_is_split_even_against_an_aggregated_lookup(spark, configure):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_pairs_of_one_key_are_made_by_many_tasks(spark, slices_of):
+    slices_of(40)
+    rows = spark.range(900).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
+    pairs = tiled_join(rows, rows.toDF("other", "key"), "key").select("id", "other", F.spark_partition_id())
+    tasks = Counter(task for *_, task in rows_of(pairs))
+    assert len({pair[:2] for pair in rows_of(pairs)}) == tasks.total() == 300 * 300 + 600
+    assert max(tasks.values()) < tasks.total() / 4
+
+
 @pytest.mark.parametrize(
     "keys", [[], [None], [-(2**63), -5, 0, 1, 1, None, *(3**power for power in range(39)), 2**63 - 1]]
 )
@@ -105,6 +115,26 @@ def test_claims_across_slices_are_settled_in_turn(spark, slices_of):
     )
 
 
+def test_chains_that_each_cross_every_slice_are_settled_side_by_side(spark, slices_of, monkeypatch):
+    slices_of(200)
+    passes = Mock(wraps=claims._outcomes_within_slices)
+    monkeypatch.setattr(claims, "_outcomes_within_slices", passes)
+    # Claimant n is a rival of n + 100, so in the order of the claimants each chain runs through all 20 slices.
+    rows = [(claimant, str(claimant + step)) for claimant in range(2000) for step in (0, 100)]
+    assert_same_rows(claims.losing_claimants(frame(spark, rows, "claimant bigint, item string")), greedy_losers(rows))
+    assert passes.call_count <= 3
+
+
+def test_communities_keep_merging_for_as_many_levels_as_modularity_rises(spark):
+    # Each level joins only two or three neighbours on a ring, and the best stretches have 45 nodes.
+    n_nodes = 2048
+    ring = frame(spark, [(node, (node + 1) % n_nodes, 1) for node in range(n_nodes)], "a int, b int, weight int")
+    labels = dict(rows_of(communities.louvain(ring)))
+    n_inside = sum(labels[node] == labels[(node + 1) % n_nodes] for node in range(n_nodes))
+    by_chance = sum((size / n_nodes) ** 2 for size in Counter(labels.values()).values())
+    assert n_inside / n_nodes - by_chance > 0.95
+
+
 def tangled_graph(chain_length):
     """A shuffled chain, a star with the highest node as its hub, a ring, and a loop on its own."""
     chain = [f"c{number:03}" for number in range(chain_length)]
@@ -114,12 +144,12 @@ def tangled_graph(chain_length):
 
 
 def distances_from(source, edges):
-    distances, queue = {source: 0}, [source]
+    found, queue = {source: 0}, [source]
     for node in queue:
-        for neighbour in {end for edge in edges if node in edge for end in edge} - set(distances):
-            distances[neighbour] = distances[node] + 1
+        for neighbour in {end for edge in edges if node in edge for end in edge} - set(found):
+            found[neighbour] = found[node] + 1
             queue.append(neighbour)
-    return distances
+    return found
 
 
 def test_components_span_long_chains(spark):
@@ -129,14 +159,25 @@ def test_components_span_long_chains(spark):
     assert_same_rows(found, [(node, min(distances_from(node, edges))) for node in nodes])
 
 
-def test_nearest_sources_in_small_and_large_components(spark, slices_of):
-    slices_of(20)
-    edges, sources = tangled_graph(18), ["c003", "c011", "s7", "s2", "r3", "r1", "alone"]
+LONG_CHAIN_ON_A_HUB = [*pairwise(["hub", *map(str, range(400))]), *(("hub", f"leaf {n}") for n in range(300))]
+DENSE_CORE_WITH_A_DETOUR = [*combinations("abcdefgh", 2), *pairwise(["a", *map(str, range(15)), "h"])]
+
+
+@pytest.mark.parametrize(
+    ("edges", "sources", "slice_size"),
+    [
+        (tangled_graph(18), ["c003", "c011", "s7", "s2", "r3", "r1", "alone"], 20),
+        (LONG_CHAIN_ON_A_HUB, ["leaf 7", "300"], 200),
+        (DENSE_CORE_WITH_A_DETOUR, ["3", "c"], 20),
+    ],
+)
+def test_nearest_sources_in_small_and_large_components(spark, slices_of, edges, sources, slice_size):
+    slices_of(slice_size)
     best = {}
     for source in sources:
         for node, distance in distances_from(source, edges).items():
             best[node] = min(best.get(node, (distance, source)), (distance, source))
-    found = graphs.nearest_sources(
+    found = distances.nearest_sources(
         frame(spark, edges, "a string, b string"), frame(spark, [(source,) for source in sources], "node string")
     )
     assert_same_rows(found, [(node, *nearest) for node, nearest in best.items()])
@@ -182,7 +223,14 @@ def test_frequent_sets_of_every_size(spark, contents):
     assert_same_rows(baskets.frequent_sets(basket_rows(spark, contents), 8), expected)
 
 
-def test_neighbour_counts(spark, contents):
+def test_one_huge_basket_of_sparse_ids_is_not_copied(spark):
+    rows = basket_rows(spark, [range(0, 100_000_000, 1000), {0, 1}])
+    counts = baskets.neighbour_counts(rows).groupBy("n_neighbours").count()
+    assert_same_rows(counts, [(1, 1), (99_999, 99_999), (100_000, 1)])
+
+
+def test_neighbour_counts(spark, contents, slices_of):
+    slices_of(10)
     counts = Counter(item for pair in pair_counts(contents) for item in pair)
     expected = [(item, counts[item]) for item in set().union(*contents)]
     assert_same_rows(baskets.neighbour_counts(basket_rows(spark, contents)), expected)
@@ -217,6 +265,15 @@ def test_similar_items_equal_trying_every_pair(spark, contents):
     assert_same_rows(found, [pair for pair in pairs if pair[2] >= 0.3])
 
 
+def test_similar_items_among_a_dozen_heavy_members(spark, slices_of):
+    slices_of(250)
+    random = Random(0)
+    sets = [{*random.sample(range(12), 4), f"own {item}", f"pair {item // 2}"} for item in range(400)]
+    pairs = [(a, b, len(one & other) / len(one | other)) for (a, one), (b, other) in combinations(enumerate(sets), 2)]
+    found = similarity.similar_items(member_rows(spark, sets), 5, Fraction(3, 10))
+    assert_same_rows(found, [pair for pair in pairs if pair[2] >= 0.3])
+
+
 def test_members_of_every_set_do_not_make_every_pair_a_candidate(spark):
     # Neighbouring sets share exactly 3 of 10 members, two of which are in all 30,000 sets.
     sets = [
