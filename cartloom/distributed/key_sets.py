@@ -2,45 +2,60 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import pairwise
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.schemas import LONG
+from cartloom.schemas import LONG, TEXT
 from cartloom.sources.scratch import scratch_table
 
 _MAX_RANGES = 16
 # Ids are summarised in bands of a logarithmic scale. At this resolution, 64-bit ids have fewer than 20,000 of them.
 _BANDS_PER_E_FOLD = 200
+# Texts don't cluster as ids do, so ranges wouldn't help. Up to this many are pushed down one by one.
+_MAX_PREFIXES = 128
+_PREFIX_LENGTH = 32
 
 
 class KeySet:
     """A batch's distinct keys, ready to restrict tables that have the same columns.
 
     The keys are written out, so Spark knows their true size: below its broadcast threshold the table isn't shuffled,
-    and above it the two are joined as usual. If the first column is an id, a few ranges that cover it are pushed down
-    as well, so that the scan skips files without any of the ids.
+    and above it the two are joined as usual. If the first column is an id or a text, a short condition that covers it
+    is pushed down as well, so that the scan skips files without any of the keys.
     """
 
     def __init__(self, keys: DataFrame) -> None:
         self._keys = scratch_table(keys.dropna().distinct())
         first = self._keys.schema[0]
-        self._may_match = _covering_ranges(self._keys, first.name) if first.dataType == LONG else F.lit(True)
+        cover = {LONG: covering_ranges, TEXT: _covering_prefixes}.get(first.dataType)
+        self._may_match = cover(self._keys, first.name) if cover else F.lit(True)
 
     def pick(self, table: DataFrame) -> DataFrame:
         return table.where(self._may_match).join(self._keys, self._keys.columns, "left_semi").select(table.columns)
 
 
-def _covering_ranges(keys: DataFrame, name: str) -> Column:
+def covering_ranges(keys: DataFrame, name: str) -> Column:
     """A condition that holds for all the ids and leaves out the widest gaps between them."""
     band = F.floor(F.asinh(name) * _BANDS_PER_E_FOLD)
-    spans = sorted(keys.groupBy(band.alias("band")).agg(F.min(name), F.max(name)).drop("band").collect())
+    spans = sorted(keys.groupBy(band.alias("band")).agg(F.min(name), F.max(name)).drop("band").dropna().collect())
     if not spans:
         return F.lit(False)
     gaps = [(end, start) for (_, end), (start, _) in pairwise(spans)]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1])
     starts, ends = [spans[0][0], *(start for _, start in widest)], [*(end for end, _ in widest), spans[-1][1]]
-    return reduce(or_, map(F.col(name).between, starts, ends))
+    ranges = zip(starts, ends, strict=True)
+    return F.expr(" OR ".join(f"{name} >= {low}L AND {name} <= {high}L" for low, high in ranges))
+
+
+def _covering_prefixes(keys: DataFrame, name: str) -> Column:
+    prefixes = keys.select(F.left(name, F.lit(_PREFIX_LENGTH))).take(_MAX_PREFIXES + 1)
+    if len(prefixes) > _MAX_PREFIXES:
+        return F.lit(True)
+    return _any_of([F.col(name).startswith(prefix) for (prefix,) in sorted(set(prefixes))])
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else next(iter(conditions), F.lit(False))

@@ -16,10 +16,11 @@ from __future__ import annotations
 import copy
 import json
 import logging
+import re
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 from uuid import uuid4
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartloom.distributed.joins import skew_join, union_all
-from cartloom.distributed.key_sets import KeySet
+from cartloom.distributed.key_sets import KeySet, covering_ranges
 from cartloom.sources.folders import Folder
 from cartloom.sources.scratch import checkpoint, scratch_folder
 
@@ -38,6 +39,7 @@ from cartloom.sources.scratch import checkpoint, scratch_folder
 MERGE_FAN_IN = 16
 
 _PUBLISHED = "_versions"
+_PART_NAME = re.compile(r"[0-9]{10}-[0-9a-f]{8}")
 _COMMIT_NO = "_commit_no"
 _REMOVED = "_removed"
 
@@ -85,7 +87,7 @@ class Store:
             f"{self.folder}/{name}/{part}"
             for name in self.tables
             for part in Folder(self.spark, f"{self.folder}/{name}").names()
-            if (name, part) not in in_use
+            if _PART_NAME.fullmatch(part) and (name, part) not in in_use
         ]
 
     def read(self, name: str, keys: KeySet | None = None, where: Column | None = None) -> DataFrame:
@@ -95,22 +97,32 @@ class Store:
         applied before each key's latest row is picked.
         """
         table = self.tables[name]
-        rows = self._scan(table)
-        if where is not None:
-            rows = rows.where(where)
-        if keys is not None:
-            rows = keys.pick(rows)
+        parts = list(table.parts)
+
+        def scan(some_parts: list[str]) -> DataFrame:
+            rows = self._scan(replace(table, parts=dict.fromkeys(some_parts, 1)))
+            rows = rows if where is None else rows.where(where)
+            return rows if keys is None else keys.pick(rows)
+
         if not table.key:
-            return rows
-        latest = _latest(rows, table.key) if len(table.parts) > 1 else rows
+            return scan(parts)
+        if len(parts) == 1:
+            latest = scan(parts)
+        elif keys is not None:
+            latest = _latest(scan(parts), table.key)
+        else:
+            # The oldest folder has each key once and is usually most of the table, so it is only joined, not grouped.
+            changes = scan(parts[1:])
+            latest = scan(parts[:1]).join(changes, table.key, "left_anti").select(changes.columns)
+            latest = latest.union(_latest(changes, table.key))
         return latest.where(~F.col(_REMOVED)).drop(_COMMIT_NO, _REMOVED)
 
     def unseen(self, rows: DataFrame, key: str, *names: str) -> DataFrame:
-        """The rows whose key is in none of the named tables. Files outside the rows' key range are skipped."""
+        """The rows whose key is in none of the named tables. Files outside the rows' key ranges are skipped."""
         known = [name for name in names if name in self]
         if not known:
             return rows
-        in_range = F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+        in_range = covering_ranges(rows, key)
         seen = union_all(self.read(name, where=in_range).select(key) for name in known)
         return skew_join(rows, seen, key, "left_anti")
 
@@ -171,8 +183,14 @@ class Commit:
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
         self._plan(name, partial(self._write, name, rows, file_format))
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        self._plan(name, partial(self._extend, name, rows, []))
+    def replace_keyed(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Replace a table by one that later commits can upsert into."""
+        first = rows.withColumns({_REMOVED: F.lit(False), _COMMIT_NO: F.lit(0).cast("bigint")})
+        self._plan(name, lambda: replace(self._write(name, first), key=list(key)))
+
+    def append(self, name: str, rows: DataFrame, lookup_by: Sequence[str] = ()) -> None:
+        """Add rows. When folders are merged, rows are sorted by ``lookup_by``, so that lookups can skip most files."""
+        self._plan(name, partial(self._extend, name, rows, [], lookup_by))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], retract: DataFrame | None = None) -> None:
         """Insert or update rows by key, writing only those rows. Keys in ``retract`` are removed unless written."""
@@ -182,7 +200,7 @@ class Commit:
             changes = changes.unionByName(removed.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True)
         earlier_commits = sum(self.store.tables[name].parts.values()) if name in self.store else 0
         changes = changes.withColumn(_COMMIT_NO, F.lit(earlier_commits).cast("bigint"))
-        self._plan(name, partial(self._extend, name, changes, list(key)))
+        self._plan(name, partial(self._extend, name, changes, list(key), key))
 
     def add(self, name: str, differences: DataFrame, key: Sequence[str]) -> None:
         """Add differences to the running totals of their keys, writing only those keys."""
@@ -216,17 +234,17 @@ class Commit:
         rows.write.format(file_format).save(f"{self.store.folder}/{part}")
         return Table(rows.schema.jsonValue(), {part: commits}, file_format)
 
-    def _extend(self, name: str, rows: DataFrame, key: list[str]) -> Table:
+    def _extend(self, name: str, rows: DataFrame, key: list[str], order: Sequence[str]) -> Table:
         old = self.store.tables.get(name, Table(rows.schema.jsonValue(), {}))
         kept, merged, commits = list(old.parts.items()), [], 1
         while [size for _, size in kept[1 - MERGE_FAN_IN :]] == [commits] * (MERGE_FAN_IN - 1):
             merged += kept[1 - MERGE_FAN_IN :]
             del kept[1 - MERGE_FAN_IN :]
             commits *= MERGE_FAN_IN
-        # The union also checks the columns against the table's, and widens a decimal that has outgrown its type.
+        # The union also checks the columns against the table's.
         rows = self.store._scan(Table(old.schema, dict(merged))).unionByName(rows)
-        if key and merged:
-            rows = _latest(rows, key).orderBy(*key)
+        if order and merged:
+            rows = (_latest(rows, key) if key else rows).orderBy(*order)
         new = self._write(name, rows, commits=commits)
         return Table(new.schema, {**dict(kept), **new.parts}, key=key)
 
