@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.distributed.joins import skew_join
+from cartloom.distributed.key_sets import KeySet
 from cartloom.functions.dates import month_label, utc_date, utc_text
 from cartloom.functions.money import line_amount
 from cartloom.functions.rules import first_match
 from cartloom.operators.search import product_category_lists
+from cartloom.sources.scratch import scratch_table
 from cartloom.sources.shop import Shop
 from cartloom.terms import CREATED
 
@@ -19,7 +21,9 @@ def order_history(shop: Shop, email: str | None = None) -> DataFrame:
     orders, items = shop.shop_orders, shop.order_items
     if email is not None:
         orders = orders.where(F.lower("email") == F.lower(F.lit(email)))
-        items = items.join(orders, "order_id", "left_semi")
+        items = scratch_table(items.join(orders, "order_id", "left_semi"))
+        bought = KeySet(items.select("product_id"))
+        shop = shop.replace(**{name: bought.pick(shop[name]) for name in ("products", "product_categories")})
     catalog = product_category_lists(shop).select("product_id", "name", "categories")
     by_name = F.sort_array(F.collect_list(F.struct("name", "product_id", "categories", "unit_price", "quantity")))
     products = F.transform(

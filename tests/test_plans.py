@@ -10,9 +10,13 @@ from cartloom.sources.shop import open_shop
 
 
 @pytest.fixture
-def plan_of(spark, awkward_source, configure, capsys):
-    """The plan that an operator gets when no table is small enough to broadcast."""
+def plan_of(spark, awkward_source, configure, capsys, monkeypatch):
+    """The plans of an operator and of all that it saves on the way, when no table is small enough to broadcast."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    frames = type(spark.range(0))
+    checkpoint, write = frames.checkpoint, frames.write.fget
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: rows.explain("formatted") or checkpoint(rows))
+    monkeypatch.setattr(frames, "write", property(lambda rows: rows.explain("formatted") or write(rows)))
 
     def explain(operator):
         operator(open_shop(spark, awkward_source)).explain("formatted")
@@ -34,7 +38,13 @@ def test_the_product_report_reads_only_what_it_needs(plan_of):
 
 
 def test_the_category_report_filters_orders_at_the_scan(plan_of):
-    assert re.search(r"PushedFilters: .*EqualTo\(status,COMPLETE\)", plan_of(reports.category_units))
+    assert re.search(r"PushedFilters: .*EqualTo\(status,COMPLETE\)", plan_of(reports.category_statistics))
+
+
+def test_one_customer_s_history_reads_only_their_part_of_the_catalog(plan_of, awkward):
+    plan = plan_of(lambda shop: orders.order_history(shop, email=awkward["shop_orders"][0][-1]))
+    scans = re.findall(r"Location: .*/product(?:s|_categories)\.parquet]\nPushedFilters: (.*)", plan)
+    assert len(scans) == 2 and all("LessThanOrEqual(product_id" in filters for filters in scans)
 
 
 def test_a_sample_thins_out_both_orders_and_items(plan_of):
