@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import pairwise
 from pathlib import Path
@@ -36,18 +37,37 @@ class Database:
         return cls(**json.loads(Path(path).read_text()))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Insert rows into a table, creating it if needed. Each task commits its own transaction."""
+        """Insert rows into a table, creating it if needed. A task that is repeated after its commit adds twice."""
         options = {"numPartitions": str(self.max_connections), "batchsize": "10000", **self.properties}
         rows.write.jdbc(self.url, self.relations.get(name, name), mode="append", properties=options)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """A whole table in its declared schema, fetched in key ranges of at most ``rows_per_task`` rows."""
         relation = self.relations.get(name, name)
-        ranges = self._key_ranges(spark, relation, [self._quote(column) for column in KEYS[name]], ["1=1"])
+        ranges = self.key_ranges(spark, relation, KEYS[name])
         rows = spark.read.jdbc(self.url, relation, predicates=ranges, properties=dict(self.properties))
         typed = rows.select([F.col(column.name).cast(column.dataType).alias(column.name) for column in SCHEMAS[name]])
         return typed.coalesce(self.max_connections)
 
+    def key_ranges(self, spark: SparkSession, relation: str, key: Sequence[str]) -> list[str]:
+        """Conditions on the key that divide a table into parts of at most ``rows_per_task`` rows."""
+        return self._key_ranges(spark, relation, [self.quote(column) for column in key], ["1=1"])
+
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Have the database run statements one after another, each in a transaction of its own."""
+        java = spark.sparkContext._jvm.java
+        settings = java.util.Properties()
+        for name, value in self.properties.items():
+            settings.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, settings)) as connection:
+            for statement in statements:
+                with closing(connection.createStatement()) as runner:
+                    runner.execute(statement)
+
+    def quote(self, column: str) -> str:
+        mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
+        return f"{mark}{column}{mark}"
+
     def _key_ranges(self, spark: SparkSession, relation: str, keys: Sequence[str], scopes: Sequence[str]) -> list[str]:
         """Refine conditions that partition a table until each selects few enough rows.
 
@@ -76,10 +96,6 @@ class Database:
         )
         return sorted(spark.read.jdbc(self.url, f"({query}) measured", properties=dict(self.properties)).collect())
 
-    def _quote(self, column: str) -> str:
-        mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
-        return f"{mark}{column}{mark}"
-
 
 def _split(key: str, low: int, high: int, pieces: int) -> list[str]:
     """Conditions that divide ``low..high`` evenly. The outer two are open-ended, so no row escapes them."""
