@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from cartloom.distributed.joins import skew_join, union_all
 from cartloom.distributed.ordering import last_before, min_before, sum_before, with_preceding
 from cartloom.functions.dates import seconds_between, utc_date
-from cartloom.functions.money import money_sum, to_wei
+from cartloom.functions.money import money_sum, to_wei, wei_text
 from cartloom.functions.rules import translate
 from cartloom.operators.intake import with_totals
-from cartloom.schemas import KEYS, REQUEST_LOGS
+from cartloom.schemas import KEYS, REQUEST_LOGS, WEI_SUM
 from cartloom.sources.scratch import checkpoint
 from cartloom.sources.shop import Shop
 from cartloom.terms import (
@@ -26,6 +26,7 @@ from cartloom.terms import (
     PENDING,
     ROUNDING_ALLOWANCE,
     UNPAID,
+    WEI_PER_UNIT,
 )
 
 _STATUS_IN_STATE = {UNPAID: CREATED, PAID: CREATED, IN_DELIVERY: PENDING, DELIVERED: COMPLETE}
@@ -55,13 +56,16 @@ def escrow_reconciliation(shop: Shop) -> DataFrame:
     status, state = F.col("status"), F.col("state")
     has_both = status.isNotNull() & state.isNotNull()
     has_courier = F.lower("courier_address") != NO_COURIER
-    amount_gap = F.abs(F.col("amount_wei") - to_wei(F.col("total")))
+    held, due = wei_text("amount_wei"), to_wei(F.col("total"))
+    gap = F.abs(held.try_cast(WEI_SUM) - due.try_cast(WEI_SUM))
+    # Amounts too long for a decimal were computed here, without rounding, and so must agree digit for digit.
+    is_off = F.coalesce(gap > int(ROUNDING_ALLOWANCE * WEI_PER_UNIT), held != due)
     problems = {
         "no_escrow": state.isNull(),
         "no_order": status.isNull(),
         "state_mismatch": has_both & ~status.eqNullSafe(translate(state, _STATUS_IN_STATE)),
         "courier_mismatch": has_both & (has_courier != state.isin(IN_DELIVERY, DELIVERED)),
-        "amount_mismatch": amount_gap > to_wei(F.lit(ROUNDING_ALLOWANCE)),
+        "amount_mismatch": has_both & is_off,
     }
     found = F.explode(F.array(*[F.when(is_present, problem) for problem, is_present in problems.items()]))
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartloom.distributed.joins import skew_join, union_all
 from cartloom.distributed.ordering import histogram, sum_before, with_numbers, with_preceding
 from cartloom.functions.dates import month_label, seconds_between, utc_date, utc_month, utc_week
-from cartloom.functions.money import courier_share, money_sum, wei_text
+from cartloom.functions.money import courier_share, money_sum, share_text
 from cartloom.functions.rules import first_match, or_zero
 from cartloom.operators.lifecycle import advance, log_verdicts, order_states, replay_log
 from cartloom.sources.scratch import checkpoint
@@ -41,7 +41,7 @@ def orders_ready_for_pickup(shop: Shop) -> DataFrame:
             "order_id",
             "email",
             F.coalesce("pay.ts", "created_at").alias("waiting_since"),
-            wei_text(courier_share(F.col("amount_wei"))).alias("courier_wei"),
+            share_text(courier_share, "amount_wei").alias("courier_wei"),
         )
     )
     return with_numbers(ready, "position", ["waiting_since", "order_id"]).select("position", *ready.columns)

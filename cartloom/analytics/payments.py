@@ -9,7 +9,7 @@ from cartloom.analytics.days import fill_days, last_days
 from cartloom.distributed.joins import skew_join, union_all
 from cartloom.distributed.ordering import histogram
 from cartloom.functions.dates import month_label, utc_date, utc_month
-from cartloom.functions.money import courier_share, owner_share, wei_text
+from cartloom.functions.money import courier_share, owner_share, wei_number, wei_text
 from cartloom.functions.rules import or_zero
 from cartloom.operators.lifecycle import replay_log
 from cartloom.sources.scratch import checkpoint
@@ -27,12 +27,13 @@ def escrow_daily_balance(shop: Shop) -> DataFrame:
     way.
     """
     progress = checkpoint(replay_log(shop))
-    opening = shop.escrows.where(F.col("state").isin(PAID, IN_DELIVERY)).agg(or_zero(F.sum("amount_wei"))).scalar()
+    amount = wei_number("amount_wei")
+    opening = shop.escrows.where(F.col("state").isin(PAID, IN_DELIVERY)).agg(or_zero(F.sum(amount))).scalar()
     flows = union_all(
         [
             shop.order_commands.select(utc_date("ts").alias("day")).distinct(),
-            progress.select(utc_date("pay.ts").alias("day"), F.col("amount_wei").alias("paid_in")),
-            progress.select(utc_date("deliver.ts").alias("day"), F.col("amount_wei").alias("paid_out")),
+            progress.select(utc_date("pay.ts").alias("day"), amount.alias("paid_in")),
+            progress.select(utc_date("deliver.ts").alias("day"), amount.alias("paid_out")),
         ]
     )
     per_day = (
@@ -59,7 +60,7 @@ def wallet_net_flows(shop: Shop) -> DataFrame:
     the courier, and the shop's share to ``owner``.
     """
     progress = checkpoint(replay_log(shop))
-    amount = F.col("amount_wei")
+    amount = wei_number("amount_wei")
     payments = progress.where(F.col(PAY).isNotNull()).select(
         F.coalesce("pay.wallet", F.lit(UNKNOWN_WALLET)).alias("wallet"),
         amount.alias("paid"),
@@ -89,7 +90,7 @@ def courier_monthly_earnings(shop: Shop) -> DataFrame:
         replay_log(shop)
         .where(F.col(DELIVER).isNotNull())
         .groupBy(utc_month("deliver.ts").alias("month"), F.lower("courier_address").alias("courier_address"))
-        .agg(F.count("*").alias("n_deliveries"), F.sum(courier_share(F.col("amount_wei"))).alias("earned"))
+        .agg(F.count("*").alias("n_deliveries"), F.sum(courier_share(wei_number("amount_wei"))).alias("earned"))
     )
     standings = histogram(earnings, "earned", ["month"], descending=True)
     return skew_join(earnings, standings, ["month", "earned"]).select(

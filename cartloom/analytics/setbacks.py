@@ -51,7 +51,7 @@ def stranded_catalog_products(shop: Shop) -> DataFrame:
 
     One row per name, ignoring case, with its latest sound line, so that the rows can be sent again as they are.
     """
-    decisions = catalog.decide_uploads(uploads_from_log(shop.catalog_uploads), shop.products)
+    decisions = catalog.decide_uploads(uploads_from_log(shop.catalog_uploads), catalog.name_keys(shop.products))
     latest_line = F.max(F.struct("upload_id", "line_no", "categories", "name", "price"))
     return (
         skew_join(decisions.stranded_lines, decisions.accepted_lines, "name_key", "left_anti")

@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from fractions import Fraction
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ _HELP = {
     "source": "folder of the shop's tables, or database:FILE with JDBC settings in a JSON file",
     "target": "folder to publish to; without it the job is a dry run",
     "upload_folder": "folder of <upload_id>.csv files",
+    "feed": "target to which shop_change_feed has published",
+    "database": "JSON file with JDBC settings",
 }
 
 logger = logging.getLogger("cartloom")
@@ -30,7 +33,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = vars(_parser().parse_args(arguments))
     name, result_folder, n_shown = options.pop("job"), options.pop("save"), options.pop("show")
     if "feeds" in options:
-        options["feeds"] = Feeds(*map(options.pop, ("feeds", "files_per_batch", "interval", "max_lateness")))
+        options["feeds"] = Feeds(*map(options.pop, ("feeds", "files_per_batch", "interval")))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     spark = spark or build_session(f"cartloom {name}")
@@ -63,7 +66,6 @@ def _add_parameters(options: argparse.ArgumentParser, job: Callable[..., DataFra
             options.add_argument("--feeds", required=True, help="watched folder with one subfolder per request log")
             options.add_argument("--files-per-batch", type=int, default=Feeds.files_per_batch, metavar="N")
             options.add_argument("--interval", type=_seconds, metavar="SECONDS", help="keep polling this often")
-            options.add_argument("--max-lateness", type=_seconds, metavar="SECONDS", help="forget older state")
             continue
         is_required = parameter.default is parameter.empty
         default = None if is_required else parameter.default
@@ -71,13 +73,20 @@ def _add_parameters(options: argparse.ArgumentParser, job: Callable[..., DataFra
             f"--{name.replace('_', '-')}",
             required=is_required,
             default=default,
-            type=_source if name == "source" else _parser_for(default),
-            help=_HELP.get(name) or (None if default is None else f"default: {default}"),
+            type={"source": _source, "database": Database.from_file}.get(name) or _parser_for(default),
+            help=_HELP.get(name) or _default_help(default),
         )
 
 
+def _default_help(default: Any) -> str | None:
+    if isinstance(default, timedelta):
+        return f"in seconds; default: {default.total_seconds():g}"
+    return None if default is None else f"default: {default}"
+
+
 def _parser_for(default: Any) -> Callable[[str], Any]:
-    return {date: date.fromisoformat, int: int}.get(type(default), str)
+    parsers = {date: date.fromisoformat, timedelta: _seconds, int: int, float: float, Fraction: Fraction}
+    return parsers.get(type(default), str)
 
 
 def _source(text: str) -> str | Database:

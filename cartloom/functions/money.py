@@ -1,23 +1,36 @@
-"""Exact arithmetic on prices and wei. Wei amounts exceed 64 bits, so everything stays decimal."""
+"""Exact arithmetic on prices and wei. Wei exceed 64 bits, so they are held as decimals or as plain digits."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cartloom.functions.rules import or_zero
-from cartloom.schemas import MONEY, MONEY_SUM, WEI_SUM
+from cartloom.schemas import MONEY, MONEY_SUM, WEI, WEI_SUM
 from cartloom.terms import OWNER_SHARE, WEI_PER_UNIT
 
-_DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})? *+\z"
+_PLAIN_NUMBER = r"\A[0-9]{1,18}(?:\.[0-9]{0,18})?\z"
+# Sign, whole part without leading zeros, fraction and exponent.
+_DECIMAL_NUMBER = r"\A *+([+-]?)(?=\.?[0-9])0*+([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))? *+\z"
+
+# Whole cents are worth a number of wei that ends in more zeros than these. Beyond the range of decimals, they are set
+# aside for a calculation and put back afterwards.
+_SPARE_ZEROS = "0" * 10
 
 
 def parse_price(text: Column) -> Column:
     """A decimal number rounded half up to cents; null if the text is none, or the price is too large to store.
 
-    Exponents are limited to four digits: a larger one gives no storable price, but would be costly to expand.
+    Only the leading digits and the place of the point matter, so no exponent is ever expanded.
     """
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(MONEY))
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL_NUMBER, group) for group in range(1, 5))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    point = F.length(digits) - F.length(fraction) + or_zero(exponent.try_cast("double"))
+    in_range = F.greatest(F.least(point, F.lit(MONEY.precision)), F.lit(-MONEY.precision)).cast("int")
+    shortened = F.concat(sign, F.lit("0."), F.left(digits, F.lit(MONEY.precision + 1)), F.lit("e"), in_range)
+    return F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(_DECIMAL_NUMBER), shortened).try_cast(MONEY)
 
 
 def money_sum(amount: Column | str) -> Column:
@@ -31,7 +44,14 @@ def line_amount() -> Column:
 
 
 def to_wei(amount: Column) -> Column:
-    return (amount * F.lit(WEI_PER_UNIT)).cast(WEI_SUM)
+    """What an amount of money is worth in wei, as plain digits. They may be more than any decimal holds."""
+    leading = (amount * (WEI_PER_UNIT // 10 ** len(_SPARE_ZEROS))).cast(WEI_SUM)
+    return F.when(leading == 0, "0").otherwise(F.concat(leading.cast("string"), F.lit(_SPARE_ZEROS)))
+
+
+def wei_number(name: str) -> Column:
+    """A column of wei, held as decimals or as digits, in the type for sums. An amount beyond that type is an error."""
+    return F.col(name).cast(WEI_SUM)
 
 
 def owner_share(amount_wei: Column) -> Column:
@@ -44,6 +64,16 @@ def courier_share(amount_wei: Column) -> Column:
     return amount_wei - owner_share(amount_wei)
 
 
+def share_text(share: Callable[[Column], Column], name: str) -> Column:
+    """A share of a column of wei as plain digits, exact for every amount that an order can have."""
+    digits = F.col(name).cast("string")
+    leading = F.left(digits, F.length(digits) - len(_SPARE_ZEROS)).cast(WEI_SUM)
+    of_long_amount = F.concat(wei_text(share(leading)), F.lit(_SPARE_ZEROS))
+    is_long = (F.length(digits) > WEI.precision) & digits.endswith(f"0{_SPARE_ZEROS}")
+    return F.when(is_long, of_long_amount).otherwise(wei_text(share(wei_number(name))))
+
+
 def wei_text(amount_wei: Column | str) -> Column:
     """A wei amount as plain digits, which readers without wide decimals keep exact; '0' where it is null."""
-    return or_zero(amount_wei).cast(WEI_SUM).cast("string")
+    amount = F.col(amount_wei) if isinstance(amount_wei, str) else amount_wei
+    return F.coalesce(amount.cast("string"), F.lit("0"))

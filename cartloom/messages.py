@@ -7,6 +7,9 @@ EMPTY_PRICE = "Incorrect quantity on line %d."
 WRONG_PRICE = "Incorrect price on line %d."
 PRODUCT_EXISTS = "Product %s already exists."
 
+# Price lists; %d is the zero-based line number.
+PRICED_PRODUCT_UNKNOWN = "Invalid product on line %d."
+
 # Order requests; %d is the zero-based position of the item.
 REQUESTS_MISSING = "Field requests is missing."
 PRODUCT_ID_MISSING = "Product id is missing for request number %d."

@@ -14,8 +14,10 @@ from cartloom import messages
 from cartloom.distributed.joins import skew_join
 from cartloom.distributed.ordering import SLICE, with_slice
 from cartloom.functions.bodies import member, order_id_of, wallet_error, wallet_of, with_document
-from cartloom.functions.money import courier_share, owner_share, wei_text
+from cartloom.functions.large_bodies import with_parsable_bodies
+from cartloom.functions.money import courier_share, owner_share, share_text, wei_text
 from cartloom.functions.rules import first_match, or_zero, translate
+from cartloom.schemas import WEI_SUM
 from cartloom.sources.scratch import checkpoint
 from cartloom.sources.shop import Shop
 from cartloom.terms import (
@@ -43,10 +45,10 @@ _FIRST_STEPS = [step for steps in _STEPS_FROM.values() for step in steps]
 
 
 def decode_commands(commands: DataFrame) -> DataFrame:
-    """Each logged command with what its body and roles say. It needs no other row, so it also applies to a stream."""
+    """Each logged command with what its body and roles say."""
     is_pick_up, address = F.col("action") == PICK_UP, member("document", "address")
     has_role = F.array_contains("caller_roles", translate(F.col("action"), COMMAND_ROLES))
-    return with_document(commands).select(
+    return with_document(with_parsable_bodies(commands)).select(
         "seq",
         "ts",
         "action",
@@ -73,7 +75,9 @@ def check_commands(decoded: DataFrame, shop: Shop) -> DataFrame:
         (~F.col("has_id"), messages.ORDER_ID_MISSING),
         (F.col("state").isNull(), messages.INVALID_ORDER_ID),
     )
-    lacks_funds = F.col("balance_wei") < F.col("amount_wei") + or_zero("fee_wei")
+    # No balance covers an amount that is too long for a decimal.
+    funds, due = F.col("balance_wei") - or_zero("fee_wei"), F.col("amount_wei")
+    lacks_funds = F.coalesce(funds < due.try_cast(WEI_SUM), funds.isNotNull() & due.isNotNull())
     stored = shop.shop_orders.select("order_id", "status").join(shop.escrows, "order_id")
     return skew_join(decoded.distinct(), stored, "order_id", "left").select(
         "seq",
@@ -86,11 +90,11 @@ def check_commands(decoded: DataFrame, shop: Shop) -> DataFrame:
         "actor",
         "fee_wei",
         F.col("actor").eqNullSafe(F.lower("customer_address")).alias("is_customer"),
-        F.coalesce(lacks_funds, F.lit(False)).alias("lacks_funds"),
+        lacks_funds.alias("lacks_funds"),
         F.col("status").alias("stored_status"),
         F.col("state").alias("stored_state"),
         F.col("courier_address").alias("stored_courier"),
-        "amount_wei",
+        due.cast("string").alias("amount_wei"),
     )
 
 
@@ -99,6 +103,16 @@ def checked_log(shop: Shop) -> DataFrame:
     return checkpoint(check_commands(decode_commands(shop.order_commands), shop))
 
 
+def from_first_state(checked: DataFrame, history: DataFrame) -> DataFrame:
+    """Newly checked commands, with each order as it was stored before the commands of earlier runs moved it."""
+    stored = ["stored_status", "stored_state", "stored_courier"]
+    origins = history.select("order_id", F.struct(*stored).alias("origin")).distinct()
+    rebased = skew_join(checked, origins, "order_id", "left").withColumns(
+        {name: F.coalesce(f"origin.{name}", name) for name in stored}
+    )
+    return rebased.select(checked.columns)
+
+
 def order_progress(checked: DataFrame) -> DataFrame:
     """One row per order for which any of the checked commands is accepted.
 
@@ -230,7 +244,7 @@ def log_verdicts(shop: Shop) -> DataFrame:
 
 def advance(table: DataFrame, progress: DataFrame) -> DataFrame:
     """A table keyed by ``order_id``, with whichever of status, state and courier it has brought up to date."""
-    moving = [name for name in ("status", "state", "courier_address") if name in table.columns]
+    moving = _moving_columns(table)
     news = progress.select("order_id", *[F.col(name).alias(f"new_{name}") for name in moving])
     return (
         table.join(news, "order_id", "left")
@@ -239,6 +253,18 @@ def advance(table: DataFrame, progress: DataFrame) -> DataFrame:
     )
 
 
+def advanced_rows(table: DataFrame, progress: DataFrame) -> DataFrame:
+    """Only the rows that ``advance`` changes, as it leaves them."""
+    moving = _moving_columns(table)
+    news = progress.select("order_id", F.struct(*moving).alias("new"))
+    changed = table.join(news, "order_id").where(F.struct(*moving) != F.col("new"))
+    return changed.select(*table.drop(*moving).columns, "new.*")
+
+
+def _moving_columns(table: DataFrame) -> list[str]:
+    return [name for name in ("status", "state", "courier_address") if name in table.columns]
+
+
 def order_states(shop: Shop) -> DataFrame:
     """Every order with its escrow's ``state`` and ``courier_address``, both null without escrow."""
     return shop.shop_orders.join(shop.escrows.select("order_id", "state", "courier_address"), "order_id", "left")
@@ -246,14 +272,13 @@ def order_states(shop: Shop) -> DataFrame:
 
 def payouts(delivered: DataFrame, settled_at: Column) -> DataFrame:
     """Ledger rows for delivered escrows: the amount split between owner and courier, as plain digits."""
-    amount = F.col("amount_wei")
     return delivered.select(
         "order_id",
         F.lower("courier_address").alias("courier_address"),
         settled_at.alias("settled_at"),
-        wei_text(amount).alias("amount_wei"),
-        wei_text(owner_share(amount)).alias("owner_wei"),
-        wei_text(courier_share(amount)).alias("courier_wei"),
+        wei_text("amount_wei").alias("amount_wei"),
+        share_text(owner_share, "amount_wei").alias("owner_wei"),
+        share_text(courier_share, "amount_wei").alias("courier_wei"),
     )
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.distributed.joins import union_all
-from cartloom.operators import accounts
-from cartloom.plans import steps
+from cartloom.operators import accounts, erasure
+from cartloom.plans import steps, tables
+from cartloom.schemas import STORED_TABLES
 from cartloom.sources.shop import Source, open_shop
 from cartloom.sources.store import Store
 from cartloom.terms import DELETE, SIGN_UP_ROLES
@@ -46,6 +47,23 @@ def apply_account_requests(spark: SparkSession, source: Source, target: str | No
     return _verdicts(_apply(spark, source, target, F.lit(True)), F.lit(True))
 
 
+def erase_deleted_users(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Publish accounts, orders and the logs that hold emails without the users who left, and list their rows.
+
+    Orders stay, with 'erased' for an email, so the sales reports don't change. The job needs a target of its own,
+    because the records that other jobs keep would still name those users.
+    """
+    store = Store(spark, target)
+    if store.tables and not store.notes.get("is_erased"):
+        raise ValueError(f"{store.folder} holds other jobs' tables; erase_deleted_users needs its own target")
+    cleaned = erasure.without_deleted_users(open_shop(spark, source, verify=True))
+    with store.commit() as commit:
+        commit.notes["is_erased"] = True
+        for name, rows in cleaned.items():
+            commit.replace(name, tables.as_published(name, rows) if name in STORED_TABLES else rows)
+    return tables.listing(store, list(cleaned), "email")
+
+
 def _apply(spark: SparkSession, source: Source, target: str | None, is_wanted: Column) -> Store:
     shop, store = open_shop(spark, source, verify=True), Store(spark, target)
     with store.commit() as commit:
@@ -54,5 +72,5 @@ def _apply(spark: SparkSession, source: Source, target: str | None, is_wanted: C
 
 
 def _verdicts(store: Store, is_wanted: Column) -> DataFrame:
-    tables = ("accepted_account_requests", "rejected_account_requests")
-    return union_all(store.read(name, where=is_wanted) for name in tables).select("seq", "user_id", "error")
+    names = ("accepted_account_requests", "rejected_account_requests")
+    return union_all(store.read(name, where=is_wanted) for name in names).select("seq", "user_id", "error")

@@ -1,7 +1,10 @@
-"""Read-only analyses with their usual settings. ``cartloom.analytics`` has the same functions with parameters."""
+"""Read-only analyses of a source. ``cartloom.analytics`` has the same functions on a shop that is already open."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartloom.analytics import affinity, audits, customers, fulfilment, payments, sales, searches, setbacks, wallets
@@ -18,19 +21,19 @@ def category_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     return sales.category_sales_rollup(open_shop(spark, source))
 
 
-def top_products_per_category(spark: SparkSession, source: Source) -> DataFrame:
-    """List the five best-selling products of every category."""
-    return sales.top_products_per_category(open_shop(spark, source))
+def top_products_per_category(spark: SparkSession, source: Source, places: int = 5) -> DataFrame:
+    """List the best-selling products of every category."""
+    return sales.top_products_per_category(open_shop(spark, source), places)
 
 
-def product_revenue_classes(spark: SparkSession, source: Source) -> DataFrame:
+def product_revenue_classes(spark: SparkSession, source: Source, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Sort the catalog into A, B and C products by their cumulative share of delivered revenue."""
-    return sales.product_revenue_classes(open_shop(spark, source))
+    return sales.product_revenue_classes(open_shop(spark, source), a_percent, b_percent)
 
 
-def unsold_products(spark: SparkSession, source: Source) -> DataFrame:
-    """Find products that were never ordered, or not in the last 90 days."""
-    return sales.unsold_products(open_shop(spark, source))
+def unsold_products(spark: SparkSession, source: Source, min_idle_days: int = 90) -> DataFrame:
+    """Find products that were never ordered, or not for a long time."""
+    return sales.unsold_products(open_shop(spark, source), min_idle_days)
 
 
 def product_price_history(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,14 +46,16 @@ def category_rank_history(spark: SparkSession, source: Source) -> DataFrame:
     return sales.category_rank_history(open_shop(spark, source))
 
 
-def category_price_elasticity(spark: SparkSession, source: Source) -> DataFrame:
+def category_price_elasticity(
+    spark: SparkSession, source: Source, min_items: int = 30, min_variance: float = 1e-6
+) -> DataFrame:
     """Fit, per category, how the quantity ordered responds to the price."""
-    return sales.category_price_elasticity(open_shop(spark, source))
+    return sales.category_price_elasticity(open_shop(spark, source), min_items, min_variance)
 
 
-def customer_value_scores(spark: SparkSession, source: Source) -> DataFrame:
+def customer_value_scores(spark: SparkSession, source: Source, levels: int = 5) -> DataFrame:
     """Score every customer from 1 to 5 on recency, frequency and spend."""
-    return customers.customer_value_scores(open_shop(spark, source))
+    return customers.customer_value_scores(open_shop(spark, source), levels)
 
 
 def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
@@ -73,14 +78,16 @@ def escrow_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     return audits.escrow_reconciliation(open_shop(spark, source))
 
 
-def double_submitted_orders(spark: SparkSession, source: Source) -> DataFrame:
-    """Find order requests that a customer sent again within a minute."""
-    return audits.double_submitted_orders(open_shop(spark, source))
+def double_submitted_orders(
+    spark: SparkSession, source: Source, within: timedelta = timedelta(seconds=60)
+) -> DataFrame:
+    """Find order requests that a customer sent again right away."""
+    return audits.double_submitted_orders(open_shop(spark, source), within)
 
 
-def log_delivery_audit(spark: SparkSession, source: Source) -> DataFrame:
+def log_delivery_audit(spark: SparkSession, source: Source, late_after: timedelta = timedelta(minutes=10)) -> DataFrame:
     """Measure repeats, delays and disorder in the request logs, to know how long a stream must wait."""
-    return audits.log_delivery_audit(open_shop(spark, source))
+    return audits.log_delivery_audit(open_shop(spark, source), late_after)
 
 
 def escrow_daily_balance(spark: SparkSession, source: Source) -> DataFrame:
@@ -128,9 +135,9 @@ def command_rejections_daily(spark: SparkSession, source: Source) -> DataFrame:
     return fulfilment.command_rejections_daily(open_shop(spark, source))
 
 
-def order_request_recovery(spark: SparkSession, source: Source) -> DataFrame:
+def order_request_recovery(spark: SparkSession, source: Source, within: timedelta = timedelta(hours=24)) -> DataFrame:
     """Measure, per kind of error, how often a rejected customer gets an order through within a day."""
-    return setbacks.order_request_recovery(open_shop(spark, source))
+    return setbacks.order_request_recovery(open_shop(spark, source), within)
 
 
 def declined_payments(spark: SparkSession, source: Source) -> DataFrame:
@@ -148,9 +155,9 @@ def search_log_results(spark: SparkSession, source: Source) -> DataFrame:
     return searches.search_log_results(open_shop(spark, source))
 
 
-def search_conversion(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure, per search term, how often the searcher orders a matching product within the hour."""
-    return searches.search_conversion(open_shop(spark, source))
+def search_conversion(spark: SparkSession, source: Source, within: timedelta = timedelta(minutes=60)) -> DataFrame:
+    """Measure, per search term, how often the searcher soon orders a matching product."""
+    return searches.search_conversion(open_shop(spark, source), within)
 
 
 def search_spelling_suggestions(spark: SparkSession, source: Source) -> DataFrame:
@@ -158,24 +165,26 @@ def search_spelling_suggestions(spark: SparkSession, source: Source) -> DataFram
     return searches.search_spelling_suggestions(open_shop(spark, source))
 
 
-def bought_together(spark: SparkSession, source: Source) -> DataFrame:
+def bought_together(spark: SparkSession, source: Source, min_orders: int = 3) -> DataFrame:
     """Find pairs of products that are ordered together, with confidence and lift."""
-    return affinity.bought_together(open_shop(spark, source))
+    return affinity.bought_together(open_shop(spark, source), min_orders)
 
 
-def frequent_product_sets(spark: SparkSession, source: Source) -> DataFrame:
+def frequent_product_sets(
+    spark: SparkSession, source: Source, min_orders: int = 10, min_share: Fraction = Fraction(1, 1000)
+) -> DataFrame:
     """Find all sets of products that are often ordered together, as candidates for bundles."""
-    return affinity.frequent_product_sets(open_shop(spark, source))
+    return affinity.frequent_product_sets(open_shop(spark, source), min_orders, min_share)
 
 
-def product_centrality(spark: SparkSession, source: Source) -> DataFrame:
+def product_centrality(spark: SparkSession, source: Source, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Score products by how central they are in the network of joint purchases."""
-    return affinity.product_centrality(open_shop(spark, source))
+    return affinity.product_centrality(open_shop(spark, source), iterations, damping)
 
 
-def product_communities(spark: SparkSession, source: Source) -> DataFrame:
+def product_communities(spark: SparkSession, source: Source, min_orders: int = 3, min_lift: float = 2.0) -> DataFrame:
     """Group products that sell together, as proposals for new categories."""
-    return affinity.product_communities(open_shop(spark, source))
+    return affinity.product_communities(open_shop(spark, source), min_orders, min_lift)
 
 
 def customer_wallet_clusters(spark: SparkSession, source: Source) -> DataFrame:
@@ -183,6 +192,6 @@ def customer_wallet_clusters(spark: SparkSession, source: Source) -> DataFrame:
     return wallets.customer_wallet_clusters(open_shop(spark, source))
 
 
-def suspect_wallet_reach(spark: SparkSession, source: Source) -> DataFrame:
+def suspect_wallet_reach(spark: SparkSession, source: Source, min_orders: int = 5) -> DataFrame:
     """Find all wallets connected to those that try to confirm other people's deliveries."""
-    return wallets.suspect_wallet_reach(open_shop(spark, source))
+    return wallets.suspect_wallet_reach(open_shop(spark, source), min_orders)

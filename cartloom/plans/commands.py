@@ -31,8 +31,8 @@ def replay_order_commands(spark: SparkSession, source: Source, target: str | Non
 def apply_order_commands(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Merge the commands into orders and escrows, publish both, and return each order's state and its times.
 
-    Commands that are turned down change nothing and go to ``rejected_commands``. A later run takes new commands from
-    the published states; unlike the streams, it doesn't revisit earlier verdicts.
+    Commands that are turned down change nothing and go to ``rejected_commands``. A later run replays the orders
+    that its new commands name, so a late command counts in its place, and writes only the orders that change.
     """
     shop, store = open_shop(spark, source, verify=True), Store(spark, target)
     with store.commit() as commit:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.functions.dates import utc_midnight
-from cartloom.functions.money import money_sum, wei_text
 from cartloom.operators import intake, orders
 from cartloom.plans import steps
 from cartloom.sources.shop import Source, open_shop
@@ -50,15 +49,7 @@ def place_orders(spark: SparkSession, source: Source, target: str | None = None)
         intake.with_totals(placed.join(new_orders, "order_id"), new_items, "order_id")
         .join(new_escrows, "order_id")
         .select(
-            "order_id",
-            "seq",
-            "created_at",
-            "email",
-            "status",
-            "n_items",
-            money_sum("total").alias("total"),
-            "customer_address",
-            wei_text("amount_wei").alias("amount_wei"),
+            "order_id", "seq", "created_at", "email", "status", "n_items", "total", "customer_address", "amount_wei"
         )
     )
 

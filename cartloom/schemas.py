@@ -36,6 +36,14 @@ STORED_TABLES = {
     "accounts": _table(user_id=LONG, email=TEXT, forename=TEXT, surname=TEXT, role_id=LONG),
 }
 
+# As the jobs publish them. A valid order can cost more than the declared types hold, and its wei more than any decimal
+# does, so totals are always wide and wei are always plain digits.
+PUBLISHED_TABLES = {
+    **STORED_TABLES,
+    "shop_orders": _table(order_id=LONG, created_at=TIME, total=MONEY_SUM, status=TEXT, email=TEXT),
+    "escrows": _table(order_id=LONG, state=TEXT, customer_address=TEXT, courier_address=TEXT, amount_wei=TEXT),
+}
+
 # The first column of a log is the order in which the shop got the requests. Rows that share it are exact copies.
 REQUEST_LOGS = {
     "catalog_uploads": _table(upload_id=LONG, ts=TIME, logged_at=TIME, content=TEXT),
@@ -57,6 +65,9 @@ REQUEST_LOGS = {
     "search_requests": _table(seq=LONG, ts=TIME, logged_at=TIME, email=TEXT, name_term=TEXT, category_term=TEXT),
 }
 
-SCHEMAS = {**STORED_TABLES, **REQUEST_LOGS}
+# One row per line of an uploaded price list. Rows that share upload and line are exact copies.
+PRICE_CHANGES = _table(upload_id=LONG, line_no=LONG, ts=TIME, logged_at=TIME, product_id=LONG, price=MONEY)
+
+SCHEMAS = {**STORED_TABLES, **REQUEST_LOGS, "price_changes": PRICE_CHANGES}
 
-KEYS = {name: schema.names[:2] if name == "order_items" else schema.names[:1] for name, schema in SCHEMAS.items()}
+KEYS = {name: schema.names[: 2 if name in ("order_items", "price_changes") else 1] for name, schema in SCHEMAS.items()}

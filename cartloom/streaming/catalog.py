@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartloom.operators.catalog import imported_products
+from cartloom.distributed.key_sets import KeySet
+from cartloom.operators import catalog
 from cartloom.plans import steps
 from cartloom.sources.shop import Source, open_shop
 from cartloom.sources.store import Commit, Store
@@ -16,14 +17,27 @@ def stream_catalog_uploads(spark: SparkSession, source: Source, feeds: Feeds, ta
     """Import uploads as they arrive, each against the catalog that the earlier ones left.
 
     An imported product may be ordered at once and so is never withdrawn. The feed should therefore deliver the uploads
-    in the order of their ids; one that is overtaken is decided when it arrives.
+    in the order of their ids; one that is overtaken is decided when it arrives. The target keeps the sorted names and
+    the next ids, so a micro-batch reads neither products nor links.
     """
     shop, store = open_shop(spark, source, verify=True), Store(spark, target)
+    if "product_names" not in store:
+        stored = shop.updated_by(store)
+        with store.commit() as first:
+            first.append("product_names", catalog.name_keys(stored.products).orderBy("name_key"))
+            first.notes["free_ids"] = catalog.free_ids(stored.products, stored.product_categories)
 
     def step(batch: DataFrame, commit: Commit) -> None:
-        steps.import_catalog(uploads_from_log(batch), shop, commit)
+        current, uploads = shop.updated_by(store), steps.pending_uploads(uploads_from_log(batch), store)
+        taken = store.read("product_names", KeySet(catalog.uploaded_names(uploads)))
+        decisions = catalog.decide_uploads(uploads, taken)
+        product_id, link_id = commit.notes["free_ids"]
+        additions = catalog.catalog_additions(decisions.accepted_lines, current, [product_id, link_id])
+        steps.add_to_catalog(decisions, additions, current, commit)
+        commit.append("product_names", catalog.name_keys(additions.products), lookup_by=["name_key"])
+        commit.notes["free_ids"] = [product_id + additions.products.count(), link_id + additions.links.count()]
 
     feeds.follow("catalog_uploads", feeds.read(spark, "catalog_uploads"), store, step)
-    return imported_products(store.read("product_origins"), shop.updated_by(store)).select(
+    return catalog.imported_products(store.read("product_origins"), shop.updated_by(store)).select(
         "upload_id", "line_no", "product_id", "name", "price", "categories"
     )

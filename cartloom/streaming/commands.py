@@ -7,15 +7,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartloom.functions.bodies import order_id_of, with_document
-from cartloom.functions.dates import micros
+from cartloom.distributed.key_sets import KeySet
+from cartloom.functions.dates import micros, period_index
 from cartloom.operators import lifecycle
+from cartloom.session import prepare
 from cartloom.sources.shop import Source, open_shop
 from cartloom.sources.store import Commit, Store
 from cartloom.streaming.feeds import Feeds
-from cartloom.streaming.tracking import CONTENDERS, command_feed, track_orders
+from cartloom.streaming.tracking import CONTENDERS, track_orders
 from cartloom.terms import NO_COURIER, PAY
 
+_BURST_PERIOD = timedelta(minutes=5)
+
 
 def stream_command_outcomes(spark: SparkSession, source: Source, feeds: Feeds, target: str | None = None) -> DataFrame:
     """Keep a table of every command's verdict, correcting those that a late command overturns."""
@@ -30,7 +33,7 @@ def stream_command_outcomes(spark: SparkSession, source: Source, feeds: Feeds, t
         commit.upsert("command_outcomes", verdicts.select("seq", "order_id", "error"), ["seq"])
         commit.append("checked_commands", tracked.checked.where(F.col("error").isNull()))
 
-    feeds.follow("command_outcomes", command_feed(spark, feeds), store, step)
+    feeds.follow("command_outcomes", feeds.read(spark, "order_commands"), store, step, lifecycle.decode_commands)
     return store.read("command_outcomes")
 
 
@@ -46,7 +49,7 @@ def stream_order_states(spark: SparkSession, source: Source, feeds: Feeds, targe
         progress = track_orders(batch, shop, commit).progress
         commit.upsert("order_states", progress.select(columns), ["order_id"])
 
-    feeds.follow("order_states", command_feed(spark, feeds), store, step)
+    feeds.follow("order_states", feeds.read(spark, "order_commands"), store, step, lifecycle.decode_commands)
     return store.read("order_states")
 
 
@@ -62,7 +65,7 @@ def stream_settlements(spark: SparkSession, source: Source, feeds: Feeds, target
         undeliverable = tracked.progress.where(F.col("pick_up.wallet") == NO_COURIER)
         commit.upsert("settlements", entries, ["order_id"], retract=undeliverable)
 
-    feeds.follow("settlements", command_feed(spark, feeds), store, step)
+    feeds.follow("settlements", feeds.read(spark, "order_commands"), store, step, lifecycle.decode_commands)
     return store.read("settlements")
 
 
@@ -96,7 +99,7 @@ def stream_overdue_pickups(
         alerted = store.read("overdue_pickups", tracked.orders) if "overdue_pickups" in store else None
         commit.upsert("overdue_pickups", alerts, ["order_id"], retract=alerted)
 
-    feeds.follow("overdue_pickups", command_feed(spark, feeds), store, step)
+    feeds.follow("overdue_pickups", feeds.read(spark, "order_commands"), store, step, lifecycle.decode_commands)
     return store.read("overdue_pickups")
 
 
@@ -105,29 +108,34 @@ def stream_wallet_bursts(
 ) -> DataFrame:
     """Alert on wallets that send ``min_commands`` within a ten-minute window; a window starts every five minutes.
 
-    Streams can't count distinct values directly. So each command becomes a mark for itself and one for its order,
-    repeated marks are dropped, and the rest are counted. No state entry ever holds a set.
+    The commands are kept in the target by wallet and five-minute period. A micro-batch reads back the periods around
+    its own commands, however old, and counts their windows again.
     """
-    store = Store(spark, target)
-    commands = feeds.read_with_watermark(spark, "order_commands").where(F.col("actor_address").isNotNull())
-    marks = F.create_map(F.lit("command"), F.col("seq"), F.lit("order"), order_id_of("document"))
-    bursts = (
-        with_document(commands)
-        .select("ts", F.lower("actor_address").alias("wallet"), F.explode(marks).alias("kind", "id"))
-        .where(F.col("id").isNotNull())
-        .select(F.window("ts", "10 minutes", "5 minutes"), "wallet", "kind", "id")
-        .dropDuplicates()
-        .groupBy("window", "wallet")
-        .agg(
-            F.count_if(F.col("kind") == "command").alias("n_commands"),
-            F.count_if(F.col("kind") == "order").alias("n_orders"),
-        )
-        .where(F.col("n_commands") >= min_commands)
-        .select("wallet", F.col("window.start").alias("window_start"), "n_commands", "n_orders")
-    )
+    store, period = Store(spark, target), F.col("period")
+
+    def decode(batch: DataFrame) -> DataFrame:
+        commands = lifecycle.decode_commands(batch.where(F.col("actor_address").isNotNull()))
+        own_period = period_index("ts", _BURST_PERIOD).alias("period")
+        return commands.select(own_period, F.col("actor").alias("wallet"), "seq", "order_id").distinct()
 
-    def step(updated: DataFrame, commit: Commit) -> None:
-        commit.upsert("wallet_bursts", updated, ["wallet", "window_start"])
+    def shifted(rows: DataFrame, *shifts: int) -> DataFrame:
+        return rows.withColumn("period", F.explode(F.array(*(period + shift for shift in shifts))))
+
+    def step(batch: DataFrame, commit: Commit) -> None:
+        # A window is named by the first of its two periods.
+        touched = batch.select("period", "wallet")
+        nearby = store.with_earlier(batch, "wallet_commands", KeySet(shifted(touched, -1, 0, 1)))
+        bursts = (
+            shifted(nearby, -1, 0)
+            .groupBy("period", "wallet")
+            .agg(F.count_distinct("seq").alias("n_commands"), F.count_distinct("order_id").alias("n_orders"))
+            .where(F.col("n_commands") >= min_commands)
+            .join(shifted(touched, -1, 0).distinct(), touched.columns)
+        )
+        start = F.timestamp_micros(period * micros(_BURST_PERIOD)).alias("window_start")
+        alerts = bursts.select("wallet", start, "n_commands", "n_orders")
+        commit.upsert("wallet_bursts", alerts, ["wallet", "window_start"])
+        commit.append("wallet_commands", batch, lookup_by=["period"])
 
-    feeds.follow("wallet_bursts", bursts, store, step)
+    feeds.follow("wallet_bursts", feeds.read(prepare(spark), "order_commands"), store, step, decode)
     return store.read("wallet_bursts")

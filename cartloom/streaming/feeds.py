@@ -2,81 +2,66 @@
 
 from __future__ import annotations
 
-import logging
-import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cartloom.distributed.joins import union_all
 from cartloom.schemas import REQUEST_LOGS
 from cartloom.sources.scratch import checkpoint, short_lived_scratch
 from cartloom.sources.store import Commit, Store, no_rows
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
-_REPORT_EVERY_SECONDS = 30
-
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Feeds:
     """A watched folder with one subfolder of Parquet files per request log, and how to follow it.
 
-    Without an ``interval``, a job works through the files that are there and returns; with one, it keeps polling.
-    ``max_lateness`` lets the jobs that use Spark's state store forget what is older than that, at the price of
-    ignoring rows that come later still. Without it they forget nothing.
+    Without an ``interval``, a job works through the files that are there and returns; with one, it keeps polling. No
+    job has a watermark: each keeps its state in its target, so a row counts however late it is.
     """
 
     folder: str
     files_per_batch: int = 1000
     interval: timedelta | None = None
-    max_lateness: timedelta | None = None
 
     def read(self, spark: SparkSession, log: str) -> DataFrame:
         reader = spark.readStream.schema(REQUEST_LOGS[log]).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(f"{self.folder}/{log}")
 
-    def read_with_watermark(self, spark: SparkSession, log: str) -> DataFrame:
-        if self.max_lateness is None:
-            return self.read(spark, log)
-        # Spark ignores rows that are exactly on the watermark, hence the extra second.
-        return self.read(spark, log).withWatermark("ts", f"{math.ceil(self.max_lateness.total_seconds()) + 1} seconds")
-
-    def follow(self, name: str, stream: DataFrame, store: Store, step: Callable[[DataFrame, Commit], None]) -> None:
-        """Pass each micro-batch to ``step`` and commit what it writes.
+    def follow(
+        self,
+        name: str,
+        stream: DataFrame,
+        store: Store,
+        step: Callable[[DataFrame, Commit], None],
+        decode: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    ) -> None:
+        """Pass each micro-batch, once it is decoded, to ``step`` and commit what that writes.
 
         The batch's number is committed with its writes. If a stop makes Spark deliver the batch again, it is skipped.
         """
         if store.notes.get("stream", name) != name:
             raise ValueError(f"{store.folder} holds the state of {store.notes['stream']}; {name} needs its own target")
-        is_adaptive = store.spark.conf.get(_ADAPTIVE)
 
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
-            # Spark turns adaptive execution off for stateful streams, but the steps need it to split hot keys.
-            with _setting(batch.sparkSession, _ADAPTIVE, is_adaptive), short_lived_scratch():
-                # Even a skipped batch is read through, since that is what saves the stream's state.
-                rows = checkpoint(batch)
-                if batch_id > store.notes.get("last_batch", -1) and (batch_id == 0 or not rows.isEmpty()):
-                    with store.commit() as commit:
-                        step(rows, commit)
-                        commit.notes.update(stream=name, last_batch=batch_id)
-
-        writer = stream.writeStream.foreachBatch(commit_batch).outputMode("update")
+            if batch_id > store.notes.get("last_batch", -1):
+                with short_lived_scratch(), store.commit() as commit:
+                    step(checkpoint(decode(batch)), commit)
+                    commit.notes.update(stream=name, last_batch=batch_id)
+
+        writer = stream.writeStream.foreachBatch(commit_batch)
         if self.interval is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval // timedelta(milliseconds=1)} milliseconds")
-        _await(name, writer.option("checkpointLocation", f"{store.folder}/_checkpoint").start())
+        writer.option("checkpointLocation", f"{store.folder}/_checkpoint").start().awaitTermination()
         if "last_batch" not in store.notes:
             # A feed without any file still leaves readers its tables, empty.
             with store.commit() as commit:
-                step(no_rows(store.spark, stream.schema), commit)
+                step(decode(no_rows(store.spark, stream.schema)), commit)
 
 
 def together(**streams: DataFrame) -> DataFrame:
@@ -86,25 +71,3 @@ def together(**streams: DataFrame) -> DataFrame:
 
 def rows_of(batch: DataFrame, name: str) -> DataFrame:
     return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
-
-
-def _await(name: str, query: StreamingQuery) -> None:
-    """Wait for a stream to end, and warn meanwhile of every batch in which a watermark made it ignore rows."""
-    last_reported, has_ended = -1, False
-    while not has_ended:
-        has_ended = query.awaitTermination(_REPORT_EVERY_SECONDS)
-        for progress in query.recentProgress:
-            n_ignored = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-            if n_ignored and progress.batchId > last_reported:
-                logger.warning("%s ignored %d rows of batch %d as too late", name, n_ignored, progress.batchId)
-                last_reported = progress.batchId
-
-
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    previous = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, previous)

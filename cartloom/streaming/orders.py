@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from cartloom.distributed.joins import skew_join, union_all
 from cartloom.distributed.key_sets import KeySet
 from cartloom.functions.dates import period_start
-from cartloom.functions.money import line_amount, to_wei, wei_text
-from cartloom.operators import intake, reports
+from cartloom.functions.money import line_amount, to_wei
+from cartloom.operators import intake, lifecycle, reports
 from cartloom.operators.search import category_id_lists
 from cartloom.plans import steps
 from cartloom.sources.scratch import checkpoint, scratch_table
 from cartloom.sources.shop import Source, open_shop
 from cartloom.sources.store import Commit, Store
 from cartloom.streaming.feeds import Feeds, rows_of, together
-from cartloom.streaming.tracking import command_feed, track_orders
+from cartloom.streaming.tracking import track_orders
 
 
 def stream_order_intake(spark: SparkSession, source: Source, feeds: Feeds, target: str | None = None) -> DataFrame:
@@ -30,13 +30,7 @@ def stream_order_intake(spark: SparkSession, source: Source, feeds: Feeds, targe
         decided = checkpoint(decided)
         items = checkpoint(intake.price_items(decided, products))
         accepted = intake.with_totals(decided.where(F.col("error").isNull()), items, "seq").select(
-            "seq",
-            "ts",
-            "email",
-            "customer_address",
-            "n_items",
-            F.col("item_total").alias("total"),
-            wei_text(to_wei(F.col("item_total"))).alias("amount_wei"),
+            "seq", "ts", "email", "customer_address", "n_items", "total", to_wei(F.col("total")).alias("amount_wei")
         )
         commit.append("accepted_orders", accepted)
         commit.append("accepted_order_items", items)
@@ -52,12 +46,13 @@ def stream_hourly_category_demand(
 ) -> DataFrame:
     """Keep the orders, units and value of accepted requests per category and hour, for the catalog as of the start."""
     shop, store = open_shop(spark, source, verify=True), Store(spark, target)
-    catalog = scratch_table(category_id_lists(shop).drop("name").withColumnRenamed("price", "unit_price"))
+    catalog = scratch_table(category_id_lists(shop).drop("name").orderBy("product_id"))
 
     def step(batch: DataFrame, commit: Commit) -> None:
-        decided, products = _decide(batch, catalog)
+        requests = store.unseen(batch, "seq", "counted_requests")
+        decided, products = _decide(requests, catalog)
         demand = (
-            skew_join(intake.accepted_entries(decided), products, "product_id")
+            skew_join(intake.accepted_entries(decided), products.withColumnRenamed("price", "unit_price"), "product_id")
             .withColumn("category_id", F.explode("category_ids"))
             .groupBy(period_start("ts", timedelta(hours=1)).alias("hour_start"), "category_id")
             .agg(
@@ -67,9 +62,9 @@ def stream_hourly_category_demand(
             )
         )
         commit.add("hourly_category_demand", demand, ["hour_start", "category_id"])
+        commit.append("counted_requests", requests.select("seq").distinct())
 
-    distinct_requests = feeds.read_with_watermark(spark, "order_requests").dropDuplicates(["seq", "ts"])
-    feeds.follow("hourly_category_demand", distinct_requests, store, step)
+    feeds.follow("hourly_category_demand", feeds.read(spark, "order_requests"), store, step)
     return store.read("hourly_category_demand")
 
 
@@ -81,7 +76,7 @@ def stream_product_statistics(
     steps.seed_product_statistics(shop, store)
 
     def step(batch: DataFrame, commit: Commit) -> None:
-        tracked = track_orders(rows_of(batch, "commands"), shop, commit)
+        tracked = track_orders(checkpoint(lifecycle.decode_commands(rows_of(batch, "commands"))), shop, commit)
         requests = store.unseen(rows_of(batch, "requests"), "seq", "counted_requests")
         decided, _ = _decide(requests, shop.products)
         requested = (
@@ -91,10 +86,11 @@ def stream_product_statistics(
         )
         moved = steps.recount_orders(tracked.progress, shop, commit, tracked.orders)
         differences = scratch_table(moved.unionByName(requested))
-        commit.add("product_totals", reports.units_by_name(differences, shop.products), ["name"])
+        named = KeySet(differences.select("product_id")).pick(shop.products)
+        commit.add("product_totals", reports.units_by_name(differences, named), ["name"])
         commit.append("counted_requests", requests.select("seq").distinct())
 
-    both = together(commands=command_feed(spark, feeds), requests=feeds.read(spark, "order_requests"))
+    both = together(commands=feeds.read(spark, "order_commands"), requests=feeds.read(spark, "order_requests"))
     feeds.follow("product_statistics", both, store, step)
     return store.read("product_totals")
 

@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from cartloom.distributed.key_sets import KeySet
 from cartloom.operators import lifecycle
 from cartloom.sources.scratch import checkpoint
 from cartloom.sources.shop import Shop
 from cartloom.sources.store import Commit
-from cartloom.streaming.feeds import Feeds
 
 CONTENDERS = "contenders"
 
@@ -30,18 +29,12 @@ class TrackedBatch:
     progress: DataFrame
 
 
-def command_feed(spark: SparkSession, feeds: Feeds) -> DataFrame:
-    """The stream of decoded commands that ``track_orders`` takes its batches from."""
-    return lifecycle.decode_commands(feeds.read(spark, "order_commands"))
-
-
 def track_orders(batch: DataFrame, shop: Shop, commit: Commit, also: DataFrame | None = None) -> TrackedBatch:
     """Replay the orders that decoded commands name, or ``also`` lists, and remember what may still matter."""
     named = batch.select("order_id")
     orders = KeySet(named if also is None else named.unionByName(also))
     their_shop = shop.replace(shop_orders=orders.pick(shop.shop_orders), escrows=orders.pick(shop.escrows))
     checked = checkpoint(lifecycle.check_commands(batch, their_shop))
-    contenders = checkpoint(commit.store.with_earlier(checked, CONTENDERS, orders))
-    progress = checkpoint(lifecycle.order_progress(contenders))
-    commit.append(CONTENDERS, lifecycle.open_contenders(checked, progress))
+    progress = checkpoint(lifecycle.order_progress(commit.store.with_earlier(checked, CONTENDERS, orders)))
+    commit.append(CONTENDERS, lifecycle.open_contenders(checked, progress), lookup_by=["order_id"])
     return TrackedBatch(checked, orders, progress)
