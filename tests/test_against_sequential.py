@@ -4,13 +4,17 @@ from collections import defaultdict
 from decimal import Decimal
 from itertools import product as combinations_of
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
+from cartloom.analytics import audits
+from cartloom.distributed.joins import union_all
 from cartloom.operators import changes, lifecycle
 from cartloom.plans import accounts, analyses, catalog, commands, orders, reports, snapshots, sql
-from cartloom.schemas import KEYS, SCHEMAS, STORED_TABLES
+from cartloom.plans.tables import as_published
+from cartloom.schemas import KEYS, PUBLISHED_TABLES, SCHEMAS, STORED_TABLES
 from cartloom.sources.shop import open_shop
 from cartloom.sources.store import Store
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -102,9 +106,10 @@ def test_a_batch_close_stopped_after_each_stage_publishes_the_same_snapshot(
     controls = {name: totals for name, *totals in rows_of(snapshots.shop_batch_close(spark, awkward_source, tmp_path))}
 
     expected, store = SequentialShop(awkward).run_all().stored(), Store(spark, tmp_path)
+    published = expected | {"escrows": [(*row[:-1], str(int(row[-1]))) for row in expected["escrows"]]}
     for name in STORED_TABLES:
-        assert store.read(name).schema == SCHEMAS[name]
-        assert_same_rows(store.read(name), expected[name])
+        assert store.read(name).schema == PUBLISHED_TABLES[name]
+        assert_same_rows(store.read(name), published[name])
         assert controls[name][0] == len(expected[name])
     assert controls["shop_orders"][1] == sum(row[2] for row in expected["shop_orders"] if row[3] == "CREATED")
     for report in ("product_statistics", "category_statistics"):
@@ -117,7 +122,8 @@ def test_a_batch_close_stopped_after_each_stage_publishes_the_same_snapshot(
     )
     old, store = open_shop(spark, awkward_source), Store(spark, tmp_path)
     for name in STORED_TABLES:
-        assert_same_rows(changes.apply_changes(old[name], store.read(f"{name}_changes"), KEYS[name]), expected[name])
+        synced = changes.apply_changes(as_published(name, old[name]), store.read(f"{name}_changes"), KEYS[name])
+        assert_same_rows(synced, published[name])
 
 
 def differences(name, *versions):
@@ -140,17 +146,75 @@ def test_account_ids_are_not_reused_as_the_log_grows(spark, make_source, tmp_pat
     assert not any(PASSWORD in str(pq.read_table(path).to_pylist()) for path in tmp_path.rglob("*.parquet"))
 
 
-def test_an_order_too_dear_for_the_stored_types_is_placed_exactly(spark, make_source, tmp_path):
-    dearest = product(1, price="9999999999999999.99")
-    log = [logged(1, "a@shop.test", order_body()), logged(2, "a@shop.test", order_body((1, 600), (1, 400)))]
-    orders.place_orders(spark, make_source(products=[dearest], order_requests=log[:1]), tmp_path)
-    placed = orders.place_orders(spark, make_source(products=[dearest], order_requests=log), tmp_path)
-    total = 9999999999999999990
+def test_the_dearest_order_is_placed_and_settled_exactly_in_the_usual_types(spark, make_source, tmp_path):
+    tables = {"products": [product(1, price="9999999999999999.99")]}
+    log = [logged(1, "a@shop.test", order_body()), logged(2, "a@shop.test", order_body(*[(1, 2**31 - 1)] * 100))]
+    total = 999_999_999_999_999_999 * (2**31 - 1)
+    wei = total * 620_000_000_000_000
+    for known in (log[:1], log):
+        placed = orders.place_orders(spark, make_source(**tables, order_requests=known), tmp_path)
+        for name in ("shop_orders", "order_items", "escrows"):
+            assert Store(spark, tmp_path).read(name).schema == PUBLISHED_TABLES[name]
     assert_same_rows(
         placed.select("order_id", "n_items", "total", "amount_wei"),
-        [(1, 0, Decimal(0), "0"), (2, 1, Decimal(total), str(total * 620_000_000_000_000))],
+        [(1, 0, Decimal(0), "0"), (2, 1, Decimal(total), str(wei))],
     )
 
+    steps = [command(1, "pay", 2, balance=10**30 - 1), command(2, "pay", 2), command(3, "pick_up", 2, 9)]
+    commands.apply_order_commands(spark, make_source(order_commands=[*steps, command(4, "deliver", 2)]), tmp_path)
+    store = Store(spark, tmp_path)
+    shop = open_shop(spark, make_source()).updated_by(store)
+    assert_same_rows(store.read("rejected_commands").select("seq", "error"), [(1, "Insufficient funds")])
+    shares = lifecycle.settlement_ledger(shop).select("owner_wei", "courier_wei")
+    assert_same_rows(shares, [(str(wei * 4 // 5), str(wei // 5))])
+    assert audits.escrow_reconciliation(shop).isEmpty()
+
+
+def arrivals(log, seed):
+    """The log as three runs find it, when any of its rows may be late."""
+    shuffled = Random(seed).sample(log, len(log))
+    return [shuffled[: len(log) // 2], shuffled[: len(log) * 5 // 6], log]
+
+
+def test_late_commands_end_as_if_they_had_come_in_order(spark, awkward, make_source, tmp_path):
+    for known in arrivals(awkward["order_commands"], 0):
+        earlier = Store(spark, tmp_path)
+        source = make_source(**awkward | {"order_commands": known})
+        states = commands.apply_order_commands(spark, source, tmp_path)
+    assert_matches_sql(states, sql.statement("apply_order_commands"), source)
+    store = Store(spark, tmp_path)
+    verdicts = union_all(store.read(f"{verdict}_commands") for verdict in ("accepted", "rejected"))
+    assert_same_rows(verdicts.select("seq", "order_id", "error"), SequentialShop(awkward).run_commands())
+    for name in ("shop_orders", "escrows"):
+        changed = set(rows_of(store.read(name))) - set(rows_of(earlier.read(name)))
+        assert changed and pq.read_table(store.paths(name)[-1]).num_rows == len(changed)
+
+
+def test_late_account_requests_end_as_if_they_had_come_in_order(spark, awkward, make_source, tmp_path):
+    owners = {}
+    for known in arrivals(awkward["account_requests"], 0):
+        source = make_source(**awkward | {"account_requests": known})
+        verdicts = accounts.apply_account_requests(spark, source, tmp_path)
+        sign_ups = Store(spark, tmp_path).read("accepted_account_requests").where("action != 'delete'")
+        assert all(owners.setdefault(key, seq) == seq for key, seq in rows_of(sign_ups.select("user_id", "seq")))
+
+    # New accounts keep the ids that they got on arrival, so they are compared by the request that made them.
+    model = SequentialShop(awkward)
+    expected = [(seq, model.created_seqs.get(key, key), error) for seq, key, error in model.run_account_requests()]
+    assert_same_rows([(seq, owners.get(key, key), error) for seq, key, error in rows_of(verdicts)], expected)
+    assert_same_rows(
+        [(owners.get(key, key), *rest) for key, *rest in rows_of(Store(spark, tmp_path).read("accounts"))],
+        [(model.created_seqs.get(key, key), *rest) for key, *rest in model.rows("accounts")],
+    )
+
+
+def test_a_second_batch_of_categories_keeps_the_first(spark, make_source, tmp_path):
+    for upload in (logged(1, "A|old,Lamp,1"), logged(2, "B|a,Desk,1"), logged(2, "B|a,Desk,1")):
+        source = make_source(categories=[(7, "Old")], catalog_uploads=[upload])
+        merged = catalog.merge_categories(spark, source, tmp_path)
+    assert_same_rows(merged, [(7, "Old", False), (8, "A", True), (9, "B", True)])
+    assert_same_rows(open_shop(spark, tmp_path).categories, merged.drop("is_new"))
+
 
 def test_a_second_run_pays_nobody_twice(spark, awkward_source, tmp_path):
     commands.settlement_ledger(spark, awkward_source, tmp_path)

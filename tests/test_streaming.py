@@ -111,11 +111,29 @@ def test_a_burst_is_completed_by_a_late_command(spark, feeds, target):
     )
 
 
-def test_rows_beyond_a_chosen_lateness_are_reported(spark, feeds, target, caplog):
-    on_time = [[command(seq, "pay", 1, when=at(days=90))] for seq in (98, 99)]
-    deliver(feeds.folder, "order_commands", *on_time, [command(1, "pay", 1)])
-    commands.stream_wallet_bursts(spark, replace(feeds, max_lateness=timedelta(days=3)), target)
-    assert "ignored" in caplog.text
+def test_a_command_that_is_months_late_corrects_only_its_own_windows(spark, feeds, target):
+    steady = [command(seq, "pay", 1, when=at(minutes=seq)) for seq in range(20)]
+    much_later = [[command(seq, "pay", 1, when=at(days=seq))] for seq in (98, 99)]
+    deliver(feeds.folder, "order_commands", steady, *much_later, [command(50, "pay", 2, when=at(minutes=7))])
+    assert_same_rows(
+        commands.stream_wallet_bursts(spark, feeds, target).drop("wallet"),
+        [(at(minutes=0), 11, 2), (at(minutes=5), 11, 2), (at(minutes=10), 10, 1)],
+    )
+
+
+def test_a_request_that_is_months_late_counts_once_in_its_hour(spark, source, feeds, target):
+    first, late = request(1, 0, (2, 1)), request(2, 59, (2, 5))
+    much_later = [[request(seq, 144_000, (2, 1))] for seq in (8, 9)]
+    deliver(feeds.folder, "order_requests", [first], *much_later, [first, late, late])
+    demand = orders.stream_hourly_category_demand(spark, source, feeds, target)
+    assert_same_rows(demand, [(at(), 1, 2, 6, 60), (at(days=100), 1, 2, 2, 20)])
+
+
+def test_intake_prices_the_dearest_request_exactly(spark, make_source, feeds, target):
+    deliver(feeds.folder, "order_requests", [request(1, 0, *[(1, 2**31 - 1)] * 100)])
+    source, total = make_source(products=[product(1, price="9999999999999999.99")]), (10**18 - 1) * (2**31 - 1)
+    expected = [(1, None, 1, Decimal(total), str(total * 620_000_000_000_000))]
+    assert_same_rows(orders.stream_order_intake(spark, source, feeds, target), expected)
 
 
 def test_intake_decides_each_request_once(spark, source, feeds, target):
