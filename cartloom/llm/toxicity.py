@@ -2,8 +2,8 @@
 
 Estimated apart, the two would differ by chance on every rare expression, and that noise would drown the few insults in
 a long text. So both draw on the same pooled counts. An expression's count is divided between the classes as observed
-only as far as the evidence goes. Otherwise it backs off: a pair is divided as its two words suggest, and a word as all
-words are.
+only as far as the evidence goes. Otherwise it backs off: a pair is divided as its two words suggest, a word as its stem
+is, and a stem as all words are. A word that is too rare to list is read as its stem.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from cartloom.llm.samples import labelled_sample
 from cartloom.sources.scratch import scratch_table
 
 _DISCOUNT = 0.75
+_STEM_BYTES = 5
 # The word that stands before a text's first word.
 _START = 0
 # Odds within this factor of the expected ones are put down to topic and language.
@@ -46,28 +47,34 @@ def fit_toxicity(
     """
     chosen = labelled_sample(docs, labels.where(F.col("label").isin(0, 1)), docs_per_label, bytes_per_label)
     sample = scratch_table(spread(chosen, "text", expected_rows=2 * docs_per_label))
-    paired = with_computed(sample, _distinct_pairs, [F.col("text")], "previous array<bigint>, word array<bigint>")
-    by_class = F.count("*").alias("n"), F.sum("label").alias("n_toxic")
-    pairs = scratch_table(
-        paired.select("label", F.inline(F.arrays_zip("previous", "word"))).groupBy("previous", "word").agg(*by_class)
-    )
-    uses = [
-        paired.select(F.explode(F.array_distinct("word")).alias("word"), "label").groupBy("word").agg(*by_class),
-        pairs.groupBy("word").agg(F.count("*").alias("n_contexts")),
-        pairs.groupBy(F.col("previous").alias("word")).agg(F.sum("n").alias("n_followed")),
-    ]
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n", "n_toxic", "n_contexts", "n_followed")]
-    words = scratch_table(union_all(uses).groupBy("word").agg(*totals))
-    model = ToxicityModel.of_counts(
-        words.where((F.col("n") > 1) | (F.col("word") == _START)).toArrow(),
-        pairs.where(F.col("n") > 1).toArrow(),
-        words.agg(*totals).first().asDict(),
-    )
+    model = ToxicityModel.of_counts(*_count(sample))
     scored = score_toxicity(sample, model).select("log_ratio", "label", "weight").toArrow()
     slope, intercept = _fit_logistic(*(column.to_numpy() for column in scored.sort_by("log_ratio").columns))
     return replace(model, slope=slope, intercept=intercept)
 
 
+def _count(sample: DataFrame) -> tuple[pa.Table, pa.Table, dict[str, int]]:
+    """The counts of the words and stems, and of the pairs, that several texts have, and the totals over all words."""
+    schema = "previous array<bigint>, word array<bigint>, stem array<bigint>"
+    paired = with_computed(sample, _distinct_pairs, [F.col("text")], schema)
+    by_class = F.count("*").alias("n"), F.sum("label").alias("n_toxic")
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n", "n_toxic", "n_contexts", "n_followed")]
+
+    def texts_with_each(name: str) -> DataFrame:
+        return paired.select(F.explode(F.array_distinct(name)).alias("word"), "label").groupBy("word").agg(*by_class)
+
+    pair = "previous", "word", "stem"
+    pairs = scratch_table(paired.select("label", F.inline(F.arrays_zip(*pair))).groupBy(*pair).agg(*by_class))
+    as_second = pairs.groupBy("word", "stem").agg(F.count("*").alias("n_contexts"))
+    as_first = pairs.groupBy(F.col("previous").alias("word")).agg(F.sum("n").alias("n_followed"))
+    uses = union_all([texts_with_each("word"), as_second, as_first])
+    words = scratch_table(uses.groupBy("word").agg(*totals, F.max("stem").alias("stem")))
+    unlisted = words.where(F.col("n") == 1).select(F.col("stem").alias("word"), "n_contexts", "n_followed")
+    stems = union_all([texts_with_each("stem"), unlisted]).groupBy("word").agg(*totals)
+    listed = union_all([words, stems]).where((F.col("n") > 1) | (F.col("word") == _START)).fillna(_START, "stem")
+    return listed.toArrow(), pairs.where(F.col("n") > 1).drop("stem").toArrow(), words.agg(*totals).first().asDict()
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``log_ratio`` (toxic less ordinary log-likelihood per word), the probability ``score``, and ``predicted``.
 
@@ -99,12 +106,13 @@ class ToxicityModel:
         word = _as_arrays(words, "word")
         pair = _as_arrays(pairs, "previous", "word")
         overall = (totals["n_toxic"] + 0.5) / (totals["n"] + 1)
-        of_word = _toxic_share(word["n_toxic"], word["n"], overall)
+        as_stem = np.append(_toxic_share(word["n_toxic"], word["n"], overall), overall)
+        of_word = _toxic_share(word["n_toxic"], word["n"], as_stem[positions_in(word["word"], word["stem"])])
         first, second = (np.searchsorted(word["word"], pair[name]) for name in ("previous", "word"))
         suggested = _sigmoid(_logit(of_word[first]) + _logit(of_word[second]) - _logit(overall))
         of_pair = _toxic_share(pair["n_toxic"], pair["n"], suggested)
 
-        n_contexts = np.maximum(word["n_contexts"] - _DISCOUNT, 0)
+        n_contexts = np.maximum(word["n_contexts"], 1) - _DISCOUNT
         unlisted = max(totals["n_contexts"] - n_contexts.sum(), _DISCOUNT)
         continuation = _by_class(np.append(n_contexts, unlisted), np.append(of_word, overall))
 
@@ -126,17 +134,20 @@ class ToxicityModel:
         return self.discounted.take(pair, 0) + self.backoff.take(previous, 0) * self.continuation.take(word, 0)
 
     def log_ratios(self, texts: pa.Array) -> np.ndarray:
-        hashes = _words(texts)
+        hashes, stems = _words(texts)
         words = Ragged(positions_in(self.words, hashes.values), hashes.offsets)
+        words.values[words.values < 0] = positions_in(self.words, stems.values[words.values < 0])
         previous = _previous(words, positions_in(self.words, np.array(_START)))
         ordinary, toxic = self.probabilities(previous, words.values).T
         return np.bincount(words.rows, np.log(toxic / ordinary), len(words)) / np.maximum(words.lengths, 1)
 
 
-def _words(texts: pa.Array) -> Ragged:
+def _words(texts: pa.Array) -> tuple[Ragged, Ragged]:
+    """The hashes of each text's words, and of their stems."""
     data = utf8_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "))
     starts, lengths, offsets = word_spans(_IS_WORD_BYTE[data.values], data.offsets)
-    return Ragged(span_hashes(data.values, starts, lengths).view(np.int64), offsets)
+    words, stems = (span_hashes(data.values, starts, n).view(np.int64) for n in (lengths, lengths.clip(0, _STEM_BYTES)))
+    return Ragged(words, offsets), Ragged(~stems, offsets)
 
 
 def _previous(words: Ragged, start: np.ndarray | int) -> np.ndarray:
@@ -146,12 +157,12 @@ def _previous(words: Ragged, start: np.ndarray | int) -> np.ndarray:
 
 
 def _distinct_pairs(texts: pa.Array) -> list[pa.Array]:
-    words = _words(texts)
+    words, stems = _words(texts)
     previous = Ragged(_previous(words, _START), words.offsets)
     keys = mix((previous.values + words.rows).view(np.uint64)) + words.values.view(np.uint64)
     is_first = np.zeros(len(keys), bool)
     is_first[number_distinct(pa.array(keys))[1]] = True
-    return [previous.where(is_first).to_lists(), words.where(is_first).to_lists()]
+    return [hashes.where(is_first).to_lists() for hashes in (previous, words, stems)]
 
 
 def _toxic_share(n_toxic: np.ndarray, n: np.ndarray, expected: np.ndarray | float) -> np.ndarray:

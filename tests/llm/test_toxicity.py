@@ -52,6 +52,11 @@ def test_the_ratio_is_per_word_and_covers_the_whole_text(model):
     assert unknown == pytest.approx(0, abs=0.03)
 
 
+def test_an_unseen_form_of_an_insult_backs_off_to_its_stem(model):
+    plain, inflected = model.log_ratios(pa.array([f"{prose(0)} qwxz", f"{prose(0)} grubnikish"]))
+    assert inflected > plain + 0.03
+
+
 @pytest.mark.parametrize(("labels", "predicted"), [([], 0), ([1, 1, None, 7], 1)])
 def test_without_both_classes_all_scores_are_equal(spark, labels, predicted):
     docs = documents(spark, [prose(seed) for seed in range(4)])
