@@ -19,6 +19,8 @@ from cartloom.llm.arrays import (
     word_spans,
 )
 
+_ELEMENTS_AT_ONCE = 1 << 17
+
 
 def shingle_sets(texts: pa.Array, n_words: int) -> Ragged:
     """Each text's distinct runs of ``n_words`` words, as sorted 64-bit hashes.
@@ -44,10 +46,18 @@ def super_min_hash(sets: Ragged, size: int) -> np.ndarray:
 
     Each element seeds its own shuffle of the slots, and offers the slot of rank ``j`` a value between ``j`` and
     ``j + 1``; a slot keeps its lowest offer. Since an element can rank only one slot first, the slots are negatively
-    correlated, which lowers the variance. A set stops as soon as all its slots are filled, as later offers can't win.
+    correlated, which lowers the variance. A set stops at the first rank whose offers can't win any of its slots.
     """
-    signatures = np.full((len(sets), size), np.inf)
-    seeds, owners = sets.values, sets.rows
+    signatures, owners = np.full((len(sets), size), np.inf), sets.rows
+    for start in range(0, len(owners), _ELEMENTS_AT_ONCE):
+        part = slice(start, start + _ELEMENTS_AT_ONCE)
+        first, last = owners[part][[0, -1]]
+        _make_offers(signatures[first : last + 1], sets.values[part], owners[part] - first)
+    return signatures
+
+
+def _make_offers(signatures: np.ndarray, seeds: np.ndarray, owners: np.ndarray) -> None:
+    size = signatures.shape[1]
     shuffles = np.tile(np.arange(size, dtype=np.min_scalar_type(size)), len(seeds))
     own_shuffle = np.arange(len(seeds)) * size
     for rank in range(size):
@@ -59,9 +69,8 @@ def super_min_hash(sets: Ragged, size: int) -> np.ndarray:
         slots = shuffles[drawn]
         shuffles[drawn] = shuffles[own_shuffle + rank]
         np.minimum.at(signatures.ravel(), owners * size + slots, rank + (random & 0xFFFFFFFF).view(np.int64) / 2**32)
-        goes_on = np.isinf(signatures).any(axis=1)[owners]
+        goes_on = (signatures.max(axis=1) > rank + 1)[owners]
         seeds, owners, own_shuffle = seeds[goes_on], owners[goes_on], own_shuffle[goes_on]
-    return signatures
 
 
 def band_keys(signatures: np.ndarray, n_bands: int) -> np.ndarray:

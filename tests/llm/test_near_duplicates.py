@@ -14,7 +14,9 @@ from tests.llm.corpus import column, documents, prose, words
 from tests.support.compare import assert_same_rows
 
 
-def test_stopping_early_changes_no_signature():
+@pytest.mark.parametrize("elements_at_once", [7, 1000])
+def test_stopping_early_changes_no_signature(monkeypatch, elements_at_once):
+    monkeypatch.setattr("cartloom.llm.signatures._ELEMENTS_AT_ONCE", elements_at_once)
     size, random = 16, np.random.default_rng(0)
     sets = [random.integers(2**63, size=n, dtype=np.uint64) for n in (0, 1, 2, 9, 200)]
     expected = np.full((len(sets), size), np.inf)

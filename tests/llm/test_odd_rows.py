@@ -35,6 +35,7 @@ ROWS = [
     (None, ITEM, "aa", 1),
     (None, None, None, None),
 ]
+TABLES = {"odd": ROWS, "blank": [row for row in ROWS if not row[1]], "empty": []}
 # Named like the operators' working columns.
 EXTRAS = ["document", "node", "block", "size", "weight", "words", "codes", "key", "address", "a.b"]
 
@@ -64,7 +65,7 @@ OPERATORS = {
 
 @pytest.fixture(scope="module")
 def results(spark):
-    """Each operator's rows for the odd table and for an empty one, computed side by side."""
+    """Each operator's rows for each table, computed side by side."""
 
     def apply(name, rows):
         operator, result, _ = OPERATORS[name]
@@ -73,30 +74,31 @@ def results(spark):
         return rows_of(found.select(*docs.columns, F.array(*(f"`{extra}`" for extra in EXTRAS)), result))
 
     with ThreadPoolExecutor(5) as pool:
-        return {(name, bool(rows)): pool.submit(apply, name, rows) for name in OPERATORS for rows in (ROWS, [])}
+        return {(name, table): pool.submit(apply, name, rows) for name in OPERATORS for table, rows in TABLES.items()}
 
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_every_row_and_every_other_column_comes_back(results, name):
-    rows = results[name, True].result()
+    rows = results[name, "odd"].result()
     assert_same_rows([row[:-1] for row in rows], [(*row, ["own"] * len(EXTRAS)) for row in ROWS])
 
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_texts_without_content_and_repeated_rows(results, name):
-    rows = results[name, True].result()
+    rows = results[name, "odd"].result()
     assert [row[-1] for row in rows if not row[1]] == [OPERATORS[name][-1]] * 3
     assert len({row[-1] for row in rows if row[0] == 3}) == 1
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_an_empty_table_gives_an_empty_result(results, name):
-    assert results[name, False].result() == []
+def test_tables_without_rows_or_without_any_text(results, name):
+    assert results[name, "empty"].result() == []
+    assert [row[-1] for row in results[name, "blank"].result()] == [OPERATORS[name][-1]] * 3
 
 
 def test_the_end_of_a_long_text_and_a_row_without_id_count(results):
     def result(name, text):
-        return next(row[-1] for row in results[name, True].result() if row[1] == text)
+        return next(row[-1] for row in results[name, "odd"].result() if row[1] == text)
 
     assert result("leaks", LONG) and result("leaks", ITEM)
     assert result("licenses", LONG) == (("LicenseRef-All-Rights-Reserved", 1.0, 120_021),)
