@@ -1,4 +1,4 @@
-"""Turn raw documents into token ids for training.
+"""Turn raw documents into token ids for training: ``python corpus_pipeline.py SOURCE TARGET``.
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the corpus tables. All but the last return the
 columns that they were given. An empty table stays empty, and repeated rows are treated alike.
@@ -6,6 +6,8 @@ columns that they were given. An empty table stays empty, and repeated rows are
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from cartloom.llm.near_duplicates import group_near_duplicates
 from cartloom.llm.pieces import encode_and_verify, load_pieces
 from cartloom.llm.queries import read_table
 from cartloom.llm.repeats import remove_repeats
+from cartloom.session import build_session
 from cartloom.sources.scratch import scratch_table
 
 # Text whose phrases are shorter than this on average is in none of the corpus's languages.
@@ -79,3 +82,11 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 
 def _restore(result: DataFrame, docs: DataFrame) -> DataFrame:
     return result.select(_set_aside(docs).columns).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("source", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="new folder for the result, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.source).write.parquet(options.target)
