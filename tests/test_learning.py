@@ -79,27 +79,30 @@ def test_category_suggestions(spark, source):
     assert np.mean([pair in links for pair in held_out]) >= 0.4 + naive_accuracy
 
 
-def test_demand_forecast(spark, source):
+@pytest.mark.parametrize("cutoff", [date(2024, 6, 3), date(2024, 11, 4)])
+def test_demand_forecast(spark, source, cutoff):
     week = "date_trunc('week', timezone('UTC', created_at))::DATE"
     weekly = query(
         source, f"SELECT category_id, {week}, sum(quantity)::INT FROM lines JOIN links USING (product_id) GROUP BY ALL"
     )
     units = Counter({(category, week): count for category, week, count in weekly})
     error = naive_error = 0
-    for category, week, actual, forecast in rows_of(predictions.forecast_category_demand(spark, source)):
+    for category, week, actual, forecast in rows_of(predictions.forecast_category_demand(spark, source, cutoff)):
         assert actual == units[category, week] and forecast >= 0
-        recent = [units[category, date(2024, 11, 4) - timedelta(weeks=back)] for back in range(1, 9)]
+        recent = [units[category, cutoff - timedelta(weeks=back)] for back in range(1, 9)]
         error, naive_error = error + abs(forecast - actual), naive_error + abs(np.mean(recent) - actual)
     assert error < naive_error
 
 
-def test_recommendations_beat_the_best_sellers(spark, source):
+@pytest.mark.parametrize("cutoff", [date(2024, 6, 1), date(2024, 10, 1)])
+def test_recommendations_beat_the_best_sellers(spark, source, cutoff):
     earlier, later, offers = defaultdict(set), defaultdict(set), defaultdict(list)
+    known = f"lines WHERE created_at < '{cutoff + timedelta(days=92)} 00:00:00Z'"
     for email, key, is_early in query(
-        source, "SELECT lower(email), product_id, created_at < '2024-10-01 00:00:00Z' FROM lines"
+        source, f"SELECT lower(email), product_id, created_at < '{cutoff} 00:00:00Z' FROM {known}"
     ):
         (earlier if is_early else later)[email].add(key)
-    for email, position, key, score in rows_of(predictions.recommend_products(spark, source)):
+    for email, position, key, score in rows_of(predictions.recommend_products(spark, source, cutoff=cutoff)):
         offers[email].append((position, key, score))
     best_sellers = [key for key, _ in Counter(key for keys in earlier.values() for key in keys).most_common()]
 
