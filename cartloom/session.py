@@ -25,6 +25,10 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Streams and loops repeat the same stages, more of them than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every stream would compile that code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -29,9 +29,7 @@ def spark() -> SparkSession:
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.sql.crossJoin.enabled": "false",
             # Less bookkeeping per query; the tests run thousands of tiny ones.
-            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
-            "spark.sql.artifact.isolation.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("FATAL")
