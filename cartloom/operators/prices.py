@@ -54,10 +54,3 @@ def price_periods(settings: DataFrame) -> DataFrame:
     return periods.join(ends, ["product_id", "period"], "left").select(
         "product_id", "period", "price", "valid_from", "valid_to", "upload_id"
     )
-
-
-def repriced(products: DataFrame, periods: DataFrame) -> DataFrame:
-    """The products whose last period has another price than they do, with that price."""
-    current = periods.where(F.col("valid_to").isNull()).select("product_id", F.col("price").alias("new_price"))
-    differing = products.join(current, "product_id").where(F.col("price") != F.col("new_price"))
-    return differing.select("product_id", "name", F.col("new_price").alias("price"))

@@ -46,6 +46,7 @@ def test_a_late_price_list_counts_in_its_place(spark, make_source, tmp_path):
     first = catalog.catalog_price_updates(spark, make_source(products=products, price_changes=on_time), tmp_path)
     periods = [(1, 1, 10), (1, 2, 12), (1, 3, 10), (2, 1, 20), (2, 2, 25), (3, 1, 30)]
     assert_same_rows(first.select("product_id", "period", "price"), periods)
+    assert_same_rows(open_shop(spark, tmp_path).products.drop("name"), [(1, 10), (2, 25), (3, 30)])
 
     # List 1 brings the price 12 forward, and list 5 overrules list 4 at the same moment.
     late = price_list(1, 1, (1, 12)) + price_list(5, 4, (2, 20))
