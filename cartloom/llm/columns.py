@@ -18,6 +18,10 @@ def whole_text(column: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def has_letter() -> Column:
+    return whole_text().rlike(r"\p{L}")
+
+
 def document_key() -> Column:
     """Tells rows apart even if their ids are null or repeated. Only rows alike in id and text share a key."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))

@@ -136,5 +136,5 @@ def _is_slot(code: Column) -> Column:
 
 
 def _union(lists: Column) -> Column:
-    """The distinct values in a group's lists. A group here is at most as large as one document."""
-    return F.array_distinct(F.flatten(F.collect_list(lists)))
+    """The distinct values in a group's lists. Equal lists are held once, so repeated rows don't enlarge the group."""
+    return F.array_distinct(F.flatten(F.collect_set(lists)))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cartloom.llm.arrays import Ragged, code_points, cut_spans
 from cartloom.llm.batches import with_computed
-from cartloom.llm.columns import whole_text
+from cartloom.llm.columns import has_letter, whole_text
 from cartloom.llm.samples import labelled_sample
 
 UNDETERMINED = "und"
@@ -34,12 +34,12 @@ def fit_languages(docs: DataFrame, bytes_per_language: int = 1 << 16, total_byte
     """Learn the languages in ``lang`` from a sample of whole texts.
 
     Each language gets ``bytes_per_language``, or its equal share of ``total_bytes`` if that is less. Rows with a null
-    id, text or language teach nothing, and copies of a text count once.
+    id, text or language teach nothing, nor do those marked 'und', and copies of a text count once.
     """
-    labelled = docs.select("doc_id", "text", F.col("lang").alias("label")).where(F.col("label").isNotNull())
+    labelled = docs.select("doc_id", "text", F.col("lang").alias("label")).where(F.col("label") != UNDETERMINED)
     n_languages = labelled.select("label").distinct().count()
     budget = max(min(bytes_per_language, total_bytes // max(n_languages, 1)), 1)
-    sample = labelled_sample(labelled.where(F.col("text").rlike(r"\p{L}")), labelled, budget, budget)
+    sample = labelled_sample(labelled.where(has_letter()), labelled, budget, budget)
     # Shortest first, so that only the longest text can overrun the budget.
     by_length = F.array_sort(F.collect_list(F.struct(F.length("text"), "text")))
     known = sample.groupBy("label").agg(F.substring(F.array_join(by_length["text"], " "), 1, budget))
@@ -82,11 +82,11 @@ class LanguageModel:
         phrases = self.count_phrases(symbols)
         bits = phrases * self.bits_per_phrase
         best = bits.argmin(axis=1)
-        has_letter = symbols.lengths > 1
+        is_worded = symbols.lengths > 1
         return (
-            np.where(has_letter, np.array(self.languages)[best], UNDETERMINED),
-            has_letter / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1),
-            has_letter * symbols.lengths / phrases[np.arange(len(texts)), best],
+            np.where(is_worded, np.array(self.languages)[best], UNDETERMINED),
+            is_worded / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1),
+            is_worded * symbols.lengths / phrases[np.arange(len(texts)), best],
         )
 
     def count_phrases(self, symbols: Ragged) -> np.ndarray:

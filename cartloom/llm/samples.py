@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from cartloom.llm.columns import document_key, join_index, whole_text
 from cartloom.sources.scratch import scratch_table
 
+# A text is long if it takes more than this share of its label's bytes.
+_LONG_SHARE = 1 / 8
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int) -> DataFrame:
     """(label, text, weight) of some distinct texts per label, given ``labels`` (doc_id, label) of a few classes.
 
     A label's texts are taken whole, in the order of their hashes, until there are ``max_docs`` of them or they reach
-    ``max_bytes``. ``weight`` is the number of the label's distinct texts that each stands for. Rows without id, label
-    or text are left out, and a text with two labels counts for both. The choice is made on hashes and sizes, so only
-    the chosen texts are shuffled.
+    ``max_bytes``. Long texts come last, so that a single one doesn't stand for its whole label. ``weight`` is the
+    number of the label's distinct texts that each stands for. Rows without id, label or text are left out, and a text
+    with two labels counts for both. The choice is made on hashes and sizes, so only the chosen texts are shuffled.
     """
     measured = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.octet_length("text").alias("size"))
     texts = scratch_table(
@@ -30,7 +33,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes
     uniform = F.col("text_hash") / 2.0**64 + 0.5
     shortlist = join_index(texts, totals, "label").where(uniform <= n_wanted / F.col("n_texts"))
     of_label = Window.partitionBy("label")
-    in_order = of_label.orderBy("text_hash")
+    in_order = of_label.orderBy(F.col("size") > _LONG_SHARE * max_bytes, "text_hash")
     has_room = (F.row_number().over(in_order) <= max_docs) & (F.sum("size").over(in_order) - F.col("size") < max_bytes)
     weight = F.col("n_texts") / F.count("*").over(of_label)
     chosen = (

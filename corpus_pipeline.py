@@ -11,6 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartloom.llm.columns import has_letter
 from cartloom.llm.decontamination import find_leaks
 from cartloom.llm.languages import UNDETERMINED, fit_languages, identify_languages
 from cartloom.llm.near_duplicates import group_near_duplicates
@@ -25,10 +26,17 @@ MIN_PHRASE_LENGTH = 1.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble no language in ``lang``. Fill in missing languages."""
-    identified = identify_languages(_set_aside(docs), fit_languages(docs))
+    """Drop texts that are null, have no letter, or resemble no language in ``lang``. Fill in null and 'und' languages.
+
+    If no row names a language, there is nothing to judge by, and every text with a letter stays as it is.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(has_letter())
+    identified = identify_languages(_set_aside(docs), model)
     known = identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("phrase_length") >= MIN_PHRASE_LENGTH))
-    return _restore(known.withColumn("lang", F.coalesce("lang", "lang_pred")), docs)
+    language = F.when(F.col("lang") != UNDETERMINED, F.col("lang")).otherwise(F.col("lang_pred"))
+    return _restore(known.withColumn("lang", language), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

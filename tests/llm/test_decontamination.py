@@ -67,5 +67,10 @@ def test_coverage_equals_comparing_all_windows_when_the_index_is_shuffled(spark,
         assert [(leak["item_id"], leak["n_matched"]) for leak in own] == expected
 
 
+def test_a_row_that_is_repeated_often_has_the_leaks_of_a_single_one(spark, leaks):
+    copies = frame(spark, [(None, CASES["new values"][0])] * 5000, "doc_id bigint, text string")
+    assert column(find_leaks(copies, benchmark(spark, ITEMS)), "leaks") == [leaks["new values"]] * 5000
+
+
 def test_an_empty_benchmark_leaks_nothing(spark):
     assert column(find_leaks(documents(spark, [ORIGINAL]), benchmark(spark, [])), "contaminated") == [False]
