@@ -78,7 +78,8 @@ def _group_sets(sets: DataFrame, keyed: DataFrame, rule: _Rule) -> DataFrame:
     followers = scratch_table(_followers(sets))
     involved = followers.select(F.explode(F.array("leader", "node")).alias("node")).distinct()
     wanted = scratch_table(sets.select("node", "document").join(involved, "node"))
-    texts = scratch_table(join_index(keyed, wanted, "document").select("node", "text"))
+    # One text per node: repeated rows would otherwise multiply each other in the pairs.
+    texts = scratch_table(join_index(keyed, wanted, "document").select("node", "text").distinct())
 
     pairs = skew_join(followers.join(texts, "node"), texts.toDF("leader", "leader_text"), "leader")
     compared = with_computed(pairs, rule.compare_pairs, [F.col("text"), F.col("leader_text")], "is_link boolean")

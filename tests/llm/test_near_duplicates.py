@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 
 from cartloom.llm.arrays import BASE, mix, stack
+from cartloom.llm.batches import with_computed
 from cartloom.llm.near_duplicates import group_near_duplicates
 from cartloom.llm.signatures import super_min_hash
 from tests.llm.corpus import column, documents, prose, words
 from tests.support.compare import assert_same_rows
+from tests.support.rows import frame
 
 
 @pytest.mark.parametrize("elements_at_once", [7, 1000])
@@ -79,3 +81,16 @@ def test_huge_groups_are_joined_across_slices_without_listing_their_pairs(spark,
     near, exact = prose(0), prose(1)
     texts = [f"{near} {number}" if number % 2 else exact for number in range(20_000)]
     assert column(group_near_duplicates(documents(spark, texts)), "component_id") == [0, 1] * 10_000
+
+
+def test_two_rows_are_compared_once_however_often_they_are_repeated(spark, monkeypatch):
+    n_computed = {}
+
+    def counting(rows, compute, *arguments):
+        n_computed[compute.__name__] = rows.count()
+        return with_computed(rows, compute, *arguments)
+
+    monkeypatch.setattr("cartloom.llm.near_duplicates.with_computed", counting)
+    docs = frame(spark, [(1, prose(0, 100)), (2, prose(0, 99))] * 200, "doc_id bigint, text string")
+    assert_same_rows(group_near_duplicates(docs).select("doc_id", "component_id"), [(1, 1), (2, 1)] * 200)
+    assert n_computed["compare_pairs"] == 1
