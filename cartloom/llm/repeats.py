@@ -44,9 +44,10 @@ from cartloom.llm.arrays import (
 )
 from cartloom.llm.batches import limit_batches, slices
 from cartloom.llm.burrows_wheeler import build_transforms, suffix_array
+from cartloom.llm.columns import document_key, with_findings
 from cartloom.llm.parcels import PARCELS, pack, records_of, unpack
 from cartloom.session import rows_per_slice
-from cartloom.sources.scratch import scratch_folder
+from cartloom.sources.scratch import scratch_folder, scratch_table
 
 _RESULT = "n_bytes bigint, removed_spans array<struct<start: bigint, stop: bigint>>, remainder binary"
 _MOST_WINDOWS_PER_SEGMENT = 27
@@ -72,13 +73,22 @@ def remove_repeats(
 
     A null text counts as empty. A passage that only repeats within one document stays, as do passages shared only by
     rows with the same id. A row without id takes no part and keeps its text. A task holds about ``block_bytes`` of
-    text, or one document if that is longer.
+    text, or one document if that is longer. Rows alike in id and text get the same result, however many they are.
     """
     if not 1 <= min_length <= _LONGEST_WINDOW:
         raise ValueError(f"min_length must be between 1 and {_LONGEST_WINDOW}.")
+    n_blocks, is_crowded = _plan_blocks(docs, block_bytes)
+    if not is_crowded:
+        return _remove_in_blocks(docs, n_blocks, min_length, whole_characters)
+    # Equal rows share a block. Where they would overfill it, one stands for all, and its result is joined back.
+    distinct = scratch_table(docs.select("doc_id", "text").distinct()).withColumn("document", document_key())
+    found = _remove_in_blocks(distinct, _plan_blocks(distinct, block_bytes)[0], min_length, whole_characters)
+    return with_findings(docs, found.drop("doc_id", "text"))
+
+
+def _remove_in_blocks(docs: DataFrame, n_blocks: int, min_length: int, whole_characters: bool) -> DataFrame:
     spark = docs.sparkSession
     limit_batches(spark)
-    n_blocks = _count_blocks(docs, block_bytes)
     search = _Search(min_length, n_blocks, rows_per_slice(spark), scratch_folder(spark, "suffixes"))
 
     added = StructType.fromDDL(_RESULT)
@@ -103,11 +113,13 @@ def remove_repeats(
     return blocks.cogroup(verdicts.groupBy("address")).applyInArrow(cut, result).toDF(*docs.columns, *added.names)
 
 
-def _count_blocks(docs: DataFrame, block_bytes: int) -> int:
-    """Enough blocks to bound their size, and for a small corpus enough to use the cores."""
-    n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 1
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    return max(ceil(n_bytes / block_bytes), min(4 * cores, ceil(16 * n_bytes / block_bytes)))
+def _plan_blocks(docs: DataFrame, block_bytes: int) -> tuple[int, bool]:
+    """Enough blocks to bound their size and to use the cores, and whether the repeats of one row would fill a block."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 64
+    alike = docs.groupBy(F.xxhash64("doc_id", "text")).agg(F.sum(size).alias("total"), F.max(size).alias("each"))
+    n_bytes, most_repeated = alike.agg(F.sum("total"), F.max(F.col("total") - F.col("each"))).first()
+    n_full, cores = (n_bytes or 1) / block_bytes, docs.sparkSession.sparkContext.defaultParallelism
+    return max(ceil(n_full), min(4 * cores, ceil(16 * n_full))), (most_repeated or 0) > block_bytes
 
 
 class _Block:

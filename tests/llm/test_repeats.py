@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from cartloom.llm.burrows_wheeler import build_transforms, suffix_array
-from cartloom.llm.repeats import remove_repeats
+from cartloom.llm.repeats import _remove_in_blocks, remove_repeats
 from tests.llm.corpus import column, documents, prose
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame
@@ -71,3 +71,20 @@ def test_characters_can_be_kept_whole(spark):
     docs = documents(spark, [f"é{prose(0)}é", f"ĩ{prose(0)}è"])
     assert column(remove_repeats(docs), "remainder")[1] == b"\xc4\xa8"
     assert column(remove_repeats(docs, whole_characters=True), "remainder")[1].decode() == "ĩè"
+
+
+def test_rows_repeated_beyond_a_block_enter_it_once_and_all_come_back(spark, monkeypatch):
+    n_entering = []
+
+    def counting(rows, *arguments):
+        n_entering.append(rows.count())
+        return _remove_in_blocks(rows, *arguments)
+
+    monkeypatch.setattr("cartloom.llm.repeats._remove_in_blocks", counting)
+    text = prose(0)
+    cases = [(1, text, text), (2, f"{text}!", "!"), (None, text, text), (None, None, "")] * 100
+    rows = [(key, own, place) for place, (key, own, _) in enumerate(cases)]
+    cut = remove_repeats(frame(spark, rows, "doc_id bigint, text string, document int"), block_bytes=10_000)
+    expected = [(place, left.encode()) for place, (*_, left) in enumerate(cases)]
+    assert_same_rows(cut.select("document", "remainder"), expected)
+    assert n_entering == [4]
