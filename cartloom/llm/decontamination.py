@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from cartloom.llm.columns import document_key, join_index, whole_text, with_findings
 from cartloom.sources.scratch import scratch_table
 
-_TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,6}|[$%£¥€°]"
+# Ideographs are written without spaces, so each is a token of its own.
+_IDEOGRAPHS = r"\x{3400}-\x{9FFF}"
+_TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_IDEOGRAPHS}]]+|[0-9]+(?:[.,][0-9]+){{0,6}}|[$%£¥€°{_IDEOGRAPHS}]"
 
 # English numerals, units of measure, and words that are capitalised only because they open a sentence.
 _NUMERALS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -26,6 +28,8 @@ _UNITS = """$ £ ¥ € cent cents dollar dollars euro euros pound pounds yen %
     year years""".split()
 _OPENERS = """a after an and at before each every find for he her his how if in it on she the then there they this to
     what when where which who why""".split()
+# English pronouns that change along with a name, and so count as one word.
+_PRONOUNS = "he her hers herself him himself his she".split()
 
 # A token's code is the hash of its lower case, with its kind in the two lowest bits.
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
@@ -47,7 +51,7 @@ def find_leaks(
     windows cover ``enough_tokens`` or ``enough_share`` of its tokens. Punctuation and spacing are ignored, and copies
     in lower or upper case are found too. Slot consistency is 1 if the item's and the document's values correspond one
     to one, and passages below ``min_consistency`` don't count. A window that is mostly placeholders must match in its
-    values as well.
+    values as well. "He" and "she" are the same word in all their forms, and each ideograph is a word.
 
     An item shorter than a window must match whole. One that is null or has fewer than ``shortest_item`` tokens matches
     nothing, and repeated items count once. A null or empty document is clean. Each row is judged by its own text,
@@ -106,7 +110,8 @@ def _coded(texts: DataFrame) -> DataFrame:
             .when(is_capitalised & ~lowered.isin(_OPENERS), _NAME)
             .otherwise(_WORD)
         )
-        return F.shiftleft(F.xxhash64(lowered), 2).bitwiseOR(kind)
+        word = F.when(lowered.isin(_PRONOUNS), _PRONOUNS[0]).otherwise(lowered)
+        return F.shiftleft(F.xxhash64(word), 2).bitwiseOR(kind)
 
     tokenised = texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
     codes = F.zip_with("tokens", F.transform("tokens", lambda token: F.lower(token)), code)

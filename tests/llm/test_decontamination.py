@@ -74,3 +74,17 @@ def test_a_row_that_is_repeated_often_has_the_leaks_of_a_single_one(spark, leaks
 
 def test_an_empty_benchmark_leaks_nothing(spark):
     assert column(find_leaks(documents(spark, [ORIGINAL]), benchmark(spark, [])), "contaminated") == [False]
+
+
+def test_pronouns_may_change_along_with_the_name(spark):
+    question = "{0} has {1} apples and {2} gives {4} of them to {3} brother before {2} goes. How many does {2} keep?"
+    docs = documents(spark, [question.format("Olek", 7, "he", "his", 2), question.format("Olek", 7, "we", "our", 2)])
+    found = find_leaks(docs, benchmark(spark, [question.format("Mara", 9, "she", "her", 4)]))
+    assert [[leak["coverage"] for leak in own] for own in column(found, "leaks")] == [[1], []]
+
+
+def test_an_item_without_spaces_is_found_within_a_longer_run(spark):
+    question = "小明有{}个苹果他把其中一半分给了同班同学请问他还剩下多少个苹果"
+    texts = [f"今天的题目是{question.format(n)}答案如下" for n in (12, 48)] + ["请问他还剩下多少个苹果"]
+    found = find_leaks(documents(spark, texts), benchmark(spark, [question.format(12)]))
+    assert [[leak["is_reparameterised"] for leak in own] for own in column(found, "leaks")] == [[False], [True], []]
