@@ -275,7 +275,14 @@ def new_payouts(progress: DataFrame) -> DataFrame:
     return payouts(progress.where(F.col(DELIVER).isNotNull()), F.col("deliver.ts"))
 
 
-def settlement_ledger(shop: Shop) -> DataFrame:
+def overturned_payouts(ledger: DataFrame, progress: DataFrame) -> DataFrame:
+    """The ids of the ledger's orders that, once replayed, have another courier or another time of delivery."""
+    replayed = progress.select("order_id", F.col("pick_up.wallet").alias("picked_by"), F.col("deliver.ts").alias("ts"))
+    differs = (F.col("picked_by") != F.col("courier_address")) | (F.col("ts") != F.col("settled_at"))
+    return ledger.join(replayed, "order_id").where(differs).select("order_id")
+
+
+def settlement_ledger(shop: Shop, progress: DataFrame | None = None) -> DataFrame:
     """Ledger rows for all escrows delivered once the log is replayed. Those stored as delivered have no time."""
     earlier = payouts(shop.escrows.where(F.col("state") == DELIVERED), F.lit(None).cast("timestamp"))
-    return earlier.unionByName(new_payouts(replay_log(shop)))
+    return earlier.unionByName(new_payouts(replay_log(shop) if progress is None else progress))

@@ -44,11 +44,20 @@ def apply_order_commands(spark: SparkSession, source: Source, target: str | None
 
 
 def settlement_ledger(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Enter each delivered order in the payout ledger, unless it is there already, and return the whole ledger."""
-    store = Store(spark, target)
-    payouts = lifecycle.settlement_ledger(open_shop(spark, source, verify=True))
-    if "settlement_ledger" in store:
-        payouts = store.unseen(checkpoint(payouts), "order_id", "settlement_ledger")
+    """Enter each delivered order in the payout ledger once, and return the whole ledger.
+
+    A later run only adds entries, unless a late command corrects or withdraws one; then the ledger is written anew.
+    """
+    shop, store = open_shop(spark, source, verify=True), Store(spark, target)
+    if "settlement_ledger" not in store:
+        return store.publish("settlement_ledger", lifecycle.settlement_ledger(shop))
+    ledger, progress = store.read("settlement_ledger"), checkpoint(lifecycle.replay_log(shop))
+    overturned = checkpoint(lifecycle.overturned_payouts(ledger, progress))
+    standing = ledger.join(overturned, "order_id", "left_anti")
+    added = lifecycle.settlement_ledger(shop, progress).join(standing, "order_id", "left_anti")
     with store.commit() as commit:
-        commit.append("settlement_ledger", payouts)
+        if overturned.isEmpty():
+            commit.append("settlement_ledger", added)
+        else:
+            commit.replace("settlement_ledger", standing.unionByName(added))
     return store.read("settlement_ledger")

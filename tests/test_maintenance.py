@@ -179,3 +179,22 @@ def test_without_the_superseded_folders_each_row_is_stored_once(spark, make_sour
     states = commands.apply_order_commands(spark, make_source(**tables, order_commands=log), tmp_path)
     assert_same_rows(states.select("status", "state"), [("COMPLETE", "Delivered"), ("CREATED", "Created")])
     assert Store(spark, tmp_path).read("rejected_commands").isEmpty()
+
+
+def test_late_commands_correct_or_withdraw_entries_of_the_ledger(spark, make_source, tmp_path):
+    keys, steps = range(1, 5), {10: ("pay", 1), 30: ("pick_up", 9), 50: ("deliver", 1)}
+    stored = {"shop_orders": [order(key) for key in keys], "escrows": [escrow(key) for key in keys]}
+
+    def ledger_after(log):
+        rows = [command(seq, *rest, when=at(hours=seq)) for seq, *rest in log]
+        ledger = commands.settlement_ledger(spark, make_source(**stored, order_commands=rows), tmp_path)
+        return ledger.select("order_id", "courier_address", "settled_at")
+
+    in_time = [(seq + key, action, key, party) for seq, (action, party) in steps.items() for key in keys]
+    assert_same_rows(ledger_after(in_time), [(key, wallet(9), at(hours=50 + key)) for key in keys])
+    late = [(22, "pick_up", 2, 8), (23, "pick_up", 3, NOBODY), (44, "deliver", 4, 1)]
+    corrected = [(1, wallet(9), at(hours=51)), (2, wallet(8), at(hours=52)), (4, wallet(9), at(hours=44))]
+    assert_same_rows(ledger_after(in_time + late), corrected)
+    (folder,) = Store(spark, tmp_path).paths("settlement_ledger")
+    assert_same_rows(ledger_after(in_time + late), corrected)
+    assert folder in Store(spark, tmp_path).paths("settlement_ledger")
