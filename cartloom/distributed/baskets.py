@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.distributed.graphs import both_directions
+from cartloom.distributed.hot_keys import HotKeys, task_count
 from cartloom.distributed.joins import skew_join, spread, tiled_join, union_all
 from cartloom.functions.rules import or_zero
+from cartloom.session import rows_per_slice
 from cartloom.sources.scratch import checkpoint, scratch_table
 
 # The number of a basket's items that one row holds, on average at most.
@@ -49,6 +52,16 @@ def _large_baskets(rows: DataFrame, basket: Sequence[str]) -> DataFrame:
     return scratch_table(rows.groupBy(*basket).count().where(F.col("count") > TILE))
 
 
+def split_off_huge(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary baskets, and those of baskets with over ten slices of pairs, with the basket's ``count``."""
+    largest_ordinary = isqrt(10 * rows_per_slice(rows.sparkSession))
+    huge = scratch_table(rows.groupBy("basket").count().where(F.col("count") > largest_ordinary))
+    in_huge = skew_join(rows, huge, "basket")
+    if huge.isEmpty():
+        return rows, in_huge.limit(0)
+    return skew_join(rows, huge, "basket", "left_anti"), scratch_table(in_huge)
+
+
 def frequent_pairs(rows: DataFrame, min_baskets: int) -> DataFrame:
     """(a, b, n_baskets) for the items a < b that share at least ``min_baskets`` baskets, counted exactly.
 
@@ -102,11 +115,31 @@ def frequent_sets(rows: DataFrame, min_baskets: int) -> DataFrame:
 def neighbour_counts(rows: DataFrame) -> DataFrame:
     """(item, n_neighbours): how many other whole-number items share a basket with each item.
 
+    An item is sent the members of each of its baskets as one list, and merges them. Only a hot item, whose lists would
+    overfill a row, has its pairs spread over the tasks. Huge baskets are never listed.
+    """
+    ordinary, huge = split_off_huge(rows)
+    n_tasks = task_count(rows)
+    lists = ordinary.repartition(n_tasks, "basket").groupBy("basket").agg(F.collect_list("item").alias("items"))
+    met = scratch_table(lists.select("items")).withColumn("item", F.explode("items"))
+    hot = HotKeys(met, "item", weight=F.size("items"))
+    met = met.select("item", F.array_remove("items", F.col("item")).alias("others"))
+    n_merged = F.size(F.array_distinct(F.flatten(F.collect_list("others")))).cast("bigint")
+    merged = hot.omit(met).repartition(n_tasks, "item").groupBy("item").agg(n_merged.alias("n_neighbours"))
+    pairs = hot.pick(met).select("item", F.explode_outer("others").alias("other"))
+    counts = merged.union(pairs.groupBy("item").agg(F.count_distinct("other")))
+    if huge.isEmpty():
+        return counts
+    return counts.join(huge, "item", "left_anti").union(_neighbours_beyond_home(rows, huge))
+
+
+def _neighbours_beyond_home(rows: DataFrame, huge: DataFrame) -> DataFrame:
+    """(item, n_neighbours) for the members of huge baskets.
+
     An item's largest basket is counted by its size alone. The others are merged as bit sets of 64 ids per row, and
     add the members that the largest one lacks.
     """
-    sized = skew_join(rows, rows.groupBy("basket").agg(F.count("*").alias("size")), "basket")
-    homes = checkpoint(sized.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("home")))
+    homes = checkpoint(huge.groupBy("item").agg(F.max(F.struct(F.col("count").alias("size"), "basket")).alias("home")))
     bit_sets = checkpoint(
         rows.groupBy("basket", F.shiftright("item", 6).alias("word")).agg(
             F.bit_or(F.expr("shiftleft(1L, cast(item & 63 AS int))")).alias("bits")

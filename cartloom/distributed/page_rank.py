@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartloom.distributed.joins import skew_join, spread
-from cartloom.session import rows_per_slice
-from cartloom.sources.scratch import checkpoint, scratch_table
+from cartloom.distributed.baskets import split_off_huge
+from cartloom.distributed.hot_keys import task_count
+from cartloom.distributed.joins import skew_join, union_all
+from cartloom.sources.scratch import scratch_table
 
-# Lanes grow with the data so that no more senders than this need several, which bounds the broadcast list of them.
-_MAX_HOT_SENDERS = 10_000
+# Larger blocks mean fewer copies of each score, but a task keeps the scores of its block's items in memory.
+_SLICES_PER_BLOCK = 100
 _ITERATIONS_PER_WRITE = 2
-_POOL = ["pool", "is_own"]
 
 
 def page_rank(items: DataFrame, rows: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -23,60 +23,58 @@ def page_rank(items: DataFrame, rows: DataFrame, iterations: int, damping: float
 
     The links are never listed. Score flows from items into their baskets and back to every member, less the part that
     would return to its sender, so an iteration is linear in the rows.
+
+    Whole baskets are dealt into cached blocks. An iteration shuffles one number from an item to each block that holds
+    it and one back, however many of the block's baskets the item is in. Only huge baskets are summed across tasks.
     """
-    n_items = max(1, items.count())
-    members = scratch_table(skew_join(rows, rows.groupBy("basket").count().where(F.col("count") > 1), "basket"))
-    linked = scratch_table(
-        members.groupBy("item").agg(F.sum(F.col("count") - 1).alias("strength"), F.count("*").alias("n_baskets"))
-    )
-    isolated_share = 1 - linked.count() / n_items
-
-    # Besides its baskets, each item feeds a pool of its own with the negative of what they will hand back to it.
-    into_baskets = skew_join(members, linked, "item").select("item", "basket", F.lit(False), 1 / F.col("strength"))
-    into_own = linked.select("item", "item", F.lit(True), -F.col("n_baskets") / F.col("strength"))
-    channels = scratch_table(into_baskets.union(into_own).toDF("item", *_POOL, "weight"))
-
-    # All items without neighbours have the same score, which every other item also gets on top of its inflow.
-    base = 1 / n_items
-    scores = linked.select("item", F.lit(base).alias("amount"))
-    with (
-        _flow(channels, ["item"], _POOL) as fill_pools,
-        _flow(channels.withColumn("weight", F.lit(1.0)), _POOL, ["item"]) as pay_out,
-    ):
-        for iteration in range(1, iterations + 1):
-            base = (1 - damping) / n_items + damping * isolated_share * base
-            scores = pay_out(fill_pools(scores)).withColumn("amount", base + damping * F.col("amount"))
-            if iteration % _ITERATIONS_PER_WRITE == 0 or iteration == iterations:
-                scores = scratch_table(scores)
+    n_items, n_blocks = max(1, items.count()), task_count(rows, _SLICES_PER_BLOCK)
+    ordinary, huge = split_off_huge(rows)
+    has_huge = not huge.isEmpty()
+    dealt = ordinary.withColumn("block", F.pmod(F.xxhash64("basket"), F.lit(n_blocks)).cast("int"))
+    basket = Window.partitionBy("block", "basket")
+
+    with _cached(dealt.repartitionById(n_blocks, "block").sortWithinPartitions("block", "basket")) as members:
+        sized = union_all([members.withColumn("count", F.count("*").over(basket)), huge]).where(F.col("count") > 1)
+        routes = sized.groupBy("item", "block").agg(F.sum(F.col("count") - 1).alias("strength"))
+        routes = routes.repartition(n_blocks, "item").groupBy("item")
+        with _cached(routes.agg(F.sum("strength").alias("strength"), F.collect_set("block").alias("blocks"))) as linked:
+            isolated_share = 1 - linked.count() / n_items
+            # All items without neighbours have the same score, which every other item also gets on top of its inflow.
+            base = 1 / n_items
+            scores = linked.select("item", F.lit(base).alias("amount"))
+            for iteration in range(1, iterations + 1):
+                base = (1 - damping) / n_items + damping * isolated_share * base
+                shares = linked.join(scores.repartition(n_blocks, "item").hint("shuffle_hash"), "item")
+                shares = shares.select("item", "blocks", (F.col("amount") / F.col("strength")).alias("share"))
+                pooled = _pool_within_blocks(shares, members, n_blocks)
+                if has_huge:
+                    pooled = pooled.union(_pool_across_tasks(shares, huge))
+                inflow = F.sum(F.col("pool") - F.col("share"))
+                scores = pooled.groupBy("item").agg((base + damping * inflow).alias("amount"))
+                if has_huge or iteration % _ITERATIONS_PER_WRITE == 0 or iteration == iterations:
+                    scores = scratch_table(scores)
     return items.join(scores, "item", "left").select("item", F.coalesce("amount", F.lit(base)).alias("score"))
 
 
-@contextmanager
-def _flow(channels: DataFrame, sender: list[str], receiver: list[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that sends each sender's ``amount`` down its weighted channels and sums what every receiver gets.
+def _pool_within_blocks(shares: DataFrame, members: DataFrame, n_blocks: int) -> DataFrame:
+    """(item, share, pool) for each member of a basket: what it pays in, and what all members do together."""
+    copies = shares.select("item", "share", F.explode("blocks").alias("block")).repartitionById(n_blocks, "block")
+    pool = F.sum("share").over(Window.partitionBy("block", "basket"))
+    return members.join(copies.hint("shuffle_hash"), ["block", "item"]).select("item", "share", pool.alias("pool"))
 
-    The channels stay cached, partitioned and sorted by sender, so that only amounts are shuffled. Adaptive execution
-    can't split a cached partition, so a hot sender's channels are salted into lanes that each get its amount.
-    """
-    n_channels = channels.count()
-    lane_size = max(rows_per_slice(channels.sparkSession), n_channels // _MAX_HOT_SENDERS)
-    lanes = channels.groupBy(*sender).agg(F.ceil(F.count("*") / lane_size).alias("n_lanes"))
-    hot = F.broadcast(checkpoint(lanes.where(F.col("n_lanes") > 1)))
-    is_salted, n_lanes = not hot.isEmpty(), F.coalesce("n_lanes", F.lit(1))
-    key = [*sender, "lane"] if is_salted else sender
 
-    def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
-        return rows.join(hot, sender, "left").withColumn("lane", lane).drop("n_lanes") if is_salted else rows
+def _pool_across_tasks(shares: DataFrame, members: DataFrame) -> DataFrame:
+    """The same for baskets that no task should get whole."""
+    paid = skew_join(members, shares, "item")
+    pools = paid.groupBy("basket").agg(F.sum("share").alias("pool"))
+    return skew_join(paid, pools, "basket").select("item", "share", "pool")
 
-    salted = in_lanes(channels, F.pmod(F.xxhash64(*receiver), n_lanes))
-    cached = spread(salted, *key, expected_rows=n_channels).sortWithinPartitions(*key).persist()
-
-    def carry(amounts: DataFrame) -> DataFrame:
-        per_lane = in_lanes(amounts, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-        sent = cached.join(spread(per_lane, *key, expected_rows=n_channels).hint("merge"), key)
-        return sent.groupBy(*receiver).agg(F.sum(F.col("amount") * F.col("weight")).alias("amount"))
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, cached at once, because only then do later plans rely on their partitioning and order."""
     try:
-        yield carry
+        rows.persist().count()
+        yield rows
     finally:
-        cached.unpersist()
+        rows.unpersist()
