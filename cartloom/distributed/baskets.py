@@ -65,20 +65,26 @@ def split_off_huge(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def frequent_pairs(rows: DataFrame, min_baskets: int) -> DataFrame:
     """(a, b, n_baskets) for the items a < b that share at least ``min_baskets`` baskets, counted exactly.
 
-    Such a pair is also in some basket other than either item's ``min_baskets - 1`` largest. So large baskets that
+    Such a pair is also in some basket other than either item's ``min_baskets - 1`` largest. So huge baskets that
     rank among those are not expanded into pairs for that item, only probed for the pairs found elsewhere. A huge
     basket thus costs no more than its rows, unless enough others repeat it for the answer itself to be huge.
+
+    Probing takes a pass over all pairs, however rare, which costs more than expanding an ordinary basket.
     """
-    in_large = checkpoint(skew_join(rows, _large_baskets(rows, ["basket"]), "basket"))
+    _, huge = split_off_huge(rows)
+    if huge.isEmpty():
+        counted = tiled_pairs(rows).groupBy("a", "b").agg(F.count("*").alias("n_baskets"))
+        return scratch_table(counted.where(F.col("n_baskets") >= min_baskets))
+
     largest_first = Window.partitionBy("item").orderBy(F.desc("count"), "basket")
-    ranked = in_large.withColumn("rank", F.row_number().over(largest_first))
+    ranked = huge.withColumn("rank", F.row_number().over(largest_first))
     held_back = scratch_table(ranked.where(F.col("rank") < min_baskets).select("basket", "item"))
 
     expanded = skew_join(rows, held_back, ["basket", "item"], "left_anti")
     found = checkpoint(tiled_pairs(expanded).groupBy("a", "b").agg(F.count("*").alias("n_expanded")))
     probes = skew_join(both_directions(found.select("a", "b")), held_back.withColumnRenamed("item", "node"), "node")
     probed = (
-        probes.join(in_large.select("basket", F.col("item").alias("neighbour")), ["basket", "neighbour"], "left_semi")
+        probes.join(huge.select("basket", F.col("item").alias("neighbour")), ["basket", "neighbour"], "left_semi")
         .groupBy(F.least("node", "neighbour").alias("a"), F.greatest("node", "neighbour").alias("b"))
         .agg(F.count_distinct("basket").alias("n_probed"))
     )

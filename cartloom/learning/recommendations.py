@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from cartloom.analytics.affinity import baskets, purchases
 from cartloom.distributed.baskets import frequent_pairs
 from cartloom.distributed.graphs import both_directions
+from cartloom.distributed.hot_keys import HotKeys, task_count
 from cartloom.distributed.joins import skew_join, union_all
 from cartloom.distributed.ordering import with_numbers
 from cartloom.functions.rules import or_zero
 from cartloom.learning.order_features import as_of
-from cartloom.sources.scratch import checkpoint
+from cartloom.sources.scratch import checkpoint, scratch_table
 from cartloom.sources.shop import Shop
 
 _MIN_SHARED_ORDERS = 3
 _PRIOR_ORDERS = 10
+# Few, because each purchase becomes several votes.
+_SLICES_PER_TASK = 2
 
 
 def recommend_products(shop: Shop, cutoff: date, places: int = 10, min_confidence: float = 0.02) -> DataFrame:
@@ -30,28 +33,47 @@ def recommend_products(shop: Shop, cutoff: date, places: int = 10, min_confidenc
     """
     past = as_of(shop, cutoff)
     bought = checkpoint(purchases(past))
-    votes = (
-        skew_join(bought, _companions(past, min_confidence), "product_id")
-        .groupBy("email", F.col("companion_id").alias("product_id"))
-        .agg(F.round(F.sum("confidence"), 9).alias("score"))
-        .join(bought, ["email", "product_id"], "left_anti")
-    )
-    learnt = checkpoint(_leaders(votes, places, F.desc("score"), "product_id"))
+    companions, heavy_buyers = _companions(past, min_confidence), HotKeys(bought, "email")
+    n_tasks = task_count(bought, _SLICES_PER_TASK)
+    # One shuffle by customer serves the sums and the ranking. Only a heavy buyer's votes are summed across tasks.
+    ballots = [
+        skew_join(heavy_buyers.omit(bought), companions, "product_id", "left").repartition(n_tasks, "email"),
+        skew_join(heavy_buyers.pick(bought), companions, "product_id", "left"),
+    ]
+    learnt = checkpoint(union_all(_leaders(_votes(part), places, F.desc("score"), "product_id") for part in ballots))
     offers = union_all([learnt, _best_sellers_for_short_lists(learnt, bought, shop.products, places)])
     ranked = _leaders(offers, places, F.desc("score"), "sales_rank", "product_id")
     return ranked.select("email", "position", "product_id", "score")
 
 
 def _companions(shop: Shop, min_confidence: float) -> DataFrame:
-    """(product_id, companion_id, confidence): the products likely to be in an order that holds the first."""
+    """(product_id, companion_ids, n_shared, n_orders): the products likely to be in an order that holds the first.
+
+    A companion's confidence is its entry in ``n_shared`` over ``n_orders``. Counts take less room than their ratios.
+    """
     rows = baskets(shop)
-    frequencies = rows.groupBy(F.col("item").alias("node")).count()
-    confidences = skew_join(both_directions(frequent_pairs(rows, _MIN_SHARED_ORDERS)), frequencies, "node").select(
-        F.col("node").alias("product_id"),
-        F.col("neighbour").alias("companion_id"),
-        (F.col("n_baskets") / (F.col("count") + _PRIOR_ORDERS)).alias("confidence"),
+    frequencies = rows.groupBy(F.col("item").alias("node")).agg((F.count("*") + _PRIOR_ORDERS).alias("n_orders"))
+    return scratch_table(
+        skew_join(both_directions(frequent_pairs(rows, _MIN_SHARED_ORDERS)), frequencies, "node")
+        .where(F.col("n_baskets") / F.col("n_orders") >= min_confidence)
+        .groupBy("node", "n_orders")
+        .agg(F.sort_array(F.collect_list(F.struct("n_baskets", "neighbour"))).alias("rules"))
+        .select("node", "rules.neighbour", "rules.n_baskets", "n_orders")
+        .toDF("product_id", "companion_ids", "n_shared", "n_orders")
+    )
+
+
+def _votes(ballots: DataFrame) -> DataFrame:
+    """(email, product_id, score) from purchases with their companions. A purchase also rules out its own product."""
+    named = F.concat(F.array("product_id"), F.coalesce("companion_ids", F.array()))
+    confidence = F.get("n_shared", F.col("place") - 1) / F.col("n_orders")
+    return (
+        ballots.select("email", "n_shared", "n_orders", F.posexplode(named).alias("place", "candidate"))
+        .groupBy("email", F.col("candidate").alias("product_id"))
+        .agg(F.round(F.sum(confidence), 9).alias("score"), F.bool_or(F.col("place") == 0).alias("is_bought"))
+        .where(~F.col("is_bought") | (F.col("email").isNull() & F.col("score").isNotNull()))
+        .drop("is_bought")
     )
-    return confidences.where(F.col("confidence") >= min_confidence)
 
 
 def _best_sellers_for_short_lists(learnt: DataFrame, bought: DataFrame, products: DataFrame, places: int) -> DataFrame:
