@@ -9,6 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartloom.distributed.hot_keys import LANE, HotKeys, task_count
 from cartloom.distributed.joins import skew_join, union_all
 from cartloom.functions.rules import row_key
 from cartloom.schemas import KEYS, STORED_TABLES, TEXT
@@ -39,16 +40,17 @@ def constraint_violations(shop: Shop) -> DataFrame:
 
 def _offenders(shop: Shop, name: str) -> Iterator[tuple[Column, DataFrame]]:
     table = shop[name]
+    n_tasks = task_count(table)
     row_rules = _row_rules(name)
     broken = F.array_compact(F.array(*[F.when(is_broken, rule) for rule, is_broken in row_rules.items()]))
     yield F.explode(broken), table.where(reduce(or_, row_rules.values()))
 
-    yield F.lit("duplicate_key"), _repeated(table, *KEYS[name])
+    yield F.lit("duplicate_key"), _repeated(table, n_tasks, *KEYS[name])
     for rule, column in _UNIQUE_COLUMNS.get(name, {}).items():
         folded = table.withColumn(column, F.lower(column))
-        yield F.lit(rule), skew_join(folded, _repeated(folded, column), column, "left_semi")
+        yield F.lit(rule), skew_join(folded, _repeated(folded, n_tasks, column), column, "left_semi")
     for rule, parent in _PARENTS.get(name, {}).items():
-        yield F.lit(rule), table.join(shop[parent], KEYS[parent], "left_anti")
+        yield F.lit(rule), _orphans(shop, name, parent, n_tasks)
 
 
 def _row_rules(name: str) -> dict[str, Column]:
@@ -64,5 +66,14 @@ def _row_rules(name: str) -> dict[str, Column]:
     return rules
 
 
-def _repeated(table: DataFrame, *columns: str) -> DataFrame:
-    return table.groupBy(*columns).count().where(F.col("count") > 1)
+def _repeated(table: DataFrame, n_tasks: int, *columns: str) -> DataFrame:
+    """Values that occur twice. Nearly all are unique, so counting ahead of the shuffle would only hoard whole files."""
+    return table.repartition(n_tasks, *columns).groupBy(*columns).count().where(F.col("count") > 1)
+
+
+def _orphans(shop: Shop, name: str, parent: str, n_tasks: int) -> DataFrame:
+    """A table's rows whose id the parent lacks. Those of a hot id are shared among many tasks."""
+    hot, key = HotKeys(shop[name], *KEYS[parent]), [*KEYS[parent], LANE]
+    known = hot.replicate(shop[parent].select(KEYS[parent]))
+    rows = hot.scatter(shop[name], *KEYS[name])
+    return rows.repartition(n_tasks, *key).join(known.repartition(n_tasks, *key), key, "left_anti")
