@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.analytics.days import fill_days, last_days
+from cartloom.distributed.hot_keys import LANE, HotKeys, task_count
 from cartloom.distributed.joins import skew_join, union_all
 from cartloom.distributed.ordering import last_before, sum_before, with_preceding
 from cartloom.functions.dates import month_label, utc_date, utc_month
@@ -49,21 +50,29 @@ def category_sales_rollup(shop: Shop) -> DataFrame:
     product's distinct categories.
 
     Categories overlap, so their subtotal is counted from the items as one more category. An order has one month, so
-    the months' subtotals are plain sums.
+    the months' subtotals are plain sums. Labelled items are dealt out by order, so each task tells only its own orders
+    apart, and a best seller's items never meet in one.
     """
     ids = F.col("category_ids")
     own_labels = F.when(F.size(ids) > 0, ids.cast("array<string>")).otherwise(F.lit([UNCATEGORISED]))
     labels = category_id_lists(shop).select("product_id", F.array_append(own_labels, ALL).alias("labels"))
+    best_sellers, n_tasks = HotKeys(shop.order_items, "product_id"), task_count(shop.order_items)
+    key = ["product_id", LANE]
+    items = best_sellers.scatter(shop.order_items, "order_id").repartition(n_tasks, *key)
+    labelled = items.join(best_sellers.replicate(labels).repartition(n_tasks, *key), key)
+    by_order = shop.replace(
+        order_items=labelled.repartition(n_tasks, "order_id"),
+        shop_orders=shop.shop_orders.repartition(n_tasks, "order_id"),
+    )
     monthly = (
-        skew_join(ordered_items(shop).where(F.col("status") == COMPLETE), labels, "product_id")
+        ordered_items(by_order)
+        .where(F.col("status") == COMPLETE)
         .withColumn("month", utc_month("created_at"))
         .withColumn("category", F.explode("labels"))
+        .groupBy("category", "month", "order_id")
+        .agg(F.sum("quantity").alias("units"), F.sum(line_amount()).alias("revenue"))
         .groupBy("category", "month")
-        .agg(
-            F.sum("quantity").alias("units"),
-            F.sum(line_amount()).alias("revenue"),
-            F.count_distinct("order_id").alias("n_orders"),
-        )
+        .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.count("*").alias("n_orders"))
     )
     return (
         monthly.groupingSets([["category", "month"], ["category"]], "category", "month")
