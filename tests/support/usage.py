@@ -1,4 +1,4 @@
-"""What Spark's tasks shuffled while a block of code ran, read from an event log of that block alone."""
+"""What Spark's tasks read and shuffled while a block of code ran, from an event log of that block alone."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Usage:
+    scanned_rows: int = 0
     shuffled_rows: int = 0
     most_rows_into_a_task: int = 0
 
@@ -36,6 +37,7 @@ def measured(spark: SparkSession) -> Iterator[Usage]:
             log.stop()
         for line in Path(folder, "usage").read_text().splitlines():
             if line.startswith('{"Event":"SparkListenerTaskEnd"') and (task := json.loads(line).get("Task Metrics")):
+                usage.scanned_rows += task["Input Metrics"]["Records Read"]
                 usage.shuffled_rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 n_read = task["Shuffle Read Metrics"]["Total Records Read"]
                 usage.most_rows_into_a_task = max(usage.most_rows_into_a_task, n_read)
