Sum up each search's hits in place in search_log_results

Symptom: search_log_results shuffled 350 MB to answer searches from 15 MB of input.
Evidence: For 365,954 logged searches it listed 2.9 million rows, one per pair of terms and set of categories. They were shuffled to look up the category term (84 MB), and the matches again to count distinct categories (34 MB).
Fix: Reduce those rows in the task that lists them. A category term that fits at most 128 categories carries their ids, and one that fits all needs none; other terms keep the join. Distinct categories are collected in blocks of bounded size. No broadcast hint is added.
Effect: at 1 GB of input CPU 2046 -> 1797 s, shuffle 4.19 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 159 MB; at 6 GB of input CPU 19385 -> 19295 s, shuffle 38.39 -> 26.86 GB, spill 1.14 -> 1.43 GB, read 0.45 -> 0.45 GB, longest task 374 -> 353 s, peak JVM execution memory of a task 948 -> 990 MB; with hot keys, at 1 GB of input CPU 1976 -> 1918 s, shuffle 4.08 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 403 -> 159 MB.

@@ -18,6 +18,10 @@ from cartloom.operators.search import category_id_lists
 from cartloom.sources.scratch import checkpoint
 from cartloom.sources.shop import Shop
 
+# The most ids that a pair of terms carries along, and that one group collects, however many categories there are.
+_MAX_CARRIED_IDS = 128
+_IDS_PER_BLOCK = 1024
+
 
 def search_log_results(shop: Shop) -> DataFrame:
     """How many products and categories each logged search finds, and its first hit.
@@ -25,32 +29,38 @@ def search_log_results(shop: Shop) -> DataFrame:
     Each distinct term is matched once. Products with the same set of categories answer every category term alike, so
     a name term's hits are counted per set before they meet the category terms that it was searched with.
     """
-    terms = ["name_term", "category_term"]
+    terms, counts = ["name_term", "category_term"], ["n_products", "n_categories"]
     searches = checkpoint(
         shop.search_requests.select("seq", *[normal_term(term).alias(term) for term in terms]).distinct()
     )
     asked = checkpoint(searches.select(*terms).distinct())
     catalog = checkpoint(category_id_lists(shop).where(F.size("category_ids") > 0))
 
+    fitting = _matches(asked.select("category_term").distinct(), shop.categories)
+    fitting = checkpoint(fitting.select("category_term", "category_id").dropna().distinct())
     set_members = catalog.select("category_ids").distinct().withColumn("category_id", F.explode("category_ids"))
     fitting_per_set = (
-        skew_join(set_members, _matches(asked.select("category_term").distinct(), shop.categories), "category_id")
+        skew_join(set_members, fitting, "category_id")
         .groupBy("category_term", "category_ids")
         .agg(F.collect_list("category_id").alias("fitting_ids"))
     )
     hits_per_set = _hits_per_set(asked.select("name_term").distinct(), catalog)
+    simple_terms = _simple_terms(fitting, shop.categories)
     answers = (
-        _common_sets(asked, checkpoint(hits_per_set), checkpoint(fitting_per_set))
+        _common_sets(asked, checkpoint(hits_per_set), checkpoint(fitting_per_set), simple_terms)
         .select(*terms, "n_products", "first_product_id", F.posexplode("fitting_ids").alias("place", "category_id"))
-        .groupBy(*terms)
+        # A distinct count would shuffle both terms once per category.
+        .groupBy(*terms, F.floor(F.col("category_id") / _IDS_PER_BLOCK))
         .agg(
             sum_where(F.col("place") == 0, "n_products").alias("n_products"),
-            F.count_distinct("category_id").alias("n_categories"),
+            F.size(F.collect_set("category_id")).alias("n_categories"),
             F.min("first_product_id").alias("first_product_id"),
         )
+        .groupBy(*terms)
+        .agg(*[F.sum(name).alias(name) for name in counts], F.min("first_product_id").alias("first_product_id"))
     )
     return skew_join(searches, answers, terms, "left").select(
-        "seq", *[or_zero(name).alias(name) for name in ("n_products", "n_categories")], "first_product_id"
+        "seq", *[or_zero(name).alias(name) for name in counts], "first_product_id"
     )
 
 
@@ -84,22 +94,41 @@ def _hits_per_set(name_terms: DataFrame, catalog: DataFrame) -> DataFrame:
     return hits.groupBy("name_term", "category_ids").agg(*totals)
 
 
-def _common_sets(asked: DataFrame, hits_per_set: DataFrame, fitting_per_set: DataFrame) -> DataFrame:
+def _simple_terms(fitting: DataFrame, categories: DataFrame) -> DataFrame:
+    """(category_term, only_ids) for the terms that fit just a few categories, and without ids for those fitting all."""
+    counted, is_narrow = fitting.groupBy("category_term").count(), F.col("count") <= _MAX_CARRIED_IDS
+    narrow = (
+        skew_join(fitting, counted.where(is_narrow), "category_term", "left_semi")
+        .groupBy("category_term")
+        .agg(F.collect_list("category_id").alias("only_ids"))
+    )
+    fits_all = F.col("count") == categories.agg(F.count_distinct("category_id")).scalar()
+    return union_all([narrow, counted.where(~is_narrow & fits_all).drop("count")])
+
+
+def _common_sets(
+    asked: DataFrame, hits_per_set: DataFrame, fitting_per_set: DataFrame, simple_terms: DataFrame
+) -> DataFrame:
     """Each asked pair of terms with both terms' rows for the category sets that they have in common.
 
     The sets of the narrower term are listed and those of the other only probed, so a term that fits everything, as the
-    empty one does, isn't multiplied by all the terms that it was searched with.
+    empty one does, isn't multiplied by all the terms that it was searched with. The ``simple_terms`` need no probing,
+    which would shuffle all that is listed: their fitting ids follow from the set itself.
     """
     per_term = {"name_term": hits_per_set, "category_term": fitting_per_set}
-    sized = asked
-    for term, sets in per_term.items():
-        sized = skew_join(sized, sets.groupBy(term).agg(F.count("*").alias(f"{term}_sets")), term)
+    sizes = {term: sets.groupBy(term).agg(F.count("*").alias(f"{term}_sets")) for term, sets in per_term.items()}
+    flagged = sizes["category_term"].join(simple_terms.withColumn("is_simple", F.lit(True)), "category_term", "left")
+    sized = skew_join(skew_join(asked, sizes["name_term"], "name_term"), flagged, "category_term")
     narrower = F.when(F.col("name_term_sets") <= F.col("category_term_sets"), "name_term").otherwise("category_term")
-    sized = checkpoint(sized.select(*per_term, narrower.alias("narrower")))
+    needs_probe = F.col("is_simple").isNull() | (narrower == "category_term")
+    sized = checkpoint(sized.select(*per_term, "only_ids", narrower.alias("narrower"), needs_probe.alias("probes")))
     listed = {term: tiled_join(sized.where(F.col("narrower") == term), sets, term) for term, sets in per_term.items()}
-    return union_all(
-        skew_join(listed[term], per_term[other], [other, "category_ids"]) for term, other in permutations(per_term)
-    )
+    probed = [
+        skew_join(listed[term].where("probes"), per_term[other], [other, "category_ids"])
+        for term, other in permutations(per_term)
+    ]
+    fitting_ids = F.coalesce(F.array_intersect("only_ids", "category_ids"), "category_ids")
+    return union_all([*probed, listed["name_term"].where(~F.col("probes")).withColumn("fitting_ids", fitting_ids)])
 
 
 def named_searches(search_requests: DataFrame, *columns: str) -> DataFrame:
