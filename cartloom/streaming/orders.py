@@ -15,7 +15,7 @@ from cartloom.operators import intake, lifecycle, reports
 from cartloom.operators.search import category_id_lists
 from cartloom.plans import steps
 from cartloom.sources.scratch import checkpoint, scratch_table
-from cartloom.sources.shop import Source, open_shop
+from cartloom.sources.shop import Shop, Source, open_shop
 from cartloom.sources.store import Commit, Store
 from cartloom.streaming.feeds import Feeds, rows_of, together
 from cartloom.streaming.tracking import track_orders
@@ -73,18 +73,20 @@ def stream_product_statistics(
 ) -> DataFrame:
     """Keep the units sold and waiting per product current, from new order requests and from commands."""
     shop, store = open_shop(spark, source, verify=True), Store(spark, target)
+    # A run that only catches up on a few files is cheaper without a pass over all orders.
+    movable = _open_orders(shop) if feeds.interval is not None or "product_totals" not in store else shop
     steps.seed_product_statistics(shop, store)
 
     def step(batch: DataFrame, commit: Commit) -> None:
-        tracked = track_orders(checkpoint(lifecycle.decode_commands(rows_of(batch, "commands"))), shop, commit)
-        requests = store.unseen(rows_of(batch, "requests"), "seq", "counted_requests")
+        tracked = track_orders(checkpoint(lifecycle.decode_commands(rows_of(batch, "commands"))), movable, commit)
+        requests = checkpoint(store.unseen(rows_of(batch, "requests"), "seq", "counted_requests"))
         decided, _ = _decide(requests, shop.products)
         requested = (
             intake.accepted_entries(decided)
             .groupBy("product_id")
             .agg(F.lit(0).alias("sold"), F.sum("quantity").alias("waiting"))
         )
-        moved = steps.recount_orders(tracked.progress, shop, commit, tracked.orders)
+        moved = steps.recount_orders(tracked.progress, movable, commit, tracked.orders)
         differences = scratch_table(moved.unionByName(requested))
         named = KeySet(differences.select("product_id")).pick(shop.products)
         commit.add("product_totals", reports.units_by_name(differences, named), ["name"])
@@ -95,6 +97,20 @@ def stream_product_statistics(
     return store.read("product_totals")
 
 
+def _open_orders(shop: Shop) -> Shop:
+    """The shop with only the orders that a command can still move, written out so that no batch reads the others."""
+    escrows = scratch_table(shop.escrows.where(lifecycle.may_move("escrows")))
+
+    def still_open(rows: DataFrame, *columns: str) -> DataFrame:
+        return scratch_table(skew_join(rows.select("order_id", *columns), escrows, "order_id", "left_semi"))
+
+    return shop.replace(
+        escrows=escrows,
+        shop_orders=still_open(shop.shop_orders, "status"),
+        order_items=still_open(shop.order_items, "product_id", "quantity"),
+    )
+
+
 def _decide(requests: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A micro-batch's decided requests, and the part of the catalog that they name."""
     decoded = checkpoint(intake.decode_requests(requests))
